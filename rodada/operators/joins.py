@@ -1,0 +1,28 @@
+"""Joins against dimension tables with a checked broadcast.
+
+A dimension (boroughs, stations, codebooks) is broadcast only after its row
+count has been measured and found under the limit; beyond it the join is left
+to the planner, which shuffles both sides and, with adaptive execution,
+splits skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(dim)`` when it has at most ``max_rows`` rows, otherwise ``dim`` unchanged."""
+    n = dim.count()
+    return F.broadcast(dim) if n <= max_rows else dim
+
+
+def join_dimension(
+    facts: DataFrame, dim: DataFrame, on, how: str = "left", max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Join facts to a dimension, broadcasting the dimension when it is proven small."""
+    return facts.join(broadcast_if_small(dim, max_rows), on, how)
