@@ -31,8 +31,9 @@ from rodada.operators.counting import (
 from rodada.operators.geo import polygon_centroids
 from rodada.operators.joins import broadcast_if_small
 from rodada.operators.stats import describe_columns
+from rodada.plans import sql_fragments as sqlf
 from rodada.plans.common import borough_keys, load, write_table
-from rodada.sources.tables import ACCIDENT_DOUBLE_FIELDS
+from rodada.sources.tables import ACCIDENT_DOUBLE_FIELDS, CYCLIST_ACCIDENTS
 
 # Spanish month names, upper case, January first.
 MONTH_NAMES = [
@@ -306,3 +307,207 @@ def road_accident_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = keyed.join(broadcast_if_small(names), "key", "left")
     ranked = small_rank(joined, [F.col("n_accidents").desc_nulls_last(), F.col("borough").asc_nulls_last()])
     return ranked.select("borough", "n_accidents", "rank")
+
+
+# --- reference SQL (DuckDB, over the tables registered under their own names) -------------------
+
+_BOROUGH_KEYS = f"SELECT cvegeo, nomgeo, {sqlf.match_key('nomgeo')} AS key, coordinates FROM boroughs"
+
+_CENTROIDS = """
+rings AS (
+  SELECT cvegeo, ri, ring, len(ring) AS n FROM (
+    SELECT cvegeo, unnest(poly) AS ring, generate_subscripts(poly, 1) AS ri FROM (
+      SELECT cvegeo, unnest(coordinates) AS poly FROM boroughs))
+  WHERE len(ring) >= 3
+),
+ring_sums AS (
+  SELECT cvegeo, ri, x0, y0,
+    list_sum(list_transform(range(1, n + 1), lambda i:
+      (ring[i][1] - x0) * (ring[i % n + 1][2] - y0) - (ring[i % n + 1][1] - x0) * (ring[i][2] - y0))) AS a2,
+    list_sum(list_transform(range(1, n + 1), lambda i:
+      ((ring[i][1] - x0) + (ring[i % n + 1][1] - x0)) *
+      ((ring[i][1] - x0) * (ring[i % n + 1][2] - y0) - (ring[i % n + 1][1] - x0) * (ring[i][2] - y0)))) AS mx,
+    list_sum(list_transform(range(1, n + 1), lambda i:
+      ((ring[i][2] - y0) + (ring[i % n + 1][2] - y0)) *
+      ((ring[i][1] - x0) * (ring[i % n + 1][2] - y0) - (ring[i % n + 1][1] - x0) * (ring[i][2] - y0)))) AS my
+  FROM (SELECT *, ring[1][1] AS x0, ring[1][2] AS y0 FROM rings)
+),
+weighted AS (
+  SELECT cvegeo, abs(a2) / 2.0 * CASE WHEN ri = 1 THEN 1.0 ELSE -1.0 END AS w,
+         x0 + mx / (a2 * 3.0) AS cx, y0 + my / (a2 * 3.0) AS cy
+  FROM ring_sums
+),
+centroids AS (
+  SELECT cvegeo, sum(w) AS area, sum(w * cx) / sum(w) AS centroid_lon, sum(w * cy) / sum(w) AS centroid_lat
+  FROM weighted GROUP BY cvegeo
+)"""
+
+ACCIDENT_REGION_REPORT_SQL = f"""
+WITH b AS ({_BOROUGH_KEYS}),
+c AS (SELECT trim(alcaldia) AS key, count(*) AS n FROM cyclist_accidents WHERE alcaldia IS NOT NULL GROUP BY 1),
+m AS (SELECT b.cvegeo, b.nomgeo, sum(c.n) AS n_accidents FROM b LEFT JOIN c ON b.key = c.key GROUP BY 1, 2),
+{_CENTROIDS.strip()}
+SELECT m.cvegeo, m.nomgeo, CAST(m.n_accidents AS BIGINT) AS n_accidents,
+       {sqlf.round2(sqlf.pct('m.n_accidents', '(SELECT sum(n_accidents) FROM m)'))} AS pct,
+       CAST(row_number() OVER (ORDER BY m.n_accidents DESC NULLS LAST, m.nomgeo) AS INTEGER) AS label_rank,
+       ce.centroid_lon, ce.centroid_lat
+FROM m LEFT JOIN centroids ce ON m.cvegeo = ce.cvegeo
+"""
+
+ACCIDENT_INGEST_SQL = f"""
+WITH b AS ({_BOROUGH_KEYS})
+SELECT CAST(a.ID AS BIGINT) AS accident_id, a.no_folio,
+       try_strptime(a.fecha_even || ' ' || a.hora, '%Y-%m-%d %H:%M') AS event_at,
+       {sqlf.clock_hour('a.hora')} AS event_hour,
+       CASE WHEN a.alcaldia IS NULL THEN NULL
+            WHEN b.nomgeo IS NULL THEN error('unknown borough: ' || a.alcaldia)
+            ELSE b.nomgeo END AS borough,
+       CASE WHEN regexp_matches(a.edad_lesio, '^[0-9]{{1,9}}$') THEN CAST(a.edad_lesio AS INTEGER) END AS age,
+       {sqlf.clean_text('a.dia')} AS weekday,
+       {sqlf.clean_text('a.hospital')} AS hospital,
+       CASE WHEN a.coordenada <> 0 AND a.coordena_1 <> 0 THEN a.coordenada END AS lon,
+       CASE WHEN a.coordenada <> 0 AND a.coordena_1 <> 0 THEN a.coordena_1 END AS lat
+FROM cyclist_accidents a LEFT JOIN b ON trim(a.alcaldia) = b.key
+"""
+
+ACCIDENT_BOROUGH_CONDITION_STACK_SQL = f"""
+WITH b AS ({_BOROUGH_KEYS}),
+rows AS (
+  SELECT b.nomgeo AS borough, a.condicion AS condition
+  FROM cyclist_accidents a JOIN b ON trim(a.alcaldia) = b.key
+  WHERE a.condicion IS NOT NULL
+),
+counts AS (SELECT borough, condition, count(*) AS n FROM rows GROUP BY 1, 2),
+frame AS (SELECT bo.borough, co.condition FROM (SELECT DISTINCT borough FROM counts) bo,
+                                            (SELECT DISTINCT condition FROM counts) co),
+dense AS (
+  SELECT f.borough, f.condition, coalesce(c.n, 0) AS n
+  FROM frame f LEFT JOIN counts c ON f.borough = c.borough AND f.condition = c.condition
+),
+stacked AS (
+  SELECT *, sum(n) OVER (PARTITION BY borough) AS total,
+         coalesce(sum(n) OVER (PARTITION BY borough ORDER BY condition
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS "offset"
+  FROM dense
+),
+ranks AS (
+  SELECT borough, row_number() OVER (ORDER BY total DESC, borough) AS borough_rank
+  FROM (SELECT DISTINCT borough, total FROM stacked)
+)
+SELECT s.borough, s.condition, CAST(s.n AS BIGINT) AS n, CAST(s.total AS BIGINT) AS total,
+       CAST(s."offset" AS BIGINT) AS "offset", CAST(r.borough_rank AS INTEGER) AS borough_rank
+FROM stacked s JOIN ranks r ON s.borough = r.borough
+"""
+
+ACCIDENT_INJURY_CLASSES_SQL = """
+WITH canon AS (
+  SELECT CASE
+    WHEN lesiones IN ('POLICONTUNDIDO POLICONTUNDIDO POLICONTUNDIDO', 'POLICONTUNDIDO POLICONTUNDIDO',
+                      'POLICONTUDIDO') THEN 'POLICONTUNDIDO'
+    WHEN lesiones = 'SIN SIGNOS VITALES' THEN 'DECESO'
+    WHEN lesiones IN ('SIN DIAGNOSTICO SIN DIAGNOSTICO', 'SIN DIAGNOSTICO') THEN 'SD'
+    WHEN lesiones = 'LUXACIÓN' THEN 'LX'
+    ELSE lesiones END AS t
+  FROM cyclist_accidents WHERE lesiones IS NOT NULL
+),
+classed AS (
+  SELECT CASE
+    WHEN contains(t, 'CX') THEN 'CX - Cirugía'
+    WHEN contains(t, 'FX') THEN 'FX - Fractura'
+    WHEN contains(t, 'DECESO') OR contains(t, 'MUERTE') THEN 'DECESO'
+    WHEN contains(t, 'POLICONTUNDIDO') THEN 'POLICONTUNDIDO'
+    WHEN contains(t, 'EC') THEN 'EC'
+    WHEN contains(t, 'TCE') THEN 'TCE'
+    WHEN contains(t, 'HX') THEN 'HX - Anamnesis'
+    WHEN contains(t, 'LX') THEN 'LX - Luxacción'
+    ELSE t END AS injury_class
+  FROM canon
+)
+SELECT injury_class, count(*) AS n FROM classed GROUP BY 1 HAVING count(*) > 5
+"""
+
+ACCIDENT_AGE_TOP10_SQL = """
+WITH ages AS (
+  SELECT CAST(edad_lesio AS INTEGER) AS age FROM cyclist_accidents
+  WHERE regexp_matches(edad_lesio, '^[0-9]{1,9}$')
+),
+counts AS (SELECT age, count(*) AS n FROM ages GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, age) AS INTEGER) AS rank, age, n
+FROM counts ORDER BY n DESC, age LIMIT 10
+"""
+
+ACCIDENT_MONTH_COUNTS_SQL = """
+WITH m AS (SELECT CAST(month(try_strptime(fecha_even, '%Y-%m-%d')) AS INTEGER) AS month FROM cyclist_accidents)
+SELECT month,
+       ['ENERO', 'FEBRERO', 'MARZO', 'ABRIL', 'MAYO', 'JUNIO', 'JULIO', 'AGOSTO', 'SEPTIEMBRE', 'OCTUBRE',
+        'NOVIEMBRE', 'DICIEMBRE'][month] AS month_name,
+       count(*) AS n
+FROM m WHERE month IS NOT NULL GROUP BY month
+"""
+
+ACCIDENT_WEEKDAY_COUNTS_SQL = f"""
+WITH d AS (SELECT lower({sqlf.clean_text('dia')}) AS weekday FROM cyclist_accidents WHERE dia IS NOT NULL)
+SELECT weekday,
+       CAST(list_position(['lunes', 'martes', 'miercoles', 'jueves', 'viernes', 'sabado', 'domingo'], weekday) - 1
+            AS INTEGER) AS day_order,
+       count(*) AS n
+FROM d GROUP BY 1
+"""
+
+ACCIDENT_HOUR_COUNTS_SQL = f"""
+WITH h AS (SELECT CAST({sqlf.clock_hour('hora')} AS INTEGER) AS hour FROM cyclist_accidents)
+SELECT hour, count(*) AS n FROM h WHERE hour IS NOT NULL GROUP BY 1
+"""
+
+ACCIDENT_HOSPITAL_COUNTS_SQL = f"""
+WITH h AS (SELECT {sqlf.clean_text('hospital')} AS hospital FROM cyclist_accidents WHERE hospital IS NOT NULL),
+c AS (SELECT hospital, count(*) AS n FROM h GROUP BY 1)
+SELECT hospital, n, {sqlf.round2(sqlf.pct('n', '(SELECT sum(n) FROM c)'))} AS pct FROM c
+"""
+
+ACCIDENT_EVENT_TYPE_SHARES_SQL = f"""
+WITH c AS (SELECT tipo_de_ev AS event_type, count(*) AS n FROM cyclist_accidents
+           WHERE tipo_de_ev IS NOT NULL GROUP BY 1)
+SELECT event_type, n, {sqlf.round2(sqlf.pct('n', '(SELECT sum(n) FROM c)'))} AS pct,
+       CAST(row_number() OVER (ORDER BY n DESC, event_type) AS INTEGER) AS rank
+FROM c
+"""
+
+ACCIDENT_TEXT_SEARCH_SQL = """
+SELECT CAST(ID AS BIGINT) AS accident_id, no_folio, fecha_even FROM cyclist_accidents
+WHERE observacio IS NOT NULL AND regexp_matches(observacio, 'alcance', 'i')
+"""
+
+ACCIDENT_NUMERIC_DESCRIBE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS variable, count(v) AS count, avg(v) AS mean,
+       CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM (SELECT CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS v FROM cyclist_accidents)"""
+    for c in ["ID", *ACCIDENT_DOUBLE_FIELDS]
+)
+
+ACCIDENT_SCHEMA_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i} AS position, '{f.name}' AS variable, '{f.dataType.simpleString()}' AS data_type, "
+    f"count({f.name}) AS non_null FROM cyclist_accidents"
+    for i, f in enumerate(CYCLIST_ACCIDENTS.fields)
+)
+
+ACCIDENT_WEB_MERCATOR_SQL = """
+SELECT CAST(ID AS BIGINT) AS accident_id, 6378137.0 * radians(coordenada) AS x,
+       6378137.0 * ln(tan(pi() / 4 + radians(coordena_1) / 2)) AS y
+FROM cyclist_accidents
+WHERE coordenada IS NOT NULL AND coordena_1 IS NOT NULL AND coordenada <> 0 AND coordena_1 <> 0
+"""
+
+ROAD_ACCIDENT_RANKING_SQL = f"""
+WITH t AS (
+  SELECT {sqlf.match_key('alcaldia')} AS key,
+         TRY_CAST(CASE WHEN regexp_matches(trim(replace(numero_de_accidentes, ',', '')), '^[+-]?[0-9]{{1,18}}$')
+                       THEN trim(replace(numero_de_accidentes, ',', '')) END AS BIGINT) AS n_accidents
+  FROM road_accident_totals WHERE alcaldia <> 'TOTAL'
+),
+j AS (SELECT b.nomgeo AS borough, t.n_accidents FROM t LEFT JOIN ({_BOROUGH_KEYS}) b ON t.key = b.key)
+SELECT borough, n_accidents,
+       CAST(row_number() OVER (ORDER BY n_accidents DESC NULLS LAST, borough NULLS LAST) AS INTEGER) AS rank
+FROM j
+"""

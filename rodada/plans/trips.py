@@ -19,6 +19,7 @@ from rodada.functions.timefn import parse_dmy_hms, truncate_to_hour
 from rodada.operators.counting import group_counts, top_k
 from rodada.operators.joins import broadcast_if_small
 from rodada.operators.stats import auto_histogram, box_stats
+from rodada.plans import sql_fragments as sqlf
 from rodada.plans.common import load, write_table
 from rodada.sources.tables import BIKE_TRIPS
 
@@ -325,3 +326,195 @@ def station_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Automatic-bin histogram of rider ages, one age per trip."""
     return auto_histogram(latest_trips(raw_trips(spark, data_dir)), "user_age")
+
+
+# --- reference SQL (DuckDB, over the tables registered under their own names) -------------------
+
+_CODES = f"""
+codes AS (
+  SELECT DISTINCT {sqlf.digits_to_long('s.short_name')} AS station_id
+  FROM (SELECT unnest(data.stations) AS s FROM station_feed)
+  WHERE s IS NOT NULL AND {sqlf.digits_to_long('s.short_name')} IS NOT NULL
+)"""
+
+_TYPED = f"""
+typed AS (
+  SELECT trip_id, bike_id, user_gender, user_age,
+         {sqlf.trip_ts('departure_date', 'departure_time')} AS departed_at,
+         {sqlf.trip_ts('arrival_date', 'arrival_time')} AS arrived_at,
+         {sqlf.digits_to_long('origin_station')} AS origin_id,
+         {sqlf.digits_to_long('destination_station')} AS destination_id,
+         source_file
+  FROM latest
+)"""
+
+TRIP_LOG_INGEST_SQL = f"""
+WITH {sqlf.LATEST_TRIPS.strip()},
+{_CODES.strip()},
+{_TYPED.strip()}
+SELECT trip_id, bike_id, user_gender, user_age, departed_at, arrived_at, origin_id, destination_id,
+       date_diff('second', departed_at, arrived_at) AS duration_s, source_file,
+       coalesce(origin_id IN (SELECT station_id FROM codes), false)
+         AND coalesce(destination_id IN (SELECT station_id FROM codes), false)
+         AND arrived_at IS NOT NULL
+         AND coalesce(date_diff('second', departed_at, arrived_at) >= 0, false) AS valid
+FROM typed
+"""
+
+TRIP_LATE_UPSERT_SQL = """
+WITH pft AS (SELECT source_file, loaded_at, trip_id, count(*) AS rows FROM bike_trips GROUP BY ALL),
+pf AS (SELECT source_file, loaded_at, sum(rows) AS n_rows, count(*) AS n_trips FROM pft GROUP BY ALL),
+firsts AS (
+  SELECT source_file, count(*) AS inserted FROM (
+    SELECT trip_id, source_file,
+           row_number() OVER (PARTITION BY trip_id ORDER BY loaded_at, source_file) AS rn
+    FROM pft) WHERE rn = 1 GROUP BY source_file
+)
+SELECT pf.source_file, pf.loaded_at, CAST(pf.n_rows AS BIGINT) AS n_rows, CAST(pf.n_trips AS BIGINT) AS n_trips,
+       CAST(coalesce(f.inserted, 0) AS BIGINT) AS inserted,
+       CAST(pf.n_trips - coalesce(f.inserted, 0) AS BIGINT) AS redelivered
+FROM pf LEFT JOIN firsts f ON pf.source_file = f.source_file
+"""
+
+TRIP_QUALITY_REPORT_SQL = f"""
+WITH {_CODES.strip()},
+flags AS (
+  SELECT source_file,
+    (origin_station IS NOT NULL AND NOT coalesce({sqlf.digits_to_long('origin_station')} IN
+        (SELECT station_id FROM codes), false))
+    OR (destination_station IS NOT NULL AND NOT coalesce({sqlf.digits_to_long('destination_station')} IN
+        (SELECT station_id FROM codes), false)) AS unknown_station,
+    destination_station IS NULL AS open,
+    coalesce(date_diff('second', {sqlf.trip_ts('departure_date', 'departure_time')},
+                       {sqlf.trip_ts('arrival_date', 'arrival_time')}) < 0, false) AS negative,
+    coalesce(date_diff('second', {sqlf.trip_ts('departure_date', 'departure_time')},
+                       {sqlf.trip_ts('arrival_date', 'arrival_time')}) > 86400, false) AS long,
+    coalesce(year({sqlf.trip_ts('departure_date', 'departure_time')}) * 12
+             + month({sqlf.trip_ts('departure_date', 'departure_time')})
+             < CAST(regexp_extract(source_file, '(\\d{{4}})-(\\d{{2}})', 1) AS INTEGER) * 12
+               + CAST(regexp_extract(source_file, '(\\d{{4}})-(\\d{{2}})', 2) AS INTEGER), false) AS late
+  FROM bike_trips
+),
+dups AS (SELECT source_file, sum(c - 1) AS n_exact_repeats FROM (
+  SELECT *, count(*) AS c FROM bike_trips GROUP BY ALL) GROUP BY source_file)
+SELECT f.source_file, count(*) AS n_rows, CAST(any_value(d.n_exact_repeats) AS BIGINT) AS n_exact_repeats,
+       count(*) FILTER (WHERE unknown_station) AS n_unknown_station,
+       count(*) FILTER (WHERE open) AS n_open, count(*) FILTER (WHERE negative) AS n_negative,
+       count(*) FILTER (WHERE long) AS n_long, count(*) FILTER (WHERE late) AS n_late
+FROM flags f JOIN dups d ON f.source_file = d.source_file
+GROUP BY f.source_file
+"""
+
+HOURLY_DEMAND_SERIES_SQL = f"""
+WITH {sqlf.LATEST_TRIPS.strip()},
+h AS (SELECT date_trunc('hour', {sqlf.trip_ts('departure_date', 'departure_time')}) AS ts FROM latest)
+SELECT ts, count(*) AS n_trips FROM h WHERE ts IS NOT NULL GROUP BY ts
+"""
+
+TRIP_OD_MATRIX_SQL = f"""
+WITH {sqlf.LATEST_TRIPS.strip()},
+{_TYPED.strip()}
+SELECT origin_id, destination_id, count(*) AS n_trips FROM typed
+WHERE origin_id IS NOT NULL AND destination_id IS NOT NULL GROUP BY ALL
+"""
+
+TRIP_TOP_ROUTES_SQL = f"""
+WITH {sqlf.LATEST_TRIPS.strip()},
+{_TYPED.strip()},
+r AS (SELECT origin_id, destination_id, count(*) AS n_trips FROM typed
+      WHERE origin_id IS NOT NULL AND destination_id IS NOT NULL AND origin_id <> destination_id GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY n_trips DESC, origin_id, destination_id) AS INTEGER) AS rank,
+       origin_id, destination_id, n_trips
+FROM r ORDER BY n_trips DESC, origin_id, destination_id LIMIT 10
+"""
+
+
+def _great_circle_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    cos = (
+        f"sin(radians({lat1})) * sin(radians({lat2})) + cos(radians({lat1})) * cos(radians({lat2})) "
+        f"* cos(radians({lon2}) - radians({lon1}))"
+    )
+    clamped = f"CASE WHEN ({cos}) > 1.0 THEN 1.0 WHEN ({cos}) < -1.0 THEN -1.0 ELSE ({cos}) END"
+    return sqlf.round2(f"acos({clamped}) * 6370.0")
+
+
+TRIP_DISTANCES_SQL = f"""
+WITH {sqlf.LATEST_TRIPS.strip()},
+{_TYPED.strip()},
+{sqlf.CURRENT_STATIONS.strip()},
+st AS (SELECT {sqlf.digits_to_long('short_name')} AS sid, lat, lon FROM current_stations)
+SELECT t.trip_id, t.origin_id, t.destination_id,
+       {_great_circle_sql('o.lat', 'o.lon', 'd.lat', 'd.lon')} AS distance_km
+FROM typed t LEFT JOIN st o ON t.origin_id = o.sid LEFT JOIN st d ON t.destination_id = d.sid
+"""
+
+TRIP_DURATION_BOX_STATS_SQL = f"""
+WITH {sqlf.LATEST_TRIPS.strip()},
+{_CODES.strip()},
+{_TYPED.strip()},
+v AS (
+  SELECT user_gender AS g, date_diff('second', departed_at, arrived_at) / 60.0 AS v FROM typed
+  WHERE origin_id IN (SELECT station_id FROM codes) AND destination_id IN (SELECT station_id FROM codes)
+    AND arrived_at IS NOT NULL AND date_diff('second', departed_at, arrived_at) >= 0 AND user_gender IS NOT NULL
+),
+q AS (
+  SELECT g, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+         quantile_cont(v, 0.75) AS q3 FROM v GROUP BY g
+),
+e AS (
+  SELECT v.g,
+         min(v.v) FILTER (WHERE v.v >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lo,
+         max(v.v) FILTER (WHERE v.v <= q.q3 + 1.5 * (q.q3 - q.q1)) AS hi,
+         count(*) FILTER (WHERE v.v < q.q1 - 1.5 * (q.q3 - q.q1) OR v.v > q.q3 + 1.5 * (q.q3 - q.q1)) AS n_out
+  FROM v JOIN q ON v.g = q.g GROUP BY v.g
+)
+SELECT q.g AS user_gender, CAST(q.n AS BIGINT) AS n, q.q1, q.median, q.q3,
+       least(q.q1, e.lo) AS whisker_low, greatest(q.q3, e.hi) AS whisker_high, CAST(e.n_out AS BIGINT) AS n_outliers
+FROM q JOIN e ON q.g = e.g
+"""
+
+STATION_HOURLY_PROFILE_SQL = f"""
+WITH {sqlf.LATEST_TRIPS.strip()},
+{_TYPED.strip()},
+d AS (SELECT * FROM typed WHERE departed_at IS NOT NULL),
+days AS (
+  SELECT unnest(generate_series(min(CAST(departed_at AS DATE)), max(CAST(departed_at AS DATE)),
+                                INTERVAL 1 DAY)) AS day FROM d
+),
+n_days AS (
+  SELECT count(*) FILTER (WHERE isodow(day) <= 5) AS wd, count(*) FILTER (WHERE isodow(day) > 5) AS we FROM days
+),
+c AS (
+  SELECT origin_id, CASE WHEN isodow(departed_at) <= 5 THEN 'weekday' ELSE 'weekend' END AS day_type,
+         CAST(hour(departed_at) AS INTEGER) AS hour, count(*) AS n_trips
+  FROM d WHERE origin_id IS NOT NULL GROUP BY ALL
+)
+SELECT origin_id, day_type, hour, n_trips,
+       CAST(n_trips AS DOUBLE) / CASE WHEN day_type = 'weekday' THEN (SELECT wd FROM n_days)
+                                      ELSE (SELECT we FROM n_days) END AS avg_per_day
+FROM c
+"""
+
+
+def auto_histogram_sql(values: str) -> str:
+    """DuckDB version of the automatic nice-step histogram over a ``v`` column."""
+    return f"""
+vals AS ({values}),
+b AS (SELECT min(v) AS lo, max(v) AS hi FROM vals),
+s AS (
+  SELECT CASE WHEN hi - lo <= 0 THEN 1.0 ELSE list_min(list_filter(
+    flatten(list_transform(range(CAST(floor(log10((hi - lo) / 10.0)) AS INTEGER) - 1,
+                                 CAST(floor(log10((hi - lo) / 10.0)) AS INTEGER) + 3),
+                           lambda k: [1.0 * pow(10.0, k), 2.0 * pow(10.0, k), 5.0 * pow(10.0, k)])),
+    lambda st: floor(hi / st) - floor(lo / st) + 1 <= 10)) END AS step FROM b
+),
+binned AS (SELECT floor(v / (SELECT step FROM s)) AS bin FROM vals)
+SELECT bin * (SELECT step FROM s) AS bin_start, bin * (SELECT step FROM s) + (SELECT step FROM s) AS bin_end,
+       count(*) AS n
+FROM binned GROUP BY bin"""
+
+
+TRIP_AGE_HISTOGRAM_SQL = f"""
+WITH {sqlf.LATEST_TRIPS.strip()},
+{auto_histogram_sql("SELECT CAST(user_age AS DOUBLE) AS v FROM latest WHERE user_age IS NOT NULL").strip()}
+"""
