@@ -110,3 +110,31 @@ current_stations AS (
       FROM entries WHERE short_name IS NOT NULL AND lat <> 0 AND lon <> 0) WHERE rn = 1) u
   ON e.short_name = u.short_name
 )"""
+
+
+def great_circle_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """Spherical law of cosines with R = 6370 km, clamped and rounded half-to-even to 2 places."""
+    cos = (
+        f"sin(radians({lat1})) * sin(radians({lat2})) + cos(radians({lat1})) * cos(radians({lat2})) "
+        f"* cos(radians({lon2}) - radians({lon1}))"
+    )
+    clamped = f"CASE WHEN ({cos}) > 1.0 THEN 1.0 WHEN ({cos}) < -1.0 THEN -1.0 ELSE ({cos}) END"
+    return round2(f"acos({clamped}) * 6370.0")
+
+
+def auto_histogram_sql(values: str) -> str:
+    """DuckDB version of the automatic nice-step histogram over a ``v`` column."""
+    return f"""
+vals AS ({values}),
+b AS (SELECT min(v) AS lo, max(v) AS hi FROM vals),
+s AS (
+  SELECT CASE WHEN hi - lo <= 0 THEN 1.0 ELSE list_min(list_filter(
+    flatten(list_transform(range(CAST(floor(log10((hi - lo) / 10.0)) AS INTEGER) - 1,
+                                 CAST(floor(log10((hi - lo) / 10.0)) AS INTEGER) + 3),
+                           lambda k: [1.0 * pow(10.0, k), 2.0 * pow(10.0, k), 5.0 * pow(10.0, k)])),
+    lambda st: floor(hi / st) - floor(lo / st) + 1 <= 10)) END AS step FROM b
+),
+binned AS (SELECT floor(v / (SELECT step FROM s)) AS bin FROM vals)
+SELECT bin * (SELECT step FROM s) AS bin_start, bin * (SELECT step FROM s) + (SELECT step FROM s) AS bin_end,
+       count(*) AS n
+FROM binned GROUP BY bin"""

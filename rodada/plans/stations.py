@@ -18,6 +18,7 @@ from rodada.functions.text import digits_to_long
 from rodada.operators.clustering import cluster_points
 from rodada.operators.geo import map_tiles, mercator_cells, neighbor_counts, radius_pairs
 from rodada.operators.stats import anova_oneway, auto_histogram
+from rodada.plans import sql_fragments as sqlf
 from rodada.plans.common import load, write_table
 from rodada.plans.trips import latest_trips, raw_trips, typed_trips
 
@@ -291,3 +292,115 @@ def station_neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = radius_pairs(points, "short_name", radius_km=NEIGHBOR_RADIUS_KM, neighbor_col="neighbor_short_name")
     return neighbor_counts(points, pairs, "short_name")
 
+
+
+# --- reference SQL (DuckDB, over the tables registered under their own names) -------------------
+
+STATION_FEED_FLATTEN_SQL = """
+SELECT snapshot_id, last_updated, s.station_id, s.short_name, s.name, s.lat, s.lon, s.capacity,
+       s.rental_methods, s.region_id
+FROM (SELECT snapshot_id, last_updated, unnest(data.stations) AS s FROM station_feed)
+WHERE s IS NOT NULL AND (s.lon IS NULL OR s.lon <> 0)
+"""
+
+STATION_CURRENT_MERGE_SQL = f"""
+WITH {sqlf.CURRENT_STATIONS.strip()}
+SELECT short_name, station_id, name, lat, lon, capacity, first_seen, last_seen, n_snapshots FROM current_stations
+"""
+
+_ACTIVITY = f"""
+{sqlf.LATEST_TRIPS.strip()},
+{sqlf.CURRENT_STATIONS.strip()},
+ends AS (
+  SELECT {sqlf.digits_to_long('origin_station')} AS sid, 1 AS dep, 0 AS arr FROM latest
+  UNION ALL
+  SELECT {sqlf.digits_to_long('destination_station')} AS sid, 0 AS dep, 1 AS arr FROM latest
+),
+counts AS (SELECT sid, sum(dep) AS departures, sum(arr) AS arrivals FROM ends WHERE sid IS NOT NULL GROUP BY sid),
+activity AS (
+  SELECT s.short_name, CAST(coalesce(c.departures, 0) AS BIGINT) AS departures,
+         CAST(coalesce(c.arrivals, 0) AS BIGINT) AS arrivals,
+         CAST(coalesce(c.departures, 0) + coalesce(c.arrivals, 0) AS BIGINT) AS events,
+         s.lat, s.lon, s.capacity
+  FROM current_stations s LEFT JOIN counts c ON {sqlf.digits_to_long('s.short_name')} = c.sid
+)"""
+
+STATION_ACTIVITY_SQL = f"""
+WITH {_ACTIVITY.strip()}
+SELECT * FROM activity
+"""
+
+STATION_HEAT_GRID_SQL = f"""
+WITH {_ACTIVITY.strip()}
+SELECT CAST(floor(6378137.0 * radians(lon) / 500.0) AS BIGINT) AS cell_x,
+       CAST(floor(6378137.0 * ln(tan(pi() / 4 + radians(lat) / 2)) / 500.0) AS BIGINT) AS cell_y,
+       count(*) AS n_stations, CAST(sum(events) AS BIGINT) AS activity
+FROM activity GROUP BY ALL
+"""
+
+_LEGACY_LOCATED = """
+legacy_located AS (
+  SELECT id, arg_min(latitud, (latitud, longitud)) AS lat, arg_min(longitud, (latitud, longitud)) AS lon
+  FROM legacy_stations
+  WHERE latitud IS NOT NULL AND longitud IS NOT NULL AND latitud <> 0 AND longitud <> 0
+  GROUP BY id
+)"""
+
+STATION_MARKER_CLUSTERS_SQL = f"""
+WITH {sqlf.CURRENT_STATIONS.strip()},
+{_LEGACY_LOCATED.strip()},
+pts AS (
+  SELECT 'current' AS network, lat, lon FROM current_stations
+  UNION ALL SELECT 'legacy' AS network, lat, lon FROM legacy_located
+),
+t AS (
+  SELECT network, lat, lon,
+    CAST(floor((6378137.0 * radians(lon) + 20037508.342789244) / (40075016.68557849 / 4096)) AS BIGINT) AS tile_x,
+    CAST(floor((20037508.342789244 - 6378137.0 * ln(tan(pi() / 4 + radians(lat) / 2)))
+               / (40075016.68557849 / 4096)) AS BIGINT) AS tile_y
+  FROM pts
+)
+SELECT network, tile_x, tile_y, count(*) AS n_points, avg(lat) AS mean_lat, avg(lon) AS mean_lon
+FROM t GROUP BY ALL
+"""
+
+STATION_NETWORK_SUMMARY_SQL = f"""
+WITH {sqlf.CURRENT_STATIONS.strip()},
+{_LEGACY_LOCATED.strip()}
+SELECT 'current' AS network,
+       (SELECT count(DISTINCT short_name) FROM entries) AS n_stations,
+       count(*) AS n_located, avg(lat) AS center_lat, avg(lon) AS center_lon
+FROM current_stations
+UNION ALL
+SELECT 'legacy', (SELECT count(DISTINCT id) FROM legacy_stations), count(*), avg(lat), avg(lon)
+FROM legacy_located
+"""
+
+STATION_CAPACITY_HISTOGRAM_SQL = f"""
+WITH {sqlf.CURRENT_STATIONS.strip()},
+{sqlf.auto_histogram_sql("SELECT CAST(capacity AS DOUBLE) AS v FROM current_stations WHERE capacity IS NOT NULL").strip()}
+"""
+
+_PAIRS = f"""
+{sqlf.CURRENT_STATIONS.strip()},
+pairs AS (
+  SELECT * FROM (
+    SELECT a.short_name, b.short_name AS neighbor_short_name,
+           {sqlf.great_circle_sql('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS distance_km
+    FROM current_stations a JOIN current_stations b ON a.short_name <> b.short_name)
+  WHERE distance_km <= 0.3
+)"""
+
+STATION_RADIUS_PAIRS_SQL = f"""
+WITH {_PAIRS.strip()}
+SELECT * FROM pairs
+"""
+
+STATION_NEIGHBOR_COUNTS_SQL = f"""
+WITH {_PAIRS.strip()},
+c AS (
+  SELECT s.short_name, CAST(count(p.neighbor_short_name) AS BIGINT) AS n_neighbors
+  FROM current_stations s LEFT JOIN pairs p ON s.short_name = p.short_name GROUP BY s.short_name
+)
+SELECT short_name, n_neighbors, avg(n_neighbors) OVER () AS mean_neighbors FROM c
+"""

@@ -22,6 +22,7 @@ from rodada.operators.counting import (
 )
 from rodada.functions.numbers import safe_pct
 from rodada.operators.stats import describe_columns
+from rodada.plans import sql_fragments as sqlf
 from rodada.plans.common import load, write_table
 from rodada.sources.tables import SURVEY_CODED_FIELDS
 
@@ -235,3 +236,141 @@ def survey_answer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = group_counts(long, ["question", "answer"], "n")
     shared = with_group_share(counts, ["question"], "n", "pct")
     return small_rank(shared, [F.col("n").desc(), F.col("answer").asc()], "rank", partition=["question"])
+
+
+# --- reference SQL (DuckDB, over the tables registered under their own names) -------------------
+
+
+def _decode_sql(col: str, variable: str | None = None) -> str:
+    var = variable or col
+    return (
+        f"CASE WHEN s.{col} IS NULL THEN NULL ELSE coalesce((SELECT label FROM book WHERE variable = '{var}' "
+        f"AND code = s.{col}), CAST(s.{col} AS VARCHAR)) END"
+    )
+
+
+_BOOK = "book AS (SELECT DISTINCT variable, code, label FROM survey_codebook)"
+
+
+def _decoded_sql(cols: list[str]) -> str:
+    return f"SELECT {', '.join(f'{_decode_sql(c)} AS {c}' for c in cols)} FROM cyclist_survey s"
+
+
+SURVEY_DECODE_SQL = f"""
+WITH {_BOOK}
+SELECT {', '.join(
+    _decode_sql(c) + f' AS {c}' if c in SURVEY_CODED_FIELDS
+    else (f'CASE WHEN s.{c} = 99 THEN 0 ELSE s.{c} END AS {c}' if c in ('p7_hr', 'p7_min') else f's.{c}')
+    for c in DECODED_COLUMNS)}
+FROM cyclist_survey s
+"""
+
+SURVEY_PURPOSE_SHARES_SQL = f"""
+WITH {_BOOK},
+d AS (SELECT CASE WHEN p6 IN ('No sabe', 'No responde') THEN 'Otro' ELSE p6 END AS purpose
+      FROM ({_decoded_sql(['p6'])}) WHERE p6 IS NOT NULL),
+c AS (SELECT purpose, count(*) AS n FROM d GROUP BY 1)
+SELECT purpose, n, {sqlf.round2(sqlf.pct('n', '(SELECT sum(n) FROM c)'))} AS pct FROM c
+"""
+
+SURVEY_PURPOSE_BY_SEX_STACK_SQL = f"""
+WITH {_BOOK},
+rows AS (SELECT p6 AS purpose, p20 AS sex FROM ({_decoded_sql(['p6', 'p20'])})
+         WHERE p6 IS NOT NULL AND p20 IS NOT NULL),
+counts AS (SELECT purpose, sex, count(*) AS n FROM rows GROUP BY 1, 2),
+frame AS (SELECT p.purpose, x.sex FROM (SELECT DISTINCT purpose FROM counts) p, (SELECT DISTINCT sex FROM counts) x),
+dense AS (SELECT f.purpose, f.sex, coalesce(c.n, 0) AS n FROM frame f
+          LEFT JOIN counts c ON f.purpose = c.purpose AND f.sex = c.sex),
+stacked AS (
+  SELECT *, sum(n) OVER (PARTITION BY purpose) AS total,
+         coalesce(sum(n) OVER (PARTITION BY purpose ORDER BY sex
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS "offset"
+  FROM dense
+),
+ranks AS (SELECT purpose, row_number() OVER (ORDER BY total DESC, purpose) AS purpose_rank
+          FROM (SELECT DISTINCT purpose, total FROM stacked))
+SELECT s.purpose, s.sex, CAST(s.n AS BIGINT) AS n, CAST(s.total AS BIGINT) AS total,
+       CAST(s."offset" AS BIGINT) AS "offset", CAST(r.purpose_rank AS INTEGER) AS purpose_rank
+FROM stacked s JOIN ranks r ON s.purpose = r.purpose
+"""
+
+SURVEY_OD_FLOWS_SQL = f"""
+WITH {_BOOK}
+SELECT munori AS origin, mundes AS destination, count(*) AS n FROM ({_decoded_sql(['munori', 'mundes'])})
+WHERE munori IS NOT NULL AND mundes IS NOT NULL GROUP BY 1, 2
+"""
+
+SURVEY_PLACE_FLOW_GRAPH_SQL = f"""
+WITH {_BOOK},
+e AS (SELECT p1 AS source, p3 AS target, count(*) AS n FROM ({_decoded_sql(['p1', 'p3'])})
+      WHERE p1 IS NOT NULL AND p3 IS NOT NULL GROUP BY 1, 2),
+src AS (SELECT source, row_number() OVER (ORDER BY source) - 1 AS source_id FROM (SELECT DISTINCT source FROM e)),
+tgt AS (SELECT target, row_number() OVER (ORDER BY first_source, target) - 1 + (SELECT count(*) FROM src) AS target_id
+        FROM (SELECT target, min(source) AS first_source FROM e GROUP BY target))
+SELECT CAST(src.source_id AS INTEGER) AS source_id, CAST(tgt.target_id AS INTEGER) AS target_id,
+       e.source, e.target, e.n
+FROM e JOIN src ON e.source = src.source JOIN tgt ON e.target = tgt.target
+"""
+
+_LIKERT = """
+long AS (
+  SELECT 'p14_1' AS question, p14_1 AS code FROM cyclist_survey UNION ALL
+  SELECT 'p14_2', p14_2 FROM cyclist_survey UNION ALL
+  SELECT 'p14_3', p14_3 FROM cyclist_survey UNION ALL
+  SELECT 'p14_4', p14_4 FROM cyclist_survey
+),
+levels AS (
+  SELECT * FROM (VALUES (1, 'Muy seguro', 1), (2, 'Seguro', 2), (3, 'Inseguro', 3), (4, 'Muy inseguro', 4),
+                        (8, 'No sabe', 5), (9, 'No responde', 6)) AS v(code, level, level_order)
+),
+totals AS (SELECT question, count(code) AS answered FROM long GROUP BY question),
+counts AS (SELECT question, code, count(*) AS n FROM long WHERE code IS NOT NULL GROUP BY 1, 2),
+likert AS (
+  SELECT t.question, l.level, CAST(l.level_order AS INTEGER) AS level_order,
+         CAST(coalesce(c.n, 0) AS BIGINT) AS n,
+         {pct} AS pct
+  FROM totals t CROSS JOIN levels l LEFT JOIN counts c ON t.question = c.question AND l.code = c.code
+)""".replace("{pct}", sqlf.round2(sqlf.pct("coalesce(c.n, 0)", "t.answered")))
+
+SURVEY_LIKERT_TABLE_SQL = f"""
+WITH {_LIKERT.strip()}
+SELECT * FROM likert
+"""
+
+SURVEY_LIKERT_PROFILE_SQL = f"""
+WITH {_LIKERT.strip()}
+SELECT question,
+       sum(pct) FILTER (WHERE level = 'Muy seguro') AS muy_seguro,
+       sum(pct) FILTER (WHERE level = 'Seguro') AS seguro,
+       sum(pct) FILTER (WHERE level = 'Inseguro') AS inseguro,
+       sum(pct) FILTER (WHERE level = 'Muy inseguro') AS muy_inseguro,
+       sum(pct) FILTER (WHERE level = 'No sabe') + sum(pct) FILTER (WHERE level = 'No responde') AS otro
+FROM likert GROUP BY question
+"""
+
+SURVEY_TRIP_MINUTES_SQL = """
+WITH m AS (
+  SELECT CAST((CASE WHEN p7_hr = 99 THEN 0 ELSE p7_hr END) * 60 + (CASE WHEN p7_min = 99 THEN 0 ELSE p7_min END)
+              AS DOUBLE) AS v
+  FROM cyclist_survey
+)
+SELECT count(v) AS count, avg(v) AS mean, CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM m
+"""
+
+SURVEY_ACCIDENT_TYPE_PARTY_SQL = f"""
+WITH {_BOOK}
+SELECT p17_1 AS accident_type, p17_2 AS other_party, count(*) AS n FROM ({_decoded_sql(['p17_1', 'p17_2'])})
+WHERE p17_1 IS NOT NULL AND p17_2 IS NOT NULL AND p17_1 NOT IN ('8', '9') GROUP BY 1, 2
+"""
+
+SURVEY_ANSWER_PROFILE_SQL = f"""
+WITH {_BOOK},
+d AS ({_decoded_sql(SURVEY_CODED_FIELDS)}),
+long AS (UNPIVOT d ON {', '.join(SURVEY_CODED_FIELDS)} INTO NAME question VALUE answer),
+c AS (SELECT question, answer, count(*) AS n FROM long WHERE answer IS NOT NULL GROUP BY 1, 2)
+SELECT question, answer, n, {sqlf.round2(sqlf.pct('n', 'sum(n) OVER (PARTITION BY question)'))} AS pct,
+       CAST(row_number() OVER (PARTITION BY question ORDER BY n DESC, answer) AS INTEGER) AS rank
+FROM c
+"""

@@ -429,22 +429,13 @@ FROM r ORDER BY n_trips DESC, origin_id, destination_id LIMIT 10
 """
 
 
-def _great_circle_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    cos = (
-        f"sin(radians({lat1})) * sin(radians({lat2})) + cos(radians({lat1})) * cos(radians({lat2})) "
-        f"* cos(radians({lon2}) - radians({lon1}))"
-    )
-    clamped = f"CASE WHEN ({cos}) > 1.0 THEN 1.0 WHEN ({cos}) < -1.0 THEN -1.0 ELSE ({cos}) END"
-    return sqlf.round2(f"acos({clamped}) * 6370.0")
-
-
 TRIP_DISTANCES_SQL = f"""
 WITH {sqlf.LATEST_TRIPS.strip()},
 {_TYPED.strip()},
 {sqlf.CURRENT_STATIONS.strip()},
 st AS (SELECT {sqlf.digits_to_long('short_name')} AS sid, lat, lon FROM current_stations)
 SELECT t.trip_id, t.origin_id, t.destination_id,
-       {_great_circle_sql('o.lat', 'o.lon', 'd.lat', 'd.lon')} AS distance_km
+       {sqlf.great_circle_sql('o.lat', 'o.lon', 'd.lat', 'd.lon')} AS distance_km
 FROM typed t LEFT JOIN st o ON t.origin_id = o.sid LEFT JOIN st d ON t.destination_id = d.sid
 """
 
@@ -496,25 +487,7 @@ FROM c
 """
 
 
-def auto_histogram_sql(values: str) -> str:
-    """DuckDB version of the automatic nice-step histogram over a ``v`` column."""
-    return f"""
-vals AS ({values}),
-b AS (SELECT min(v) AS lo, max(v) AS hi FROM vals),
-s AS (
-  SELECT CASE WHEN hi - lo <= 0 THEN 1.0 ELSE list_min(list_filter(
-    flatten(list_transform(range(CAST(floor(log10((hi - lo) / 10.0)) AS INTEGER) - 1,
-                                 CAST(floor(log10((hi - lo) / 10.0)) AS INTEGER) + 3),
-                           lambda k: [1.0 * pow(10.0, k), 2.0 * pow(10.0, k), 5.0 * pow(10.0, k)])),
-    lambda st: floor(hi / st) - floor(lo / st) + 1 <= 10)) END AS step FROM b
-),
-binned AS (SELECT floor(v / (SELECT step FROM s)) AS bin FROM vals)
-SELECT bin * (SELECT step FROM s) AS bin_start, bin * (SELECT step FROM s) + (SELECT step FROM s) AS bin_end,
-       count(*) AS n
-FROM binned GROUP BY bin"""
-
-
 TRIP_AGE_HISTOGRAM_SQL = f"""
 WITH {sqlf.LATEST_TRIPS.strip()},
-{auto_histogram_sql("SELECT CAST(user_age AS DOUBLE) AS v FROM latest WHERE user_age IS NOT NULL").strip()}
+{sqlf.auto_histogram_sql("SELECT CAST(user_age AS DOUBLE) AS v FROM latest WHERE user_age IS NOT NULL").strip()}
 """
