@@ -169,6 +169,15 @@ def accident_region_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_report(accidents(spark, data_dir), boroughs(spark, data_dir))
 
 
+def borough_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planar area and area-weighted centroid of every borough polygon, holes subtracting."""
+    regions = boroughs(spark, data_dir)
+    shapes = polygon_centroids(regions, ["cvegeo"])
+    return regions.select("cvegeo", "nomgeo").join(shapes, "cvegeo", "left").select(
+        "cvegeo", "nomgeo", "area", "centroid_lon", "centroid_lat"
+    )
+
+
 def matched_boroughs(raw: DataFrame, borough_table: DataFrame) -> DataFrame:
     """Accident rows with the official borough name; unmatched and null names are left out."""
     keys = borough_keys(borough_table).select(F.col("key").alias("_bkey"), F.col("nomgeo").alias("borough"))
@@ -354,6 +363,11 @@ SELECT m.cvegeo, m.nomgeo, CAST(m.n_accidents AS BIGINT) AS n_accidents,
 FROM m LEFT JOIN centroids ce ON m.cvegeo = ce.cvegeo
 """
 
+BOROUGH_CENTROIDS_SQL = f"""
+WITH {_CENTROIDS.strip()}
+SELECT b.cvegeo, b.nomgeo, c.area, c.centroid_lon, c.centroid_lat FROM boroughs b LEFT JOIN centroids c ON b.cvegeo = c.cvegeo
+"""
+
 ACCIDENT_INGEST_SQL = f"""
 WITH b AS ({_BOROUGH_KEYS})
 SELECT CAST(a.ID AS BIGINT) AS accident_id, a.no_folio,
