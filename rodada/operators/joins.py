@@ -16,9 +16,16 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 
 def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when it has at most ``max_rows`` rows, otherwise ``dim`` unchanged."""
-    n = dim.count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    """``broadcast(dim)`` when it has at most ``max_rows`` rows, otherwise ``dim`` unchanged.
+
+    The dimension is cached before it is counted, so the count and the join
+    that follows compute it once. Use this for dimensions derived from
+    reference data (stations, codes); large aggregates are left to adaptive
+    execution, which checks their real size at run time.
+    """
+    cached = dim.persist()
+    n = cached.count()
+    return F.broadcast(cached) if n <= max_rows else cached
 
 
 def join_dimension(

@@ -20,7 +20,7 @@ from rodada.operators.geo import map_tiles, mercator_cells, neighbor_counts, rad
 from rodada.operators.stats import anova_oneway, auto_histogram
 from rodada.plans import sql_fragments as sqlf
 from rodada.plans.common import load, write_table
-from rodada.plans.trips import latest_trips, raw_trips, typed_trips
+from rodada.plans.trips import STATION_COLUMNS, latest_trips, raw_trips, station_ids
 
 FLAT_COLUMNS = [
     "snapshot_id", "last_updated", "station_id", "short_name", "name", "lat", "lon",
@@ -125,7 +125,7 @@ def located_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def endpoint_counts(trips: DataFrame) -> DataFrame:
     """Departures and arrivals per integer station id, aggregated before any join."""
-    typed = typed_trips(trips)
+    typed = station_ids(trips)
     ends = typed.select(
         F.explode(
             F.array(
@@ -152,7 +152,8 @@ def activity(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
 def station_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures, arrivals and their sum per current station, with location and capacity."""
-    return activity(latest_trips(raw_trips(spark, data_dir)), located_stations(spark, data_dir))
+    trips = latest_trips(raw_trips(spark, data_dir), STATION_COLUMNS)
+    return activity(trips, located_stations(spark, data_dir))
 
 
 def run_station_activity(spark: SparkSession, data_dir: str, output: str) -> None:

@@ -35,15 +35,19 @@ def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "bike_trips")
 
 
-def latest_trips(raw: DataFrame) -> DataFrame:
+def latest_trips(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``trip_id``: the row of its latest-loaded file (exact repeats collapse).
 
     ``max`` over a struct led by ``loaded_at`` picks that row in one partial
-    aggregation; the remaining fields only break ties deterministically.
+    aggregation. Two different rows of one trip in the same file are told
+    apart by all their other fields in schema order (a present value wins
+    over a null), so every job picks the same row for a trip; ``columns``
+    only narrows what is returned.
     """
     others = [c for c in TRIP_FIELDS if c not in ("trip_id", "loaded_at")]
     latest = raw.groupBy("trip_id").agg(F.max(F.struct("loaded_at", *others)).alias("r"))
-    return latest.select("trip_id", *[F.col(f"r.{c}").alias(c) for c in TRIP_FIELDS if c != "trip_id"])
+    keep = [c for c in TRIP_FIELDS if c != "trip_id" and (columns is None or c in columns)]
+    return latest.select("trip_id", *[F.col(f"r.{c}").alias(c) for c in keep])
 
 
 def typed_trips(trips: DataFrame) -> DataFrame:
@@ -69,12 +73,13 @@ def station_codes(feed: DataFrame) -> DataFrame:
 
 
 def _known(trips: DataFrame, codes: DataFrame, id_col: str, flag: str) -> DataFrame:
-    known = broadcast_if_small(codes.select(F.col("station_id").alias(id_col), F.lit(True).alias(flag)))
+    known = codes.select(F.col("station_id").alias(id_col), F.lit(True).alias(flag))
     return trips.join(known, id_col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def validate_trips(typed: DataFrame, codes: DataFrame) -> DataFrame:
     """Add ``valid`` and, for invalid trips, the first ``reason`` that rules them out."""
+    codes = broadcast_if_small(codes)
     flagged = _known(_known(typed, codes, "origin_id", "_o_ok"), codes, "destination_id", "_d_ok")
     reason = (
         F.when(~F.col("_o_ok"), F.lit("unknown_origin"))
@@ -228,7 +233,7 @@ def hourly_series(trips: DataFrame) -> DataFrame:
 
 def hourly_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip departures per clock hour over the whole history, each trip counted once."""
-    return hourly_series(latest_trips(raw_trips(spark, data_dir)))
+    return hourly_series(latest_trips(raw_trips(spark, data_dir), ["departure_date", "departure_time"]))
 
 
 def run_hourly_demand_series(spark: SparkSession, data_dir: str, output: str) -> None:
@@ -237,8 +242,20 @@ def run_hourly_demand_series(spark: SparkSession, data_dir: str, output: str) ->
     write_table(series, output, ["date"])
 
 
+STATION_COLUMNS = ["origin_station", "destination_station"]
+
+
+def station_ids(trips: DataFrame) -> DataFrame:
+    """Trip ids with integer origin and destination station ids."""
+    return trips.select(
+        "trip_id",
+        digits_to_long("origin_station").alias("origin_id"),
+        digits_to_long("destination_station").alias("destination_id"),
+    )
+
+
 def od_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = typed_trips(latest_trips(raw_trips(spark, data_dir)))
+    trips = station_ids(latest_trips(raw_trips(spark, data_dir), STATION_COLUMNS))
     return trips.where(F.col("origin_id").isNotNull() & F.col("destination_id").isNotNull())
 
 
@@ -262,7 +279,7 @@ def trip_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Great-circle kilometres between each trip's origin and destination stations."""
     from rodada.plans.stations import current_stations
 
-    trips = typed_trips(latest_trips(raw_trips(spark, data_dir))).select("trip_id", "origin_id", "destination_id")
+    trips = station_ids(latest_trips(raw_trips(spark, data_dir), STATION_COLUMNS))
     located = current_stations(load(spark, data_dir, "station_feed")).select(
         digits_to_long("short_name").alias("sid"), "lat", "lon"
     ).where(F.col("sid").isNotNull())
@@ -286,7 +303,9 @@ def trip_duration_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_station_distinct_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact trips and sketched distinct bikes per origin station (1% standard error)."""
-    trips = typed_trips(latest_trips(raw_trips(spark, data_dir))).where(F.col("origin_id").isNotNull())
+    trips = latest_trips(raw_trips(spark, data_dir), ["bike_id", "origin_station"]).select(
+        "bike_id", digits_to_long("origin_station").alias("origin_id")
+    ).where(F.col("origin_id").isNotNull())
     return trips.groupBy("origin_id").agg(
         F.count(F.lit(1)).alias("n_trips"),
         F.approx_count_distinct("bike_id", DISTINCT_RSD).alias("distinct_bikes"),
@@ -307,7 +326,11 @@ def approx_trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def station_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average departures per station, weekday type and hour of day over the whole date range."""
-    trips = typed_trips(latest_trips(raw_trips(spark, data_dir))).where(F.col("departed_at").isNotNull())
+    latest = latest_trips(raw_trips(spark, data_dir), ["origin_station", "departure_date", "departure_time"])
+    trips = latest.select(
+        digits_to_long("origin_station").alias("origin_id"),
+        parse_dmy_hms("departure_date", "departure_time").alias("departed_at"),
+    ).where(F.col("departed_at").isNotNull())
     span = trips.agg(F.min(F.to_date("departed_at")).alias("lo"), F.max(F.to_date("departed_at")).alias("hi"))
     days = span.select(F.sequence("lo", "hi").alias("d"))
     n_weekdays = days.select(F.size(F.filter("d", lambda x: F.weekday(x) < 5))).scalar()
@@ -325,7 +348,7 @@ def station_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Automatic-bin histogram of rider ages, one age per trip."""
-    return auto_histogram(latest_trips(raw_trips(spark, data_dir)), "user_age")
+    return auto_histogram(latest_trips(raw_trips(spark, data_dir), ["user_age"]), "user_age")
 
 
 # --- reference SQL (DuckDB, over the tables registered under their own names) -------------------
