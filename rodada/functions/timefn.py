@@ -18,16 +18,14 @@ _YMD = r"^\s*([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\s*$"
 _HMS = r"^\s*([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?\s*$"
 
 
-def _part(col: Column, pattern: str, idx: int) -> Column:
-    text = F.regexp_extract(col, pattern, idx)
-    return F.when(text != "", text.cast("int"))
+def _fields(col: Column, sep: str, pattern: str) -> tuple[Column, Column]:
+    """Trimmed text split on ``sep``, and whether the whole text matches ``pattern``."""
+    t = F.trim(col)
+    return F.split(t, sep), t.rlike(pattern)
 
 
-def _clock(time_col: Column) -> tuple[Column, Column, Column]:
-    hour = _part(time_col, _HMS, 1)
-    minute = _part(time_col, _HMS, 2)
-    second = F.coalesce(_part(time_col, _HMS, 3), F.when(hour.isNotNull(), F.lit(0)))
-    return hour, minute, second
+def _int(parts: Column, i: int) -> Column:
+    return F.get(parts, i).try_cast("int")
 
 
 def make_ts(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:
@@ -35,32 +33,53 @@ def make_ts(year: Column, month: Column, day: Column, hour: Column, minute: Colu
     return F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
 
 
+def _dmy_hms(date_col: Column, time_col: Column, hour_only: bool) -> Column:
+    d, d_ok = _fields(date_col, "/", _DMY)
+    t, t_ok = _fields(time_col, ":", _HMS)
+    second = F.coalesce(_int(t, 2), F.lit(0))
+    minute, sec = (F.lit(0), F.lit(0)) if hour_only else (_int(t, 1), second)
+    ts = make_ts(_int(d, 2), _int(d, 1), _int(d, 0), _int(t, 0), minute, sec)
+    return F.when(d_ok & t_ok, ts)
+
+
 def parse_dmy_hms(date_col: ColumnOrName, time_col: ColumnOrName) -> Column:
-    """``dd/MM/yyyy`` plus ``H:mm:ss`` (leading zero optional) as ``timestamp_ntz``."""
-    d = as_col(date_col)
-    hour, minute, second = _clock(as_col(time_col))
-    return make_ts(_part(d, _DMY, 3), _part(d, _DMY, 2), _part(d, _DMY, 1), hour, minute, second)
+    """``dd/MM/yyyy`` plus ``H:mm:ss`` (leading zero optional) as ``timestamp_ntz``.
+
+    The text is checked once against a strict pattern and then split on its
+    separators, which is cheaper than extracting each part with a regex.
+    """
+    return _dmy_hms(as_col(date_col), as_col(time_col), hour_only=False)
+
+
+def parse_dmy_hour(date_col: ColumnOrName, time_col: ColumnOrName) -> Column:
+    """Like :func:`parse_dmy_hms`, truncated to the hour (still zone-less)."""
+    d, d_ok = _fields(as_col(date_col), "/", _DMY)
+    t, t_ok = _fields(as_col(time_col), ":", _HMS)
+    full = make_ts(_int(d, 2), _int(d, 1), _int(d, 0), _int(t, 0), _int(t, 1), F.coalesce(_int(t, 2), F.lit(0)))
+    hour = make_ts(_int(d, 2), _int(d, 1), _int(d, 0), _int(t, 0), F.lit(0), F.lit(0))
+    return F.when(d_ok & t_ok & full.isNotNull(), hour)
 
 
 def parse_ymd_hm(date_col: ColumnOrName, time_col: ColumnOrName) -> Column:
     """``yyyy-MM-dd`` plus ``H:mm`` as ``timestamp_ntz``."""
-    d = as_col(date_col)
-    hour, minute, second = _clock(as_col(time_col))
-    return make_ts(_part(d, _YMD, 1), _part(d, _YMD, 2), _part(d, _YMD, 3), hour, minute, second)
+    d, d_ok = _fields(as_col(date_col), "-", _YMD)
+    t, t_ok = _fields(as_col(time_col), ":", _HMS)
+    ts = make_ts(_int(d, 0), _int(d, 1), _int(d, 2), _int(t, 0), _int(t, 1), F.coalesce(_int(t, 2), F.lit(0)))
+    return F.when(d_ok & t_ok, ts)
 
 
 def parse_ymd(date_col: ColumnOrName) -> Column:
     """``yyyy-MM-dd`` text as a date; malformed text gives null."""
-    d = as_col(date_col)
-    ts = make_ts(_part(d, _YMD, 1), _part(d, _YMD, 2), _part(d, _YMD, 3), F.lit(0), F.lit(0), F.lit(0))
-    return F.to_date(ts)
+    d, d_ok = _fields(as_col(date_col), "-", _YMD)
+    ts = make_ts(_int(d, 0), _int(d, 1), _int(d, 2), F.lit(0), F.lit(0), F.lit(0))
+    return F.when(d_ok, F.to_date(ts))
 
 
 def hour_of_clock(col: ColumnOrName) -> Column:
     """Hour 0-23 of ``H:mm`` or ``HH:mm`` text; anything that does not parse gives null."""
-    hour, minute, _ = _clock(as_col(col))
-    valid = hour.between(0, 23) & minute.between(0, 59)
-    return F.when(valid, hour)
+    t, ok = _fields(as_col(col), ":", _HMS)
+    hour, minute = _int(t, 0), _int(t, 1)
+    return F.when(ok & hour.between(0, 23) & minute.between(0, 59), hour)
 
 
 def truncate_to_hour(ts: ColumnOrName) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rodada.functions.geo import great_circle_km
 from rodada.functions.text import digits_to_long
-from rodada.functions.timefn import parse_dmy_hms, truncate_to_hour
+from rodada.functions.timefn import parse_dmy_hms, parse_dmy_hour
 from rodada.operators.counting import group_counts, top_k
 from rodada.operators.joins import broadcast_if_small
 from rodada.operators.stats import auto_histogram, box_stats
@@ -170,7 +170,7 @@ def _file_month(source_file: Column) -> Column:
 def quality_flags(raw: DataFrame, codes: DataFrame) -> DataFrame:
     """Per raw row, one boolean per data-quality problem the load validation reports."""
     typed = raw.select(
-        "*",
+        "source_file", "origin_station", "destination_station",
         digits_to_long("origin_station").alias("_o"),
         digits_to_long("destination_station").alias("_d"),
         parse_dmy_hms("departure_date", "departure_time").alias("_dep"),
@@ -184,7 +184,7 @@ def quality_flags(raw: DataFrame, codes: DataFrame) -> DataFrame:
     secs = F.timestamp_diff("SECOND", F.col("_dep"), F.col("_arr"))
     dep_month = F.year("_dep") * 12 + F.month("_dep")
     return with_d.select(
-        *TRIP_FIELDS,
+        "source_file",
         (bad_o | bad_d).alias("unknown_station"),
         F.col("destination_station").isNull().alias("open"),
         F.coalesce(secs < 0, F.lit(False)).alias("negative"),
@@ -194,25 +194,25 @@ def quality_flags(raw: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per monthly file: rows, exact repeats, unknown stations, open, negative, over-24-hour and late rows."""
+    """Per monthly file: rows, exact repeats, unknown stations, open, negative, over-24-hour and late rows.
+
+    Problem counts are one aggregation of per-row flags by file; exact repeats
+    come from a second aggregation over the raw rows (identical rows share
+    every column, file included), reduced to one row per file before the join.
+    """
     raw = raw_trips(spark, data_dir)
     flags = quality_flags(raw, station_codes(load(spark, data_dir, "station_feed")))
-    # Identical rows share every column, so counting per full row finds repeats.
-    copies = flags.groupBy(*TRIP_FIELDS, "unknown_station", "open", "negative", "long", "late").agg(
-        F.count(F.lit(1)).alias("copies")
+    per_file = flags.groupBy("source_file").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        *[F.count_if(F.col(f)).cast("bigint").alias(f"n_{name}") for f, name in
+          [("unknown_station", "unknown_station"), ("open", "open"), ("negative", "negative"),
+           ("long", "long"), ("late", "late")]],
     )
-
-    def n_if(flag: str) -> Column:
-        return F.sum(F.when(F.col(flag), F.col("copies")).otherwise(0)).cast("bigint")
-
-    return copies.groupBy("source_file").agg(
-        F.sum("copies").cast("bigint").alias("n_rows"),
-        F.sum(F.col("copies") - 1).cast("bigint").alias("n_exact_repeats"),
-        n_if("unknown_station").alias("n_unknown_station"),
-        n_if("open").alias("n_open"),
-        n_if("negative").alias("n_negative"),
-        n_if("long").alias("n_long"),
-        n_if("late").alias("n_late"),
+    copies = raw.groupBy(*TRIP_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+    repeats = copies.groupBy("source_file").agg(F.sum(F.col("copies") - 1).cast("bigint").alias("n_exact_repeats"))
+    return per_file.join(repeats, "source_file", "left").select(
+        "source_file", "n_rows", F.coalesce("n_exact_repeats", F.lit(0)).cast("bigint").alias("n_exact_repeats"),
+        "n_unknown_station", "n_open", "n_negative", "n_long", "n_late",
     )
 
 
@@ -226,8 +226,7 @@ def run_trip_quality_report(spark: SparkSession, data_dir: str, output: str) ->
 
 def hourly_series(trips: DataFrame) -> DataFrame:
     """Departures per clock hour (hours without departures are absent)."""
-    departed = parse_dmy_hms("departure_date", "departure_time")
-    hours = trips.select(truncate_to_hour(departed).alias("ts")).where(F.col("ts").isNotNull())
+    hours = trips.select(parse_dmy_hour("departure_date", "departure_time").alias("ts")).where(F.col("ts").isNotNull())
     return hours.groupBy("ts").agg(F.count(F.lit(1)).alias("n_trips"))
 
 
