@@ -318,6 +318,26 @@ def road_accident_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("borough", "n_accidents", "rank")
 
 
+def accident_borough_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cyclist accidents per borough beside all published road accidents, and the cyclist share.
+
+    Both sources are reduced to one row per borough name before they meet the
+    borough table, which keeps every borough (0 cyclist accidents when none).
+    """
+    regions = borough_keys(boroughs(spark, data_dir))
+    cyclist = value_counts(accidents(spark, data_dir), F.trim(F.col("alcaldia")), "key", "n_cyclist")
+    road = load(spark, data_dir, "road_accident_totals").where(F.col("alcaldia") != "TOTAL").select(
+        match_key("alcaldia").alias("key"), parse_integer("numero_de_accidentes").alias("n_road")
+    ).groupBy("key").agg(F.sum("n_road").alias("n_road"))
+    joined = regions.join(cyclist, "key", "left").join(road, "key", "left").groupBy("cvegeo", "nomgeo").agg(
+        F.coalesce(F.sum("n_cyclist"), F.lit(0)).cast("bigint").alias("n_cyclist_accidents"),
+        F.max("n_road").cast("bigint").alias("n_road_accidents"),
+    )
+    return joined.withColumn(
+        "cyclist_share_pct", safe_pct(F.col("n_cyclist_accidents"), F.col("n_road_accidents"))
+    )
+
+
 # --- reference SQL (DuckDB, over the tables registered under their own names) -------------------
 
 _BOROUGH_KEYS = f"SELECT cvegeo, nomgeo, {sqlf.match_key('nomgeo')} AS key, coordinates FROM boroughs"
@@ -525,3 +545,21 @@ SELECT borough, n_accidents,
        CAST(row_number() OVER (ORDER BY n_accidents DESC NULLS LAST, borough NULLS LAST) AS INTEGER) AS rank
 FROM j
 """
+
+ACCIDENT_BOROUGH_RATE_SQL = f"""
+WITH b AS ({_BOROUGH_KEYS}),
+c AS (SELECT trim(alcaldia) AS key, count(*) AS n FROM cyclist_accidents WHERE alcaldia IS NOT NULL GROUP BY 1),
+r AS (
+  SELECT key, sum(n) AS n FROM (
+    SELECT {sqlf.match_key('alcaldia')} AS key,
+           TRY_CAST(CASE WHEN regexp_matches(trim(replace(numero_de_accidentes, ',', '')), '^[+-]?[0-9]{{1,18}}$')
+                         THEN trim(replace(numero_de_accidentes, ',', '')) END AS BIGINT) AS n
+    FROM road_accident_totals WHERE alcaldia <> 'TOTAL') GROUP BY key
+),
+j AS (
+  SELECT b.cvegeo, b.nomgeo, CAST(coalesce(sum(c.n), 0) AS BIGINT) AS n_cyclist_accidents,
+         CAST(max(r.n) AS BIGINT) AS n_road_accidents
+  FROM b LEFT JOIN c ON b.key = c.key LEFT JOIN r ON b.key = r.key GROUP BY b.cvegeo, b.nomgeo
+)
+SELECT *, {sqlf.round2(sqlf.pct('n_cyclist_accidents', 'n_road_accidents'))} AS cyclist_share_pct FROM j
+"""

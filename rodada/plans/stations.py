@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rodada.functions.geo import great_circle_km
 from rodada.functions.text import digits_to_long
+from rodada.functions.timefn import parse_dmy_hms
 from rodada.operators.clustering import cluster_points
 from rodada.operators.geo import map_tiles, mercator_cells, neighbor_counts, radius_pairs
 from rodada.operators.stats import anova_oneway, auto_histogram
@@ -160,6 +161,35 @@ def run_station_activity(spark: SparkSession, data_dir: str, output: str) -> Non
     write_table(station_activity(spark, data_dir), output)
 
 
+def station_daily_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures, arrivals and net inflow per station id and calendar day: the daily rebalancing need.
+
+    Each trip contributes a departure on its departure day at its origin and
+    an arrival on its arrival day at its destination; the endpoints are
+    aggregated with a partial aggregation, so a busy station costs one row per
+    partition and day.
+    """
+    trips = latest_trips(
+        raw_trips(spark, data_dir),
+        ["origin_station", "destination_station", "departure_date", "departure_time", "arrival_date", "arrival_time"],
+    )
+    dep = F.to_date(parse_dmy_hms("departure_date", "departure_time"))
+    arr = F.to_date(parse_dmy_hms("arrival_date", "arrival_time"))
+    ends = trips.select(
+        F.explode(
+            F.array(
+                F.struct(digits_to_long("origin_station").alias("station_id"), dep.alias("date"),
+                         F.lit(1).alias("d"), F.lit(0).alias("a")),
+                F.struct(digits_to_long("destination_station").alias("station_id"), arr.alias("date"),
+                         F.lit(0).alias("d"), F.lit(1).alias("a")),
+            )
+        ).alias("e")
+    ).select("e.*").where(F.col("station_id").isNotNull() & F.col("date").isNotNull())
+    return ends.groupBy("station_id", "date").agg(
+        F.sum("d").cast("bigint").alias("departures"), F.sum("a").cast("bigint").alias("arrivals")
+    ).withColumn("net", F.col("arrivals") - F.col("departures"))
+
+
 def station_heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip activity summed over 500 m Web Mercator cells of station locations."""
     cells = mercator_cells(station_activity(spark, data_dir), "lat", "lon", HEAT_CELL_M)
@@ -405,3 +435,17 @@ c AS (
 )
 SELECT short_name, n_neighbors, avg(n_neighbors) OVER () AS mean_neighbors FROM c
 """
+
+STATION_DAILY_IMBALANCE_SQL = f"""
+WITH {sqlf.LATEST_TRIPS.strip()},
+ends AS (
+  SELECT {sqlf.digits_to_long('origin_station')} AS station_id,
+         CAST({sqlf.trip_ts('departure_date', 'departure_time')} AS DATE) AS date, 1 AS d, 0 AS a FROM latest
+  UNION ALL
+  SELECT {sqlf.digits_to_long('destination_station')}, CAST({sqlf.trip_ts('arrival_date', 'arrival_time')} AS DATE),
+         0, 1 FROM latest
+)
+SELECT station_id, date, CAST(sum(d) AS BIGINT) AS departures, CAST(sum(a) AS BIGINT) AS arrivals,
+       CAST(sum(a) - sum(d) AS BIGINT) AS net
+FROM ends WHERE station_id IS NOT NULL AND date IS NOT NULL GROUP BY ALL
+"""
