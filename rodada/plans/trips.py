@@ -25,8 +25,9 @@ from rodada.sources.tables import BIKE_TRIPS
 
 TRIP_FIELDS = [f.name for f in BIKE_TRIPS.fields]
 
-# Relative standard error asked of the distinct-count sketch (1%, so 5% is five deviations).
-DISTINCT_RSD = 0.01
+# Nominal entries (log2) of the distinct-count theta sketch: exact up to 16,384 distinct values
+# per station, about 0.8% relative standard error above that, so 5% is over six deviations.
+DISTINCT_LG_ENTRIES = 14
 # Accuracy of the quantile sketch: rank error at most 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
@@ -301,13 +302,19 @@ def trip_duration_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_station_distinct_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact trips and sketched distinct bikes per origin station (1% standard error)."""
+    """Exact trips and sketched distinct bikes per origin station.
+
+    A theta sketch is exact while a station has fewer distinct bikes than its
+    nominal entries and a mergeable estimate beyond, so the partial
+    aggregation ships one bounded sketch per station and partition however hot
+    the station is.
+    """
     trips = latest_trips(raw_trips(spark, data_dir), ["bike_id", "origin_station"]).select(
         "bike_id", digits_to_long("origin_station").alias("origin_id")
     ).where(F.col("origin_id").isNotNull())
     return trips.groupBy("origin_id").agg(
         F.count(F.lit(1)).alias("n_trips"),
-        F.approx_count_distinct("bike_id", DISTINCT_RSD).alias("distinct_bikes"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("bike_id", DISTINCT_LG_ENTRIES)).alias("distinct_bikes"),
     ).select("origin_id", F.col("n_trips").cast("bigint"), F.col("distinct_bikes").cast("bigint"))
 
 
