@@ -18,8 +18,15 @@ def borough_keys(boroughs: DataFrame) -> DataFrame:
     return boroughs.select("cvegeo", "nomgeo", match_key("nomgeo").alias("key"))
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write a result as Parquet, optionally partitioned."""
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
+    """Write a result as Parquet, optionally partitioned.
+
+    By default an existing table is never replaced; pass ``mode="overwrite"``
+    to replace it (partitioned tables then replace only the partitions the
+    result holds, so a rerun after a stop rewrites the same partitions).
+    """
+    if mode == "overwrite" and partition_by:
+        df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

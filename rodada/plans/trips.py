@@ -21,6 +21,7 @@ from rodada.operators.joins import broadcast_if_small
 from rodada.operators.stats import auto_histogram, box_stats
 from rodada.plans import sql_fragments as sqlf
 from rodada.plans.common import load, write_table
+from rodada.session import checkpoint_dir
 from rodada.sources.tables import BIKE_TRIPS
 
 TRIP_FIELDS = [f.name for f in BIKE_TRIPS.fields]
@@ -113,25 +114,30 @@ def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_trip_log_ingest(
-    spark: SparkSession, raw_csv: str, feed: DataFrame, output: str, quarantine: str
+    spark: SparkSession, raw_csv: str, feed: DataFrame, output: str, quarantine: str, mode: str = "errorifexists"
 ) -> None:
     """Production ingest of raw monthly CSV files into the partitioned trip table.
 
     The file name and modification time stand in for ``source_file`` and
-    ``loaded_at``. Both outputs are written with dynamic partition overwrite, so
-    a rerun after a stop rewrites the same partitions with the same rows.
+    ``loaded_at``. With ``mode="overwrite"`` both outputs are written with
+    dynamic partition overwrite, so a rerun after a stop rewrites the same
+    partitions with the same rows. The typed trips are checkpointed to the
+    shared checkpoint folder first, so the two writes do not recompute them.
     """
     from rodada.sources.csv import read_trip_files
 
     raw = read_trip_files(spark, raw_csv)
     trips = ingest_trips(raw, feed).withColumn("departure_date", F.to_date("departed_at"))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    checkpoint_dir(spark)
     staged = trips.checkpoint()
-    write_table(staged.where(F.col("valid")).select(*TRIP_TABLE_COLUMNS, "departure_date"), output, ["departure_date"])
+    write_table(
+        staged.where(F.col("valid")).select(*TRIP_TABLE_COLUMNS, "departure_date"), output, ["departure_date"], mode
+    )
     write_table(
         staged.where(~F.col("valid")).select(*TRIP_TABLE_COLUMNS, "reason", "departure_date"),
         quarantine,
         ["departure_date"],
+        mode,
     )
 
 
@@ -217,9 +223,9 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_trip_quality_report(spark: SparkSession, data_dir: str, output: str) -> None:
+def run_trip_quality_report(spark: SparkSession, data_dir: str, output: str, mode: str = "errorifexists") -> None:
     """Write the per-file quality report beside the loaded trip table."""
-    write_table(trip_quality_report(spark, data_dir), output)
+    write_table(trip_quality_report(spark, data_dir), output, mode=mode)
 
 
 # --- demand series and OD -----------------------------------------------------------------------
@@ -236,10 +242,10 @@ def hourly_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_series(latest_trips(raw_trips(spark, data_dir), ["departure_date", "departure_time"]))
 
 
-def run_hourly_demand_series(spark: SparkSession, data_dir: str, output: str) -> None:
+def run_hourly_demand_series(spark: SparkSession, data_dir: str, output: str, mode: str = "errorifexists") -> None:
     """Write the hourly series partitioned by date."""
     series = hourly_demand_series(spark, data_dir).withColumn("date", F.to_date("ts"))
-    write_table(series, output, ["date"])
+    write_table(series, output, ["date"], mode)
 
 
 STATION_COLUMNS = ["origin_station", "destination_station"]

@@ -75,6 +75,7 @@ def _merge_batch(output: str):
             "short_name", "u", "first_seen", "last_seen", F.col("n_snapshots").cast("bigint").alias("n_snapshots")
         )
         merged = merge_summaries(previous, summary)
+        # A retried batch id replaces only the folders this stream wrote for that batch id.
         merged.write.mode("overwrite").parquet(os.path.join(state_root, f"v={batch_id}"))
         snapshots.select("snapshot_id").write.mode("overwrite").parquet(
             os.path.join(ledger_root, f"batch={batch_id}")

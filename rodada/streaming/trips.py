@@ -49,6 +49,7 @@ def trip_state_updates(records: DataFrame) -> DataFrame:
 
 
 def _append_changes(output: str):
+    # A retried batch id replaces only the folder this stream wrote for that batch id.
     def write(batch: DataFrame, batch_id: int) -> None:
         target = os.path.join(output, "changes", f"batch={batch_id}")
         batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(target)
