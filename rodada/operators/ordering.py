@@ -29,7 +29,10 @@ def row_positions(df: DataFrame, order: Sequence[str], name: str = "position", p
     checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    # Cached while it is checkpointed, so writing the checkpoint does not sort the ranges again.
+    staged = ranged.withColumn("_mid", F.monotonically_increasing_id()).persist()
+    tagged = staged.checkpoint(eager=True)
+    staged.unpersist()
     tagged = tagged.withColumns(
         {
             "_part": F.shiftright(F.col("_mid"), _LOCAL_BITS),

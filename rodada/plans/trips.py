@@ -149,6 +149,8 @@ def trip_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A trip counts as inserted by the earliest-loaded file that lists it; every
     later file redelivers it. Both counts come from aggregations keyed by trip.
+    The upsert itself, applying files one after another into the trip table,
+    is ``rodada.streaming.trips.upsert_trip_files``.
     """
     raw = raw_trips(spark, data_dir)
     per_file_trip = raw.groupBy("source_file", "loaded_at", "trip_id").agg(F.count(F.lit(1)).alias("rows"))

@@ -71,6 +71,21 @@ def start_trip_state_stream(
     return writer.start()
 
 
+def upsert_trip_files(spark: SparkSession, landing: str, output: str, files_per_batch: int = 1) -> DataFrame:
+    """Apply every trip file landed so far, in file order, and return the current trip table.
+
+    The stream's checkpoint (under ``output``) records the files already
+    applied, so calling this again after new files land applies only those;
+    a trip redelivered in a later file, late rows included, replaces its
+    earlier record.
+    """
+    query = start_trip_state_stream(
+        spark, landing, output, os.path.join(output, "_checkpoint"), files_per_batch, available_now=True
+    )
+    query.awaitTermination()
+    return current_trips(spark, output)
+
+
 def current_trips(spark: SparkSession, output: str) -> DataFrame:
     """The current record of every trip: its change from the latest batch."""
     changes = spark.read.parquet(os.path.join(output, "changes"))
