@@ -178,6 +178,19 @@ def borough_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_accident_region_report(
+    spark: SparkSession, accident_table: str, borough_geojson: str, output: str, mode: str = "errorifexists"
+) -> None:
+    """Production report: the typed-or-raw accident Parquet table against GeoJSON borough polygons."""
+    from rodada.sources.geojson import read_geojson_regions
+
+    regions = read_geojson_regions(spark, borough_geojson, {"cvegeo": "CVEGEO", "nomgeo": "NOMGEO"})
+    raw = spark.read.parquet(accident_table)
+    if "alcaldia" not in raw.columns and "borough" in raw.columns:
+        raw = raw.withColumnRenamed("borough", "alcaldia").withColumn("alcaldia", match_key("alcaldia"))
+    write_table(region_report(raw, regions), output, mode=mode)
+
+
 def matched_boroughs(raw: DataFrame, borough_table: DataFrame) -> DataFrame:
     """Accident rows with the official borough name; unmatched and null names are left out."""
     keys = borough_keys(borough_table).select(F.col("key").alias("_bkey"), F.col("nomgeo").alias("borough"))

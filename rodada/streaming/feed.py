@@ -97,6 +97,20 @@ def start_station_state_stream(
     return writer.start()
 
 
+def upsert_station_snapshots(spark: SparkSession, landing: str, output: str, files_per_batch: int = 1) -> DataFrame:
+    """Merge every snapshot landed so far into the station table and return its latest version.
+
+    The checkpoint under ``output`` records the files already merged and the
+    ledger the snapshots already applied, so calling this again merges only
+    what is new.
+    """
+    query = start_station_state_stream(
+        spark, landing, output, os.path.join(output, "_checkpoint"), files_per_batch, available_now=True
+    )
+    query.awaitTermination()
+    return station_state(spark, output)
+
+
 def station_state(spark: SparkSession, output: str) -> DataFrame:
     """The latest version of the streamed station table, in the batch job's columns."""
     state = spark.read.parquet(os.path.join(output, "state"))

@@ -151,3 +151,29 @@ def test_hourly_series_job_partitions_by_date(spark, sf0001, scratch_dir):
     assert "date" in written.columns
     assert written.agg(F.sum("n_trips")).first()[0] == spark.read.parquet(
         os.path.join(sf0001, "bike_trips.parquet")).select("trip_id").distinct().count()
+
+
+def test_region_report_job_reads_geojson(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "acc.parquet")
+    spark.createDataFrame([(" ALAMO VIEJO",), ("ALAMO VIEJO",), (None,)], "alcaldia string").write.parquet(src)
+    out = os.path.join(scratch_dir, "report")
+    accidents.run_accident_region_report(spark, src, _boroughs(scratch_dir), out)
+    rows = {r.cvegeo: r for r in spark.read.parquet(out).collect()}
+    assert rows["09002"].n_accidents == 2 and rows["09002"].pct == 100.0 and rows["09002"].label_rank == 1
+    assert rows["09006"].n_accidents is None and rows["09006"].label_rank == 2
+    assert abs(rows["09002"].centroid_lon - 0.5) < 1e-12
+
+
+def test_forecast_job_saves_model_and_writes_predictions(spark, sf0001, scratch_dir):
+    from pyspark.ml.regression import GBTRegressionModel
+
+    from rodada.plans import demand
+
+    model_path, out = os.path.join(scratch_dir, "model"), os.path.join(scratch_dir, "series")
+    demand.run_demand_forecast(spark, sf0001, model_path, out)
+    model = GBTRegressionModel.load(model_path)
+    assert model.getNumTrees >= 1
+    written = spark.read.parquet(out)
+    test_rows = written.where(F.col("split") == "test")
+    assert test_rows.where(F.col("prediction").isNull()).count() == 0
+    assert written.where(F.col("split") != "test").where(F.col("prediction").isNotNull()).count() == 0
