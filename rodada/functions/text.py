@@ -31,11 +31,23 @@ assert len(ACCENTED) == len(UNACCENTED)
 assert len(CP1252_HIGH) == len(LATIN1_C1)
 
 
+# Latin letters and symbols that fold to more than one character.
+MULTI_CHAR_FOLDS = [("Æ", "AE"), ("æ", "ae"), ("Œ", "OE"), ("œ", "oe"), ("ß", "ss"), ("©", "(c)"), ("®", "(r)")]
+
+
 def fold_accents(col: ColumnOrName) -> Column:
     """Remove accents from Latin letters (``é`` to ``e``, ``Ñ`` to ``N``); case is kept."""
     return F.translate(as_col(col), ACCENTED, UNACCENTED)
 
 
+def fold_ascii(col: ColumnOrName) -> Column:
+    """Fold accented Latin letters and common symbols to ASCII (``é`` to ``e``, ``©`` to ``(c)``)."""
+    out = fold_accents(col)
+    for src, dst in MULTI_CHAR_FOLDS:
+        out = F.replace(out, F.lit(src), F.lit(dst))
+    return out
+
+
 def repair_mojibake(col: ColumnOrName) -> Column:
     """Undo UTF-8 text that was decoded as Windows-1252 (``miÃ©rcoles`` to ``miércoles``).
 
@@ -119,7 +131,7 @@ def recode_strict(col: ColumnOrName, mapping: dict[str, str], what: str = "value
 def digits_to_long(col: ColumnOrName) -> Column:
     """Text made only of digits read as a number (leading zeros ignored); otherwise null."""
     c = F.trim(as_col(col))
-    return F.when(c.rlike("^[0-9]{1,18}$"), c.cast("bigint"))
+    return F.when(c.rlike("^[0-9]{1,18}$"), c.try_cast("bigint"))
 
 
 def regex_search(col: ColumnOrName, pattern: str) -> Column:

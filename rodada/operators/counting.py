@@ -23,6 +23,22 @@ def value_counts(df: DataFrame, col: str | Column, name: str = "value", count_na
     return df.select(c.alias(name)).where(F.col(name).isNotNull()).groupBy(name).agg(F.count(F.lit(1)).alias(count_name))
 
 
+def frequent_values(df: DataFrame, col: str | Column, more_than: int = 5, name: str = "value") -> DataFrame:
+    """Values seen strictly more than ``more_than`` times, with their counts (a ``HAVING`` filter)."""
+    return value_counts(df, col, name, "n").where(F.col("n") > more_than)
+
+
+def dense_codes(df: DataFrame, col: str, name: str = "code", offset: int = 0) -> DataFrame:
+    """A consecutive integer code per distinct non-null label, in label order, from ``offset``.
+
+    The numbering runs over the distinct labels only (a label domain), never
+    over the rows.
+    """
+    labels = df.select(col).where(F.col(col).isNotNull()).distinct()
+    ranked = small_rank(labels, [F.col(col).asc()], "_r")
+    return ranked.select(col, (F.col("_r") - 1 + offset).cast("int").alias(name))
+
+
 def group_counts(df: DataFrame, keys: Sequence[str], count_name: str = "n", drop_null_keys: bool = True) -> DataFrame:
     """Count per observed key combination; rows with a null key are left out by default."""
     if drop_null_keys:

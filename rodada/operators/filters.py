@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rodada.functions.text import regex_search
 
@@ -55,3 +56,27 @@ def order_rank(col: str, domain: Sequence[str]) -> Column:
     """0-based position of the value in a declared natural order (months, weekdays, answer levels)."""
     pos = F.array_position(F.array(*[F.lit(v) for v in domain]), F.col(col))
     return F.when(pos > 0, pos - 1).cast("int")
+
+
+_KINDS = {
+    "number": T.NumericType,
+    "string": T.StringType,
+    "boolean": T.BooleanType,
+    "timestamp": (T.TimestampType, T.TimestampNTZType, T.DateType),
+}
+
+
+def select_by_type(df: DataFrame, include: Sequence[str] = (), exclude: Sequence[str] = ()) -> DataFrame:
+    """Keep the columns of the named kinds (``number``, ``string``, ``boolean``, ``timestamp``).
+
+    With only ``exclude`` given, every other column is kept; the schema alone
+    decides, so no data is read.
+    """
+    def kind_of(field: T.StructField, kinds: Sequence[str]) -> bool:
+        return any(isinstance(field.dataType, _KINDS[k]) for k in kinds)
+
+    keep = [
+        f.name for f in df.schema.fields
+        if (not include or kind_of(f, include)) and not kind_of(f, exclude)
+    ]
+    return df.select(*[F.col(f"`{c}`") for c in keep])

@@ -136,6 +136,26 @@ def column_order(df: DataFrame) -> DataFrame:
     )
 
 
+def sort_by_missingness(df: DataFrame, ascending: bool = False) -> DataFrame:
+    """The same rows with columns reordered by missing count (ties keep schema order).
+
+    One aggregation (a row of counts) decides the order; only that row reaches
+    the driver.
+    """
+    fields = _fields(df)
+    row = df.agg(*[F.count_if(is_missing(f)).alias(f"m{i}") for i, f in enumerate(fields)]).first()
+    keyed = [(row[f"m{i}"] if ascending else -row[f"m{i}"], i, f.name) for i, f in enumerate(fields)]
+    return df.select(*[quoted(name) for _, _, name in sorted(keyed)])
+
+
+def shadow_matrix(
+    df: DataFrame, true_string: str = "Missing", false_string: str = "Not Missing", only_missing: bool = False
+) -> DataFrame:
+    """Only the ``<col>_NA`` labels, optionally just for columns that have gaps."""
+    columns = columns_with_gaps(df) if only_missing else None
+    return df.select(*shadow_columns(df, true_string, false_string, columns))
+
+
 def shadow_columns(
     df: DataFrame, true_string: str = "Missing", false_string: str = "Not Missing",
     columns: Sequence[str] | None = None,

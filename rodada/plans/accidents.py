@@ -22,8 +22,9 @@ from rodada.functions.text import (
 )
 from rodada.functions.timefn import hour_of_clock, parse_ymd, parse_ymd_hm
 from rodada.operators.counting import (
+    dense_cross_tab,
     small_rank,
-    stacked_counts,
+    stack_offsets,
     top_k,
     value_counts,
     with_share,
@@ -198,12 +199,25 @@ def matched_boroughs(raw: DataFrame, borough_table: DataFrame) -> DataFrame:
 
 
 def accident_borough_condition_stack(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zero-filled accidents per borough and victim condition, with totals, offsets and rank."""
-    rows = matched_boroughs(accidents(spark, data_dir), boroughs(spark, data_dir)).select(
+    """Zero-filled accidents per borough and victim condition, with totals, offsets and rank.
+
+    Accidents are counted per raw borough name and condition first; only those
+    few rows meet the borough table and are regrouped by official name.
+    """
+    raw = accidents(spark, data_dir).select(F.trim(F.col("alcaldia")).alias("_bkey"), F.col("condicion"))
+    per_name = raw.where(F.col("_bkey").isNotNull() & F.col("condicion").isNotNull()).groupBy(
+        "_bkey", "condicion"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    keys = borough_keys(boroughs(spark, data_dir)).select(F.col("key").alias("_bkey"), F.col("nomgeo").alias("borough"))
+    counts = per_name.join(broadcast_if_small(keys), "_bkey", "inner").groupBy(
         "borough", F.col("condicion").alias("condition")
+    ).agg(F.sum("n").alias("n"))
+    dense = dense_cross_tab(counts, "borough", "condition")
+    stacked = stack_offsets(dense, "borough", "condition")
+    ranks = small_rank(
+        stacked.select("borough", "total").distinct(), [F.col("total").desc(), F.col("borough").asc()], "borough_rank"
     )
-    stacked = stacked_counts(rows, "borough", "condition", "borough_rank")
-    return stacked.select(
+    return stacked.join(ranks, ["borough", "total"], "inner").select(
         "borough", "condition",
         F.col("n").cast("bigint").alias("n"),
         F.col("total").cast("bigint").alias("total"),

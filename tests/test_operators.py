@@ -198,3 +198,22 @@ def test_forecaster_beats_the_mean_on_a_seasonal_series(spark):
         F.sqrt(F.avg(F.pow(F.col("label") - F.lit(mean), 2))).alias("base"),
     ).first()
     assert r.rmse < r.base
+
+
+def test_small_helpers(spark):
+    from rodada.functions.text import fold_ascii
+    from rodada.operators.counting import dense_codes, frequent_values
+    from rodada.operators.filters import select_by_type
+
+    df = spark.createDataFrame([("b", 1, 2.0, True), ("a", 1, None, False), ("b", 2, 3.0, None)],
+                               "s string, i int, d double, f boolean")
+    assert select_by_type(df, include=["number"]).columns == ["i", "d"]
+    assert select_by_type(df, exclude=["string"]).columns == ["i", "d", "f"]
+    assert {r.value: r.n for r in frequent_values(df, "s", 1).collect()} == {"b": 2}
+    assert sorted(tuple(r) for r in dense_codes(df, "s", offset=10).collect()) == [("a", 10), ("b", 11)]
+    text = spark.createDataFrame([("Æsop © Peñón",)], "t string")
+    assert text.select(fold_ascii("t")).first()[0] == "AEsop (c) Penon"
+    sorted_cols = M.sort_by_missingness(spark.createDataFrame([(1, None, None), (2, 3, None)], "a int, b int, c int"))
+    assert sorted_cols.columns == ["c", "b", "a"]
+    shadow = M.shadow_matrix(spark.createDataFrame([(1, None)], "a int, b int"), only_missing=True)
+    assert shadow.columns == ["b_NA"] and shadow.first()[0] == "Missing"
