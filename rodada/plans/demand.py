@@ -24,6 +24,7 @@ from rodada.functions.timefn import calendar_columns
 from rodada.operators.counting import top_k
 from rodada.plans.common import write_table
 from rodada.plans.trips import hourly_demand_series
+from rodada.session import checkpoint_dir
 from rodada.sources.tables import table_path
 
 FEATURES = ["dayofyear", "hour", "dayofweek", "quarter", "month", "year"]
@@ -76,7 +77,13 @@ def _prepared(series: DataFrame) -> DataFrame:
 
 
 def fit_forecaster(train: DataFrame) -> GBTRegressionModel:
-    """Squared-error boosted trees with the preset, stopping early on the validation rows."""
+    """Squared-error boosted trees with the preset, stopping early on the validation rows.
+
+    The shared checkpoint folder is set first, so MLlib checkpoints the
+    running predictions every ten rounds and a lost executor does not replay
+    the whole boosting history.
+    """
+    checkpoint_dir(train.sparkSession)
     gbt = GBTRegressor(
         featuresCol="features", labelCol="label", maxIter=MAX_TREES, maxDepth=MAX_DEPTH,
         stepSize=LEARNING_RATE, maxBins=MAX_BINS, lossType="squared",

@@ -52,11 +52,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage every
-    executor can reach. Only when the session has none (a local test run) is a
-    fresh private folder made and recorded in the session.
+    executor can reach; a cluster session without it is an error rather than a
+    silent fallback to a driver-local folder. Only a local-mode session (tests,
+    a laptop) without the setting gets a fresh private folder, recorded in the
+    session.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         configured = tempfile.mkdtemp(prefix="rodada-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
