@@ -15,16 +15,16 @@ from __future__ import annotations
 import os
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rodada.functions.timefn import calendar_columns
 from rodada.operators.counting import top_k
+from rodada.operators.forecast import fit_boosted_trees, rmse, time_split
 from rodada.plans.common import write_table
 from rodada.plans.trips import hourly_demand_series
-from rodada.session import checkpoint_dir
 from rodada.sources.tables import table_path
 
 FEATURES = ["dayofyear", "hour", "dayofweek", "quarter", "month", "year"]
@@ -32,8 +32,6 @@ CALENDAR = ["hour", "dayofweek", "quarter", "month", "year", "dayofyear", "dayof
 # Split bounds (ISO dates): validation from VALID_START, test from TEST_START.
 VALID_START = "2023-12-02"
 TEST_START = "2024-01-01"
-# Boosting preset: at most 1,000 depth-3 trees with learning rate 0.01.
-MAX_TREES, MAX_DEPTH, LEARNING_RATE = 1000, 3, 0.01
 # Enough bins for every day of the year to be its own split point.
 MAX_BINS = 366
 SEED = 42
@@ -41,10 +39,6 @@ SEED = 42
 _MODELS: dict[tuple, tuple] = {}
 
 
-def _bound(date: str):
-    return F.lit(date).cast("date").cast("timestamp_ntz")
-
-
 def with_calendar(series: DataFrame) -> DataFrame:
     cal = calendar_columns("ts")
     return series.withColumns({name: cal[name].cast("int") if name != "date" else cal[name] for name in CALENDAR})
@@ -59,8 +53,7 @@ def demand_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_label(ts: str = "ts"):
     """``train`` before the validation start, ``valid`` until the test start, ``test`` after."""
-    c = F.col(ts)
-    return F.when(c < _bound(VALID_START), "train").when(c < _bound(TEST_START), "valid").otherwise("test")
+    return time_split(ts, train_end=TEST_START, valid_start=VALID_START)
 
 
 def demand_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,19 +70,13 @@ def _prepared(series: DataFrame) -> DataFrame:
 
 
 def fit_forecaster(train: DataFrame) -> GBTRegressionModel:
-    """Squared-error boosted trees with the preset, stopping early on the validation rows.
+    """Squared-error boosted trees with the shallow preset, stopping early on the validation rows.
 
     The shared checkpoint folder is set first, so MLlib checkpoints the
     running predictions every ten rounds and a lost executor does not replay
     the whole boosting history.
     """
-    checkpoint_dir(train.sparkSession)
-    gbt = GBTRegressor(
-        featuresCol="features", labelCol="label", maxIter=MAX_TREES, maxDepth=MAX_DEPTH,
-        stepSize=LEARNING_RATE, maxBins=MAX_BINS, lossType="squared",
-        validationIndicatorCol="is_valid", validationTol=0.0, seed=SEED,
-    )
-    return gbt.fit(train)
+    return fit_boosted_trees(train, "shallow", "label", "is_valid", MAX_BINS, SEED)
 
 
 def _input_key(spark: SparkSession, data_dir: str) -> tuple:
@@ -143,8 +130,8 @@ def forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = predictions(spark, data_dir).withColumn("_mean", mean)
     return preds.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_test"),
-        F.sqrt(F.avg(F.pow(F.col("n_trips") - F.col("prediction"), 2))).alias("rmse"),
-        F.sqrt(F.avg(F.pow(F.col("n_trips") - F.col("_mean"), 2))).alias("baseline_rmse"),
+        rmse(preds, "n_trips", "prediction").alias("rmse"),
+        rmse(preds, "n_trips", "_mean").alias("baseline_rmse"),
     )
 
 

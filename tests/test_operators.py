@@ -217,3 +217,14 @@ def test_small_helpers(spark):
     assert sorted_cols.columns == ["c", "b", "a"]
     shadow = M.shadow_matrix(spark.createDataFrame([(1, None)], "a int, b int"), only_missing=True)
     assert shadow.columns == ["b_NA"] and shadow.first()[0] == "Missing"
+
+
+def test_time_split_with_gap_and_lower_bound(spark):
+    from rodada.operators.forecast import time_split
+
+    days = [dt.datetime(2023, 1, 1), dt.datetime(2023, 6, 1), dt.datetime(2023, 12, 31, 23), dt.datetime(2024, 1, 1, 5),
+            dt.datetime(2024, 1, 3)]
+    df = spark.createDataFrame([(d,) for d in days], "ts timestamp_ntz")
+    label = time_split("ts", train_end="2024-01-01", test_start="2024-01-02", train_start="2023-02-01",
+                       valid_start="2023-12-01")
+    assert [r[0] for r in df.select(label).collect()] == [None, "train", "valid", None, "test"]
