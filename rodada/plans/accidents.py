@@ -192,10 +192,6 @@ def run_accident_region_report(
     write_table(region_report(raw, regions), output, mode=mode)
 
 
-def matched_boroughs(raw: DataFrame, borough_table: DataFrame) -> DataFrame:
-    """Accident rows with the official borough name; unmatched and null names are left out."""
-    keys = borough_keys(borough_table).select(F.col("key").alias("_bkey"), F.col("nomgeo").alias("borough"))
-    return raw.withColumn("_bkey", F.trim(F.col("alcaldia"))).join(broadcast_if_small(keys), "_bkey", "inner")
 
 
 def accident_borough_condition_stack(spark: SparkSession, data_dir: str) -> DataFrame:

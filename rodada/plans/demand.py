@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from pyspark.sql import types as T
 
 from rodada.functions.timefn import calendar_columns
 from rodada.operators.counting import top_k
-from rodada.operators.forecast import fit_boosted_trees, rmse, time_split
+from rodada.operators.forecast import assemble, fit_boosted_trees, rmse, time_split
 from rodada.plans.common import write_table
 from rodada.plans.trips import hourly_demand_series
 from rodada.sources.tables import table_path
@@ -63,7 +62,7 @@ def demand_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _prepared(series: DataFrame) -> DataFrame:
     feats = with_calendar(series).withColumn("split", split_label())
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(feats)
+    assembled = assemble(feats, FEATURES)
     return assembled.withColumns(
         {"label": F.col("n_trips").cast("double"), "is_valid": F.col("split") == "valid"}
     )

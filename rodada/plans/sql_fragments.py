@@ -82,8 +82,6 @@ latest AS (
 )"""
 
 
-def usable(lat: str, lon: str) -> str:
-    return f"({lat} <> 0 AND {lon} <> 0)"
 
 
 CURRENT_STATIONS = """

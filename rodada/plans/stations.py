@@ -70,8 +70,6 @@ def run_station_feed_flatten(spark: SparkSession, feed_json: str, output: str) -
     write_table(flatten_feed(read_station_feed(spark, feed_json)), output)
 
 
-def usable(entries: DataFrame) -> DataFrame:
-    return entries.where((F.col("lat") != 0) & (F.col("lon") != 0))
 
 
 def station_summary(entries: DataFrame) -> DataFrame:

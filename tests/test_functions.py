@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from rodada.functions.geo import great_circle_km, mercator_x, mercator_y
 from rodada.functions.numbers import parse_integer, parse_number, round_half_even

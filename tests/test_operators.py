@@ -228,3 +228,15 @@ def test_time_split_with_gap_and_lower_bound(spark):
     label = time_split("ts", train_end="2024-01-01", test_start="2024-01-02", train_start="2023-02-01",
                        valid_start="2023-12-01")
     assert [r[0] for r in df.select(label).collect()] == [None, "train", "valid", None, "test"]
+
+
+def test_value_filters_sentinels_and_natural_order(spark):
+    from rodada.operators.filters import filter_regex, filter_values, order_rank, replace_sentinels
+
+    df = spark.createDataFrame([("ENERO", 99, "Alcance lateral"), ("MARZO", 5, None), ("FEBRERO", 99, "nada")],
+                               "m string, h int, t string")
+    assert filter_values(df, "m", ["MARZO", "ENERO"]).count() == 2
+    assert [r.m for r in filter_regex(df, "t", "alcance").collect()] == ["ENERO"]
+    assert sorted(r.h for r in replace_sentinels(df, ["h"], {99: 0}).collect()) == [0, 0, 5]
+    ranked = df.select("m", order_rank("m", ["ENERO", "FEBRERO", "MARZO"]).alias("o")).orderBy("o").collect()
+    assert [r.m for r in ranked] == ["ENERO", "FEBRERO", "MARZO"]
