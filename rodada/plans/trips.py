@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rodada.functions.geo import great_circle_km
+from rodada.functions.numbers import round_half_even
 from rodada.functions.text import digits_to_long
 from rodada.functions.timefn import parse_dmy_hms, parse_dmy_hour
 from rodada.operators.counting import group_counts, top_k
@@ -283,12 +284,16 @@ def trip_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(routes, order, 10).select("rank", "origin_id", "destination_id", "n_trips")
 
 
-def trip_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Great-circle kilometres between each trip's origin and destination stations."""
+def with_distances(trips: DataFrame, feed: DataFrame) -> DataFrame:
+    """Add ``distance_km`` between each trip's origin and destination station (null when unknown).
+
+    The current station table is bounded by the network, so it is broadcast
+    (after its size check) to both station lookups: the trip rows are never
+    shuffled by station, however busy one station is.
+    """
     from rodada.plans.stations import current_stations
 
-    trips = station_ids(latest_trips(raw_trips(spark, data_dir), STATION_COLUMNS))
-    located = current_stations(load(spark, data_dir, "station_feed")).select(
+    located = current_stations(feed).select(
         digits_to_long("short_name").alias("sid"), "lat", "lon"
     ).where(F.col("sid").isNotNull())
     located = broadcast_if_small(located)
@@ -297,9 +302,48 @@ def trip_distances(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("sid").alias("destination_id"), F.col("lat").alias("d_lat"), F.col("lon").alias("d_lon")
     )
     joined = trips.join(o, "origin_id", "left").join(d, "destination_id", "left")
-    return joined.select(
-        "trip_id", "origin_id", "destination_id",
-        great_circle_km("o_lat", "o_lon", "d_lat", "d_lon").alias("distance_km"),
+    return joined.withColumn(
+        "distance_km", great_circle_km("o_lat", "o_lon", "d_lat", "d_lon")
+    ).drop("o_lat", "o_lon", "d_lat", "d_lon")
+
+
+def trip_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Great-circle kilometres between each trip's origin and destination stations."""
+    trips = station_ids(latest_trips(raw_trips(spark, data_dir), STATION_COLUMNS))
+    measured = with_distances(trips, load(spark, data_dir, "station_feed"))
+    return measured.select("trip_id", "origin_id", "destination_id", "distance_km")
+
+
+# Width of the distance bands of the speed profile, in kilometres.
+SPEED_BAND_KM = 0.5
+
+
+def trip_speed_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean and median speed per 0.5 km band of station-to-station distance.
+
+    Valid trips with a positive distance and duration; speed in km/h rounded
+    half-to-even to 0.01. The median is exact over those rounded speeds: rows
+    are compressed to (band, speed, count) first, so a crowded band costs one
+    entry per distinct speed, not one per trip.
+    """
+    trips = valid_trips(spark, data_dir).select("trip_id", "origin_id", "destination_id", "duration_s")
+    measured = with_distances(trips, load(spark, data_dir, "station_feed")).where(
+        (F.col("distance_km") > 0) & (F.col("duration_s") > 0)
+    )
+    speed = round_half_even(F.col("distance_km") / (F.col("duration_s") / 3600.0), 2)
+    banded = measured.select(
+        F.floor(F.col("distance_km") / SPEED_BAND_KM).cast("int").alias("band"), speed.alias("speed")
+    )
+    hist = banded.groupBy("band", "speed").agg(F.count(F.lit(1)).alias("w"))
+    return hist.groupBy("band").agg(
+        F.sum("w").cast("bigint").alias("n_trips"),
+        (F.sum(F.col("speed") * F.col("w")) / F.sum("w")).alias("mean_speed_kmh"),
+        F.percentile("speed", F.lit(0.5), F.col("w")).alias("median_speed_kmh"),
+    ).select(
+        "band",
+        (F.col("band") * SPEED_BAND_KM).alias("band_start_km"),
+        ((F.col("band") + 1) * SPEED_BAND_KM).alias("band_end_km"),
+        "n_trips", "mean_speed_kmh", "median_speed_kmh",
     )
 
 
@@ -528,3 +572,28 @@ TRIP_AGE_HISTOGRAM_SQL = f"""
 WITH {sqlf.LATEST_TRIPS.strip()},
 {sqlf.auto_histogram_sql("SELECT CAST(user_age AS DOUBLE) AS v FROM latest WHERE user_age IS NOT NULL").strip()}
 """
+
+TRIP_SPEED_BANDS_SQL = f"""
+WITH {sqlf.LATEST_TRIPS.strip()},
+{_CODES.strip()},
+{_TYPED.strip()},
+{sqlf.CURRENT_STATIONS.strip()},
+st AS (SELECT {sqlf.digits_to_long('short_name')} AS sid, lat, lon FROM current_stations),
+v AS (
+  SELECT origin_id, destination_id, date_diff('second', departed_at, arrived_at) AS duration_s FROM typed
+  WHERE origin_id IN (SELECT station_id FROM codes) AND destination_id IN (SELECT station_id FROM codes)
+    AND arrived_at IS NOT NULL AND date_diff('second', departed_at, arrived_at) >= 0
+),
+d AS (
+  SELECT v.duration_s, {sqlf.great_circle_sql('o.lat', 'o.lon', 'de.lat', 'de.lon')} AS distance_km
+  FROM v LEFT JOIN st o ON v.origin_id = o.sid LEFT JOIN st de ON v.destination_id = de.sid
+),
+s AS (
+  SELECT CAST(floor(distance_km / 0.5) AS INTEGER) AS band,
+         {sqlf.round2('distance_km / (duration_s / 3600.0)')} AS speed
+  FROM d WHERE distance_km > 0 AND duration_s > 0
+)
+SELECT band, band * 0.5 AS band_start_km, (band + 1) * 0.5 AS band_end_km, count(*) AS n_trips,
+       avg(speed) AS mean_speed_kmh, quantile_cont(speed, 0.5) AS median_speed_kmh
+FROM s GROUP BY band
+"""
