@@ -365,40 +365,11 @@ def accident_borough_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _BOROUGH_KEYS = f"SELECT cvegeo, nomgeo, {sqlf.match_key('nomgeo')} AS key, coordinates FROM boroughs"
 
-_CENTROIDS = """
-rings AS (
-  SELECT cvegeo, ri, ring, len(ring) AS n FROM (
-    SELECT cvegeo, unnest(poly) AS ring, generate_subscripts(poly, 1) AS ri FROM (
-      SELECT cvegeo, unnest(coordinates) AS poly FROM boroughs))
-  WHERE len(ring) >= 3
-),
-ring_sums AS (
-  SELECT cvegeo, ri, x0, y0,
-    list_sum(list_transform(range(1, n + 1), lambda i:
-      (ring[i][1] - x0) * (ring[i % n + 1][2] - y0) - (ring[i % n + 1][1] - x0) * (ring[i][2] - y0))) AS a2,
-    list_sum(list_transform(range(1, n + 1), lambda i:
-      ((ring[i][1] - x0) + (ring[i % n + 1][1] - x0)) *
-      ((ring[i][1] - x0) * (ring[i % n + 1][2] - y0) - (ring[i % n + 1][1] - x0) * (ring[i][2] - y0)))) AS mx,
-    list_sum(list_transform(range(1, n + 1), lambda i:
-      ((ring[i][2] - y0) + (ring[i % n + 1][2] - y0)) *
-      ((ring[i][1] - x0) * (ring[i % n + 1][2] - y0) - (ring[i % n + 1][1] - x0) * (ring[i][2] - y0)))) AS my
-  FROM (SELECT *, ring[1][1] AS x0, ring[1][2] AS y0 FROM rings)
-),
-weighted AS (
-  SELECT cvegeo, abs(a2) / 2.0 * CASE WHEN ri = 1 THEN 1.0 ELSE -1.0 END AS w,
-         x0 + mx / (a2 * 3.0) AS cx, y0 + my / (a2 * 3.0) AS cy
-  FROM ring_sums
-),
-centroids AS (
-  SELECT cvegeo, sum(w) AS area, sum(w * cx) / sum(w) AS centroid_lon, sum(w * cy) / sum(w) AS centroid_lat
-  FROM weighted GROUP BY cvegeo
-)"""
-
 ACCIDENT_REGION_REPORT_SQL = f"""
 WITH b AS ({_BOROUGH_KEYS}),
 c AS (SELECT trim(alcaldia) AS key, count(*) AS n FROM cyclist_accidents WHERE alcaldia IS NOT NULL GROUP BY 1),
 m AS (SELECT b.cvegeo, b.nomgeo, sum(c.n) AS n_accidents FROM b LEFT JOIN c ON b.key = c.key GROUP BY 1, 2),
-{_CENTROIDS.strip()}
+{sqlf.POLYGON_CENTROIDS.strip()}
 SELECT m.cvegeo, m.nomgeo, CAST(m.n_accidents AS BIGINT) AS n_accidents,
        {sqlf.round2(sqlf.pct('m.n_accidents', '(SELECT sum(n_accidents) FROM m)'))} AS pct,
        CAST(row_number() OVER (ORDER BY m.n_accidents DESC NULLS LAST, m.nomgeo) AS INTEGER) AS label_rank,
@@ -407,7 +378,7 @@ FROM m LEFT JOIN centroids ce ON m.cvegeo = ce.cvegeo
 """
 
 BOROUGH_CENTROIDS_SQL = f"""
-WITH {_CENTROIDS.strip()}
+WITH {sqlf.POLYGON_CENTROIDS.strip()}
 SELECT b.cvegeo, b.nomgeo, c.area, c.centroid_lon, c.centroid_lat FROM boroughs b LEFT JOIN centroids c ON b.cvegeo = c.cvegeo
 """
 

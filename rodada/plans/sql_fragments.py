@@ -136,3 +136,34 @@ binned AS (SELECT floor(v / (SELECT step FROM s)) AS bin FROM vals)
 SELECT bin * (SELECT step FROM s) AS bin_start, bin * (SELECT step FROM s) + (SELECT step FROM s) AS bin_end,
        count(*) AS n
 FROM binned GROUP BY bin"""
+
+
+# Area-weighted centroid per borough polygon (shells add, holes subtract), as a CTE named centroids.
+POLYGON_CENTROIDS = """
+rings AS (
+  SELECT cvegeo, ri, ring, len(ring) AS n FROM (
+    SELECT cvegeo, unnest(poly) AS ring, generate_subscripts(poly, 1) AS ri FROM (
+      SELECT cvegeo, unnest(coordinates) AS poly FROM boroughs))
+  WHERE len(ring) >= 3
+),
+ring_sums AS (
+  SELECT cvegeo, ri, x0, y0,
+    list_sum(list_transform(range(1, n + 1), lambda i:
+      (ring[i][1] - x0) * (ring[i % n + 1][2] - y0) - (ring[i % n + 1][1] - x0) * (ring[i][2] - y0))) AS a2,
+    list_sum(list_transform(range(1, n + 1), lambda i:
+      ((ring[i][1] - x0) + (ring[i % n + 1][1] - x0)) *
+      ((ring[i][1] - x0) * (ring[i % n + 1][2] - y0) - (ring[i % n + 1][1] - x0) * (ring[i][2] - y0)))) AS mx,
+    list_sum(list_transform(range(1, n + 1), lambda i:
+      ((ring[i][2] - y0) + (ring[i % n + 1][2] - y0)) *
+      ((ring[i][1] - x0) * (ring[i % n + 1][2] - y0) - (ring[i % n + 1][1] - x0) * (ring[i][2] - y0)))) AS my
+  FROM (SELECT *, ring[1][1] AS x0, ring[1][2] AS y0 FROM rings)
+),
+weighted AS (
+  SELECT cvegeo, abs(a2) / 2.0 * CASE WHEN ri = 1 THEN 1.0 ELSE -1.0 END AS w,
+         x0 + mx / (a2 * 3.0) AS cx, y0 + my / (a2 * 3.0) AS cy
+  FROM ring_sums
+),
+centroids AS (
+  SELECT cvegeo, sum(w) AS area, sum(w * cx) / sum(w) AS centroid_lon, sum(w * cy) / sum(w) AS centroid_lat
+  FROM weighted GROUP BY cvegeo
+)"""

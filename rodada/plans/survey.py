@@ -143,6 +143,38 @@ def survey_od_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_counts(rows, ["origin", "destination"], "n")
 
 
+def survey_od_borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surveyed trips between boroughs with both label points, the data of a flow map.
+
+    Municipality codes are matched to borough polygons by their five-digit
+    code (9002 is ``09002``); codes outside the city match none and are left
+    out. Trips are counted per code pair first, and only that small table
+    meets the borough centroids.
+    """
+    from rodada.operators.geo import polygon_centroids
+
+    answers = survey(spark, data_dir).where(F.col("munori").isNotNull() & F.col("mundes").isNotNull())
+    pairs = group_counts(
+        answers.select(
+            F.lpad(F.col("munori").cast("string"), 5, "0").alias("o"),
+            F.lpad(F.col("mundes").cast("string"), 5, "0").alias("d"),
+        ),
+        ["o", "d"],
+        "n",
+    )
+    regions = load(spark, data_dir, "boroughs")
+    points = regions.select("cvegeo", "nomgeo").join(polygon_centroids(regions, ["cvegeo"]), "cvegeo", "inner")
+    o = points.select(F.col("cvegeo").alias("o"), F.col("nomgeo").alias("origin_name"),
+                      F.col("centroid_lon").alias("origin_lon"), F.col("centroid_lat").alias("origin_lat"))
+    d = points.select(F.col("cvegeo").alias("d"), F.col("nomgeo").alias("destination_name"),
+                      F.col("centroid_lon").alias("destination_lon"), F.col("centroid_lat").alias("destination_lat"))
+    joined = pairs.join(o, "o", "inner").join(d, "d", "inner")
+    return joined.select(
+        F.col("o").alias("origin_cvegeo"), "origin_name", F.col("d").alias("destination_cvegeo"), "destination_name",
+        F.col("n").cast("bigint").alias("n"), "origin_lon", "origin_lat", "destination_lon", "destination_lat",
+    )
+
+
 def flow_graph(edges: DataFrame, source: str = "source", target: str = "target") -> DataFrame:
     """Number the nodes of a bipartite flow for a flow diagram.
 
@@ -374,3 +406,16 @@ SELECT question, answer, n, {sqlf.round2(sqlf.pct('n', 'sum(n) OVER (PARTITION B
        CAST(row_number() OVER (PARTITION BY question ORDER BY n DESC, answer) AS INTEGER) AS rank
 FROM c
 """
+
+SURVEY_OD_BOROUGH_FLOWS_SQL = f"""
+WITH {sqlf.POLYGON_CENTROIDS.strip()},
+pts AS (SELECT b.cvegeo, b.nomgeo, c.centroid_lon, c.centroid_lat FROM boroughs b JOIN centroids c ON b.cvegeo = c.cvegeo),
+pairs AS (
+  SELECT lpad(CAST(munori AS VARCHAR), 5, '0') AS o, lpad(CAST(mundes AS VARCHAR), 5, '0') AS d, count(*) AS n
+  FROM cyclist_survey WHERE munori IS NOT NULL AND mundes IS NOT NULL GROUP BY 1, 2
+)
+SELECT p.o AS origin_cvegeo, a.nomgeo AS origin_name, p.d AS destination_cvegeo, b.nomgeo AS destination_name,
+       CAST(p.n AS BIGINT) AS n, a.centroid_lon AS origin_lon, a.centroid_lat AS origin_lat,
+       b.centroid_lon AS destination_lon, b.centroid_lat AS destination_lat
+FROM pairs p JOIN pts a ON p.o = a.cvegeo JOIN pts b ON p.d = b.cvegeo
+"""
