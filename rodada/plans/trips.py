@@ -154,13 +154,20 @@ def trip_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     is ``rodada.streaming.trips.upsert_trip_files``.
     """
     raw = raw_trips(spark, data_dir)
-    per_file_trip = raw.groupBy("source_file", "loaded_at", "trip_id").agg(F.count(F.lit(1)).alias("rows"))
-    per_file = per_file_trip.groupBy("source_file", "loaded_at").agg(
-        F.sum("rows").alias("n_rows"), F.count(F.lit(1)).alias("n_trips")
+    rows = raw.groupBy("source_file", "loaded_at").agg(F.count(F.lit(1)).alias("n_rows"))
+    # One shuffle keyed by trip: the files that delivered it (a set, so copies collapse map-side)
+    # and the earliest of them.
+    per_trip = raw.groupBy("trip_id").agg(
+        F.collect_set(F.struct("loaded_at", "source_file")).alias("files"),
+        F.min(F.struct("loaded_at", "source_file")).alias("first"),
     )
-    first = per_file_trip.groupBy("trip_id").agg(F.min(F.struct("loaded_at", "source_file")).alias("f"))
-    inserted = first.groupBy(F.col("f.source_file").alias("source_file")).agg(F.count(F.lit(1)).alias("inserted"))
-    out = per_file.join(inserted, "source_file", "left").withColumn(
+    n_trips = per_trip.select(F.explode("files").alias("f")).groupBy(
+        F.col("f.source_file").alias("source_file")
+    ).agg(F.count(F.lit(1)).alias("n_trips"))
+    inserted = per_trip.groupBy(F.col("first.source_file").alias("source_file")).agg(
+        F.count(F.lit(1)).alias("inserted")
+    )
+    out = rows.join(n_trips, "source_file", "left").join(inserted, "source_file", "left").withColumn(
         "inserted", F.coalesce(F.col("inserted"), F.lit(0))
     )
     return out.select(
