@@ -1,0 +1 @@
+"""Column expressions: text repair and folding, parsing, rounding, calendar features, geodesy."""

@@ -1,0 +1 @@
+"""Typed readers: declared table schemas, CSV, feed JSON, dBase files and GeoJSON layers."""
