@@ -240,3 +240,13 @@ def test_value_filters_sentinels_and_natural_order(spark):
     assert sorted(r.h for r in replace_sentinels(df, ["h"], {99: 0}).collect()) == [0, 0, 5]
     ranked = df.select("m", order_rank("m", ["ENERO", "FEBRERO", "MARZO"]).alias("o")).orderBy("o").collect()
     assert [r.m for r in ranked] == ["ENERO", "FEBRERO", "MARZO"]
+
+
+def test_sketched_quartiles_stay_close(spark):
+    rows = [("a", float(v)) for v in range(1, 1001)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    exact = box_stats(df, "v", "g").first()
+    approx = box_stats(df, "v", "g", approx=True).first()
+    assert abs(exact.median - approx.median) <= 2 and approx.n == exact.n == 1000
+    d = describe_columns(df, ["v"], approx=True).first()
+    assert abs(d.q50 - 500.5) <= 2
