@@ -250,3 +250,28 @@ def test_sketched_quartiles_stay_close(spark):
     assert abs(exact.median - approx.median) <= 2 and approx.n == exact.n == 1000
     d = describe_columns(df, ["v"], approx=True).first()
     assert abs(d.q50 - 500.5) <= 2
+
+
+def test_a_station_holding_a_third_of_trips_is_counted_whole(spark):
+    from rodada.plans.stations import endpoint_counts
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(3000):
+        origin = "001" if i % 3 == 0 else f"{rnd.randint(2, 40):03d}"
+        dest = None if i % 17 == 0 else f"{rnd.randint(1, 40)}"
+        rows.append((i, origin, dest))
+    trips = spark.createDataFrame(rows, "trip_id long, origin_station string, destination_station string")
+    got = {r.sid: (r.departures, r.arrivals) for r in endpoint_counts(trips.repartition(7)).collect()}
+    want: dict[int, list[int]] = {}
+    for _, o, d in rows:
+        want.setdefault(int(o), [0, 0])[0] += 1
+        if d is not None:
+            want.setdefault(int(d), [0, 0])[1] += 1
+    assert got == {k: tuple(v) for k, v in want.items()}
+    assert got[1][0] == 1000
+    durations = spark.createDataFrame([("hot" if i % 3 == 0 else f"g{i % 5}", float(i % 97)) for i in range(3000)],
+                                      "g string, v double")
+    stats = {r.g: r for r in box_stats(durations, "v", "g").collect()}
+    hot = sorted(float(i % 97) for i in range(3000) if i % 3 == 0)
+    assert stats["hot"].n == len(hot) and stats["hot"].median == (hot[499] + hot[500]) / 2
