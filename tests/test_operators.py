@@ -275,3 +275,43 @@ def test_a_station_holding_a_third_of_trips_is_counted_whole(spark):
     stats = {r.g: r for r in box_stats(durations, "v", "g").collect()}
     hot = sorted(float(i % 97) for i in range(3000) if i % 3 == 0)
     assert stats["hot"].n == len(hot) and stats["hot"].median == (hot[499] + hot[500]) / 2
+
+
+def test_latest_trips_keeps_the_latest_loaded_row_and_breaks_ties_by_the_other_fields(spark):
+    from rodada.plans.trips import TRIP_FIELDS, latest_trips
+    from rodada.sources.tables import BIKE_TRIPS
+
+    jan = dt.datetime(2024, 2, 1, 3, 0)
+    feb = dt.datetime(2024, 3, 1, 3, 0)
+    # Made-up trip rows: exact repeats, a later redelivery with a corrected arrival,
+    # two different rows of one trip in one file (one with a null), and a trip loaded at a null time.
+    rows = [
+        (1, "B1", "M", 30, "001", "01/01/2024", "08:00:00", "002", "01/01/2024", "08:10:00", "2024-01.csv", jan),
+        (1, "B1", "M", 30, "001", "01/01/2024", "08:00:00", "002", "01/01/2024", "08:10:00", "2024-01.csv", jan),
+        (2, "B2", "F", 41, "003", "02/01/2024", "09:00:00", "004", None, None, "2024-01.csv", jan),
+        (2, "B2", "F", 41, "003", "02/01/2024", "09:00:00", "004", "02/01/2024", "09:25:00", "2024-02.csv", feb),
+        (3, "B3", None, 22, "005", "03/01/2024", "10:00:00", "006", "03/01/2024", "10:05:00", "2024-02.csv", feb),
+        (3, "B3", "F", 22, "005", "03/01/2024", "10:00:00", "006", "03/01/2024", "10:05:00", "2024-02.csv", feb),
+        (4, "B4", "M", None, "007", "04/01/2024", "11:00:00", "008", "04/01/2024", "11:30:00", "2024-02.csv", None),
+        (4, "B9", "M", 50, "007", "04/01/2024", "11:00:00", "008", "04/01/2024", "11:30:00", "2024-01.csv", jan),
+    ]
+    raw = spark.createDataFrame(rows, BIKE_TRIPS)
+
+    def order_key(row):
+        # Spark orders nulls first ascending, so a present value beats a null under max.
+        at = TRIP_FIELDS.index("loaded_at")
+        return tuple((value is not None, value) for value in row[at:] + row[1:at])
+
+    expected = {}
+    for row in rows:
+        if row[0] not in expected or order_key(row) > order_key(expected[row[0]]):
+            expected[row[0]] = row
+    got = {r["trip_id"]: tuple(r[c] for c in TRIP_FIELDS) for r in latest_trips(raw).collect()}
+    assert got == expected
+    assert got[2][TRIP_FIELDS.index("arrival_time")] == "09:25:00"
+    assert got[3][TRIP_FIELDS.index("user_gender")] == "F"
+    assert got[4][TRIP_FIELDS.index("bike_id")] == "B9"
+
+    narrow = latest_trips(raw, ["bike_id", "loaded_at"]).collect()
+    assert narrow[0].__fields__ == ["trip_id", "bike_id", "loaded_at"]
+    assert {r["trip_id"]: r["bike_id"] for r in narrow} == {k: v[1] for k, v in expected.items()}
