@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 LENGTH = 100
 GRAM = 24
 # Text of one suffix array; it grows only to finish an anchor.
-BLOCK = 4_000_000
+BLOCK = 1_000_000
 # An anchor met more often than this has its strings dealt out one by one, by their own hash.
 OFTEN = 50_000
 # Texts are hashed together up to this many bytes, below 2**24.
@@ -91,8 +91,11 @@ def _words(data: np.ndarray) -> np.ndarray:
 
 
 def _sort_directly(starts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Suffixes in the order of their first LENGTH bytes, eight bytes a round, as long as any are tied."""
-    order = starts[np.argsort(words[starts], kind="stable")]
+    """Suffixes in the order of their first LENGTH bytes, eight bytes a round, as long as any are tied.
+
+    Most ties are equal all the way, so a round sorts only the groups that are out of order.
+    """
+    order = starts[np.argsort(words[starts])]
     key = words[order]
     new = np.concatenate([[True], key[1:] != key[:-1]]) if len(order) else np.zeros(0, bool)
     for at in range(8, LENGTH, 8):
@@ -101,9 +104,13 @@ def _sort_directly(starts: np.ndarray, words: np.ndarray) -> np.ndarray:
             break
         group = np.cumsum(new[tied])
         key = words[order[tied] + at]
-        by = np.lexsort((key, group))
-        order[tied] = order[tied][by]
-        key = key[by]
+        wrong = group[1:][(key[1:] < key[:-1]) & (group[1:] == group[:-1])]
+        if len(wrong):
+            touched = np.zeros(group[-1] + 1, bool)
+            touched[wrong] = True
+            part = np.flatnonzero(touched[group])
+            by = part[np.lexsort((key[part], group[part]))]
+            order[tied[part]], key[part] = order[tied[by]], key[by]
         new[tied[1:]] |= (key[1:] != key[:-1]) | (np.diff(tied) > 1)
     return order
 
