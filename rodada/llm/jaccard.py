@@ -90,15 +90,29 @@ def prefix_length(size: int) -> int:
     return size - -(-PERCENT * size // 100) + 1
 
 
+def signature(grams: np.ndarray) -> bytes:
+    """How many shingles fall in each of equal ranges of hashes: one range for every one or two shingles."""
+    bits = max(len(grams) // 2, 1).bit_length()
+    return np.minimum(np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
+def most_shared(a: bytes, b: bytes) -> int:
+    """No two sets with these signatures have more shingles in common; a full range (255) has no limit."""
+    x, y = (np.frombuffer(s, np.uint8).astype(np.int64) for s in (a, b))
+    x, y = (np.where(s == 255, 1 << 40, s) for s in (x, y))
+    size = min(len(x), len(y))
+    return int(np.minimum(x.reshape(size, -1).sum(1), y.reshape(size, -1).sum(1)).sum())
+
+
 def _profile(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """``doc_id``, ``n`` (set size), ``node`` (hash of the set), ``grp`` (of prefix and size), ``prefix``."""
+    """``doc_id``, ``n`` (set size), ``node`` (hash of the set), ``grp`` (of prefix and size), ``prefix``, ``sig``."""
     order = np.argsort(common)
     known = common[order]
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_hash = word_hashes()
         for batch in batches:
-            sizes, nodes, groups, prefixes = [], [], [], []
+            sizes, nodes, groups, prefixes, signatures = [], [], [], [], []
             for text in raw_texts(batch):
                 grams = shingle_hashes(text, word_hash)
                 if len(known):
@@ -112,14 +126,15 @@ def _profile(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 nodes.append(xxhash.xxh3_64_intdigest(grams.tobytes()))
                 groups.append(xxhash.xxh3_64_intdigest(prefix.tobytes(), seed=len(grams)))
                 prefixes.append(prefix)
+                signatures.append(signature(grams))
             hashes = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (nodes, groups)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), *hashes, long_lists(prefixes)],
-                ["doc_id", "n", "node", "grp", "prefix"],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), *hashes, long_lists(prefixes), pa.array(signatures, pa.binary())],
+                ["doc_id", "n", "node", "grp", "prefix", "sig"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        profile, "doc_id long, n long, node long, grp long, prefix array<long>"
+        profile, "doc_id long, n long, node long, grp long, prefix array<long>, sig binary"
     )
 
 
@@ -130,26 +145,34 @@ def _similar_sizes(a: str, b: str) -> Column:
 def _linked(docs: DataFrame, pairs: DataFrame, chosen: DataFrame) -> DataFrame:
     """Those of the ``pairs`` (``a``, ``b``: nodes) whose whole sets are similar enough.
 
-    ``chosen`` names for each node the one document whose set stands for it.
+    ``chosen`` has each node's size, signature, and the one document whose set stands
+    for it. Signatures sort out most pairs before any whole set is sent.
     """
-    used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(chosen, "node")
-    wanted = docs.sparkSession.sparkContext.broadcast(membership_filter(used, F.col("node")))
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(c).to_pylist() for c in ("n_a", "n_b", "sig_a", "sig_b")]
+            yield batch.select(["a", "b"]).filter(pa.array([
+                (100 + PERCENT) * most_shared(x, y) >= PERCENT * (n + m) for n, m, x, y in zip(*columns, strict=True)
+            ], pa.bool_()))
+
+    side = lambda s: chosen.select(F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("sig").alias(f"sig_{s}"))
+    pairs = staged(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(possible, "a long, b long"), "pairs")
+    used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(chosen.select("node", "doc_id"), "node")
+    key = F.xxhash64("doc_id")
+    wanted = docs.sparkSession.sparkContext.broadcast(membership_filter(used, key))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_hash = word_hashes()
         for batch in batches:
+            keys = batch.column("key").to_numpy().view(np.uint64)
+            batch = batch.take(pa.array(np.flatnonzero(maybe_member(wanted.value, keys))))
             grams = [shingle_hashes(text, word_hash) for text in raw_texts(batch)]
             nodes = np.array([xxhash.xxh3_64_intdigest(g.tobytes()) for g in grams], np.uint64)
-            keep = np.flatnonzero(maybe_member(wanted.value, nodes))
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array(keep)), pa.array(nodes[keep].view(np.int64)),
-                    long_lists([grams[i] for i in keep]),
-                ],
-                ["doc_id", "node", "grams"],
+                [batch.column("doc_id"), pa.array(nodes.view(np.int64)), long_lists(grams)], ["doc_id", "node", "grams"]
             )
 
-    found = docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, node long, grams array<long>")
+    found = docs.select("doc_id", "text", key.alias("key")).mapInArrow(sets, "doc_id long, node long, grams array<long>")
     # Copies of one set send it once; a null doc_id equals itself here.
     grams = (
         found.join(used.withColumnRenamed("doc_id", "_first"), "node").where(F.col("doc_id").eqNullSafe(F.col("_first")))
@@ -172,7 +195,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     profiles = staged(_profile(docs, common_shingles(docs)), "profiles")
     full = profiles.where("n > 0")
-    chosen = staged(full.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("grp").alias("grp"), F.first("n").alias("n")), "nodes")
+    chosen = staged(full.groupBy("node").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("grp", "n", "sig"))), "nodes")
     # Lists of the groups that share a prefix shingle; each list names its first group.
     token = Window.partitionBy("shingle")
     lists = staged(
@@ -193,8 +216,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         firsts.select(F.col("grp").alias("lead"), "first"), "lead"
     ).select(F.col("node").alias("a"), F.col("first").alias("b"))
     to_first = members.join(firsts, "grp").where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b"))
-    representative = chosen.select("node", "doc_id")
-    links = staged(_linked(docs, to_lead.union(to_first), representative), "links")
+    links = staged(_linked(docs, to_lead.union(to_first), chosen), "links")
 
     # Whatever may still connect: pairs from one list, or one group, in different components.
     groups = connected_components(links)
@@ -213,12 +235,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .where(F.expr("x.component < y.component") & _similar_sizes("x.n", "y.n"))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     )
-    links = links.union(_linked(docs, staged(rest, "rest"), representative))
+    links = links.union(_linked(docs, rest, chosen))
 
     groups = connected_components(staged(links, "all-links"))
-    smallest = groups.join(representative, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    smallest = groups.join(chosen, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = groups.join(smallest, "component").select("node", "component_id")
-    named = representative.join(named, "node", "left").select(
+    named = chosen.join(named, "node", "left").select(
         "node", F.coalesce("component_id", "doc_id").alias("component_id")
     )
     return profiles.join(named, "node", "left").select(
