@@ -188,8 +188,9 @@ def _evidence(docs: DataFrame, model, columns: list[str]) -> DataFrame:
                     found[single] = 0
                     for run in np.split(single, np.flatnonzero(np.diff(single) > 1) + 1) if len(single) > 2 else []:
                         if len(run) > 2:
-                            spaced = " ".join(_plain(words[i]) for i in run)
-                            found[run[0]] = weigh(restore(spaced, characters))
+                            # One-letter words may stand before the one that is spaced out.
+                            spaced = restore(" ".join(_plain(words[i]) for i in run), characters)
+                            found[run[0]] = max(weigh(spaced[i:]) for i in range(3))
                 total.append(found.sum())
                 most.append(found.max(initial=0))
             yield pa.RecordBatch.from_arrays(
@@ -207,8 +208,8 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     beta = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        slope = x.T @ (y - p) - 0.01 * beta
-        beta += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(len(beta)), slope)
+        slope = x.T @ (y - p) - 0.1 * beta
+        beta += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(beta)), slope)
         if np.abs(slope).max() < 1e-6:
             break
     return beta

@@ -1,0 +1,215 @@
+"""Each operator against a plain version on small made-up rows, odd ones included."""
+
+from __future__ import annotations
+
+import hashlib
+import os
+import random
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from rodada.llm import (
+    benchmarks, components, jaccard, language_model, mixing, passages, tokens, topk, toxicity, transcripts, urls,
+)
+
+DOCS = "doc_id long, text string, source string"
+
+
+def words(n, seed):
+    rng = random.Random(seed)
+    return " ".join(rng.choice("abcdefghij") + str(rng.randrange(300)) for _ in range(n))
+
+
+@pytest.fixture(scope="module")
+def texts():
+    """Copies, near copies, shared passages, repeated rows, nulls, white space, one long text. Made up."""
+    base, passage = words(80, 1), words(60, 2)
+    rows = [(1, base), (2, base), (3, base + " end"), (4, words(40, 3) + " " + passage), (5, passage + " " + words(50, 4)),
+            (6, None), (7, ""), (8, " \t\n"), (9, "Two words"), (9, "Two words"), (None, base), (10, "é" * 150 + passage),
+            (11, passage * 3), (12, "a" * 400), (13, words(5000, 5)), (14, "A b c d e"), (15, "a B c d e")]
+    return [(i, t, "s") for i, t in rows]
+
+
+def test_components_follow_chains_and_ignore_nulls(spark):
+    edges = [(5, 4), (4, 3), (3, 2), (10, 11), (11, 10), (7, 7), (None, 1), (20, 2), *((30, i) for i in range(31, 60))]
+    found = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    want = {i: 2 for i in (2, 3, 4, 5, 20)} | {10: 10, 11: 10} | {i: 30 for i in range(30, 60)}
+    assert sorted(map(tuple, found)) == sorted(want.items())
+
+
+@pytest.mark.parametrize("often", [passages.OFTEN, 1])
+def test_repeated_passages_equal_a_scan_of_all_strings(spark, texts, often):
+    seen, want = set(), {}
+    for i, text in sorted({(i if i is not None else 10**9, t or "") for i, t, _ in texts}):
+        data = text.encode()
+        covered = np.zeros(len(data), bool)
+        for at in range(len(data) - passages.LENGTH + 1):
+            piece = data[at : at + passages.LENGTH]
+            covered[at : at + passages.LENGTH] |= piece in seen
+            seen.add(piece)
+        rest = bytes(b for b, c in zip(data, covered, strict=True) if not c)
+        want[i] = (len(data), int(covered.sum()), int((np.diff(covered.astype(int), prepend=0) == 1).sum()), hashlib.md5(rest).hexdigest())
+    docs = spark.createDataFrame(texts, DOCS).repartition(3)
+    found = passages.remove_repeats(docs, often=often).select("doc_id", "n_bytes", "n_removed", "n_spans", F.md5("kept")).collect()
+    assert len(found) == len(texts)
+    assert all(tuple(r)[1:] == want[r.doc_id if r.doc_id is not None else 10**9] for r in found)
+
+
+def test_suffix_array_sorts_all_suffixes():
+    for data in (b"banana", b"mississippi\xff", b"aaaaab\xffaaaa", b"x", bytes(random.Random(1).choices(b"ab", k=300))):
+        array = np.frombuffer(data, np.uint8)
+        order = passages.suffix_array(array, passages._words(array)).tolist()
+        head = [data[i : i + passages.LENGTH] for i in order]
+        assert sorted(order) == list(range(len(data))) and head == sorted(head)
+
+
+def test_near_duplicates_equal_all_pairs(spark, texts):
+    sets = []
+    for i, text, _ in texts:
+        w = (text or "").lower().split()
+        sets.append((i, {tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))} if w else set()))
+    component = list(range(len(sets)))
+    for _ in sets:
+        for a, (_, x) in enumerate(sets):
+            for b, (_, y) in enumerate(sets):
+                if x and y and 100 * len(x & y) >= 75 * len(x | y):
+                    component[a] = component[b] = min(component[a], component[b])
+    least = {c: min((sets[i][0] for i in range(len(sets)) if component[i] == c and sets[i][0] is not None), default=None) for c in component}
+    found = jaccard.near_duplicates(spark.createDataFrame(texts, DOCS)).collect()
+    key = lambda r: tuple((x is None, x or 0) for x in r)
+    assert sorted(map(tuple, found), key=key) == sorted(
+        ((i, len(s), least[component[n]] if s else i) for n, (i, s) in enumerate(sets)), key=key
+    )
+
+
+def test_signatures_never_understate_what_sets_share():
+    rng = np.random.default_rng(1)
+    for n in (1, 3, 40, 700):
+        a = np.unique(rng.integers(0, 2**64, n, np.uint64))
+        b = np.unique(np.concatenate([a[: n // 2], rng.integers(0, 2**64, n, np.uint64)]))
+        assert jaccard.most_shared(jaccard.signature(a), jaccard.signature(b)) >= len(np.intersect1d(a, b))
+
+
+def test_mix_meets_each_budget_and_repeats_itself(spark):
+    rows = [(i, s, i % 7) for s, n in (("a", 400), ("b", 30), (None, 60), ("c", 0)) for i in range(n)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    mixed = [mixing.mix_sources(d, ["doc_id"]).collect() for d in (df, df.repartition(5))]
+    assert sorted(map(str, mixed[0])) == sorted(map(str, mixed[1])) and len(mixed[0]) == len(rows)
+    for source in ("a", "b", None):
+        own = [r for r in mixed[0] if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 1
+        assert all(0 <= r.taken <= 2 * r["size"] for r in own)
+    assert abs(sum(r.taken for r in mixed[0]) - 1.5 * sum(r[2] for r in rows)) <= 3
+    assert mixing.mix_sources(df.limit(0), ["doc_id"]).count() == 0
+
+
+def test_url_aliases_share_decisions_and_allow_wins(spark):
+    pages = spark.createDataFrame(
+        [(1, "http://WWW.bad.net/x.html?a=1"), (2, "http://m.bad.net/x"), (3, "http://free.net/y"), (4, "https://new.net/z"),
+         (5, None), (6, "no address"), (7, "http://bad.net/ok/1"), (8, "http://bad.net/x")], "page_id long, url string")
+    rules = spark.createDataFrame([("block", "bad.net", "/"), ("allow", "bad.net", "/ok/")], "verdict string, host string, path string")
+    links = spark.createDataFrame(
+        [("http://free.net/y", "http://bad.net/x"), ("https://new.net/z", "http://free.net/y"), ("https://new.net/z", "http://bad.net/ok/1")],
+        "url string, other string")
+    found = {r.page_id: (r.rule, r.verdict) for r in urls.judge_urls(pages, rules, links).collect()}
+    assert found == {1: ("bad.net/", "block"), 2: ("bad.net/", "block"), 3: (None, "allow"), 4: (None, "allow"), 5: (None, "allow"),
+                     6: (None, "allow"), 7: ("bad.net/ok/", "allow"), 8: ("bad.net/", "block")}
+
+
+def test_token_counts_equal_the_tokenizer(spark, texts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    more = [(99, "It's <|endoftext|> 12 km ΑΣ Σ\x1cx é ́", "s")]
+    encode = tokens.load_counter(path)
+    found = tokens.count_tokens(spark.createDataFrame(texts + more, DOCS), path).collect()
+    want = [(i, len((t or "").encode()), encode([t or ""])[0]) for i, t, _ in texts + more]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, want))
+
+
+def test_nearest_vectors_equal_all_products(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(300)]
+    rows += [(0, rows[0][1]), (301, None), (302, [None] * 8), (303, [float("nan")] * 8), (304, []), (None, rows[1][1]), (305, rows[5][1])]
+    found = topk.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 50 == 0, k=4).collect()
+    ok = [(i, np.floor(1024 * np.array(v, np.float32).astype(float)).astype(int)) for i, v in rows[:301] + rows[-1:]]
+    want = []
+    for n, (i, v) in enumerate(ok):
+        if i % 50 == 0:
+            best = sorted((-int(v @ w), j) for m, (j, w) in enumerate(ok) if m != n)[:4]
+            want += [(i, rank + 1, j, -s) for rank, (s, j) in enumerate(best)]
+    assert sorted(map(tuple, found)) == sorted(want)
+
+
+def test_reworded_benchmark_items_are_found_if_their_values_agree(spark):
+    item = "Tom buys 5 apples for 3 dollars and later sells 5 apples to his old friend Anna near the market"
+    changed = item.replace("Tom", "Bob").replace("5", "9").replace("Anna", "Lucy")
+    crossed = item.replace("sells 5", "sells 8")
+    docs = [(1, words(30, 7) + " " + item + " " + words(9, 8)), (2, changed), (3, crossed), (4, words(90, 9)), (5, None), (6, "")]
+    found = benchmarks.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(7, item), (8, None)], "item_id long, text string")
+    ).collect()
+    assert {(r.doc_id, r.item_id, r.changed) for r in found if r.coverage == 1} == {(1, 7, False), (2, 7, True)}
+
+
+def test_disguised_words_count_as_toxic(spark):
+    """The insults and their disguises are made up for this test."""
+    plain = [words(20, i) + " the people walk and the river is wide" for i in range(240)]
+    bad = ["zorkel", "blimfat"]
+    rows = [(i, f"{t} you {bad[i // 4 % 2]} and {bad[i // 8 % 2]}" if i % 4 == 0 else t) for i, t in enumerate(plain)]
+    labels = [(i, int(i % 4 == 0)) for i in range(200)]
+    new = [(900, "you z0rk3l now"), (901, "such a b l i m f a t here"), (902, "zoooorkel"), (903, "the river is wide"), (904, None), (905, "")]
+    scores = toxicity.score_toxicity(
+        spark.createDataFrame(rows + new, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"), ["doc_id"]
+    )
+    found = {r.doc_id: r.score >= 0.5 for r in scores.collect()}
+    assert [found[i] for i in range(900, 906)] == [True, True, True, False, False, False]
+    assert all(found[i] == (i % 4 == 0) for i in range(200, 240))
+
+
+def test_recurrent_gradients_equal_finite_differences():
+    net = language_model.Gru(5, 4)
+    net.w = {k: w.astype(float) for k, w in net.w.items()}
+    texts = [np.array([1, 2, 3, 0]), np.array([4, 0])]
+    before, after, live, _ = next(language_model.windows(texts))
+    loss, grads, _ = net.gradients(before, after, live, np.zeros((2, 4)))
+    assert loss == pytest.approx(-net.score(texts).sum(), rel=1e-5)
+    for name, w in net.w.items():
+        spot = tuple(np.unravel_index(3, w.shape))
+        w[spot] += 1e-5
+        up = net.gradients(before, after, live, np.zeros((2, 4)))[0]
+        w[spot] -= 2e-5
+        down = net.gradients(before, after, live, np.zeros((2, 4)))[0]
+        w[spot] += 1e-5
+        assert grads[name][spot] == pytest.approx((up - down) / 2e-5, rel=1e-3, abs=1e-6)
+
+
+def test_language_model_beats_word_frequencies_on_unseen_texts(spark):
+    themes = [[f"{t}{i}" for i in range(40)] for t in "xyz"]
+    rng = random.Random(3)
+    docs = [(i, " ".join(rng.choices(themes[i % 3], k=60))) for i in range(300)] + [(999, None), (1000, "unseen words")]
+    scored = language_model.score_documents(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") % 10 != 1).toPandas()
+    held = scored[(scored.doc_id % 10 == 1) & (scored.doc_id < 300)]
+    assert (held.score > held.base_score + 5).all()
+    last = scored.set_index("doc_id").loc[1000]
+    assert (last.n_tokens, last.n_known) == (3, 3) and np.isfinite(last.score)
+
+
+def test_roles_are_recovered_and_rendered(spark):
+    """Made-up chats in which some turns have no speaker marker."""
+    rng = random.Random(4)
+    rows = []
+    for i in range(200):
+        lines, states = [], []
+        for turn in range(4):
+            role = 1 + turn % 2
+            mark = ("User: ", "Bot: ")[role - 1] if turn == 0 or rng.random() < 0.9 else ""
+            lines += [mark + (words(4, i + turn) + "?" if role == 1 else words(25, i + turn)), words(20, i)]
+            states += [role, role + 3]
+        rows.append((i, "\n".join(lines), states))
+    raw = spark.createDataFrame([*rows, (500, None, None), (501, " \n", None)], "conv_id long, transcript string, states array<int>")
+    parsed = transcripts.parse_transcripts(raw, transcripts.fit_roles(raw.where("conv_id < 100"))).collect()
+    right = [[t.role for t in r.turns] == ["user", "assistant"] * 2 for r in parsed if 100 <= r.conv_id < 500]
+    assert sum(right) >= 0.9 * len(right)
+    assert all(r.chat.count("<|end|>") == len(r.turns) for r in parsed)
+    assert {r.conv_id for r in parsed if not r.turns} == {500, 501}
