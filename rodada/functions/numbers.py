@@ -36,7 +36,7 @@ def parse_integer(col: ColumnOrName, thousands: str | None = ",") -> Column:
     c = F.trim(as_col(col))
     if thousands:
         c = F.regexp_replace(c, F.lit(thousands), F.lit(""))
-    return F.when(c.rlike(r"^[+-]?[0-9]{1,18}$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("bigint"))
 
 
 def safe_pct(part: ColumnOrName, whole: ColumnOrName, digits: int | None = 2) -> Column:

@@ -131,7 +131,7 @@ def recode_strict(col: ColumnOrName, mapping: dict[str, str], what: str = "value
 def digits_to_long(col: ColumnOrName) -> Column:
     """Text made only of digits read as a number (leading zeros ignored); otherwise null."""
     c = F.trim(as_col(col))
-    return F.when(c.rlike("^[0-9]{1,18}$"), c.try_cast("bigint"))
+    return F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint"))
 
 
 def regex_search(col: ColumnOrName, pattern: str) -> Column:

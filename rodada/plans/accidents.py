@@ -30,7 +30,6 @@ from rodada.operators.counting import (
     with_share,
 )
 from rodada.operators.geo import polygon_centroids
-from rodada.operators.joins import broadcast_if_small
 from rodada.operators.stats import describe_columns
 from rodada.plans import sql_fragments as sqlf
 from rodada.plans.common import borough_keys, load, write_table
@@ -96,13 +95,13 @@ def clean_accidents(raw: DataFrame, borough_table: DataFrame) -> DataFrame:
     """
     keys = borough_keys(borough_table).select(F.col("key").alias("_bkey"), F.col("nomgeo").alias("_borough"))
     with_key = raw.withColumn("_bkey", F.trim(F.col("alcaldia")))
-    joined = with_key.join(broadcast_if_small(keys), "_bkey", "left")
+    joined = with_key.join(keys, "_bkey", "left")
     borough = F.when(F.col("alcaldia").isNull(), F.lit(None).cast("string")).when(
         F.col("_borough").isNull(), F.raise_error(F.concat(F.lit("unknown borough: "), F.col("alcaldia")))
     ).otherwise(F.col("_borough"))
     lon, lat = F.col("coordenada"), F.col("coordena_1")
     located = lon.isNotNull() & lat.isNotNull() & (lon != 0) & (lat != 0)
-    age = F.when(F.col("edad_lesio").rlike("^[0-9]{1,9}$"), F.col("edad_lesio").cast("int"))
+    age = F.when(F.col("edad_lesio").rlike("^[0-9]+$"), F.col("edad_lesio").try_cast("int"))
     return joined.select(
         F.col("ID").cast("bigint").alias("accident_id"),
         "no_folio",
@@ -205,7 +204,7 @@ def accident_borough_condition_stack(spark: SparkSession, data_dir: str) -> Data
         "_bkey", "condicion"
     ).agg(F.count(F.lit(1)).alias("n"))
     keys = borough_keys(boroughs(spark, data_dir)).select(F.col("key").alias("_bkey"), F.col("nomgeo").alias("borough"))
-    counts = per_name.join(broadcast_if_small(keys), "_bkey", "inner").groupBy(
+    counts = per_name.join(keys, "_bkey", "inner").groupBy(
         "borough", F.col("condicion").alias("condition")
     ).agg(F.sum("n").alias("n"))
     dense = dense_cross_tab(counts, "borough", "condition")
@@ -235,7 +234,7 @@ def accident_injury_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accident_age_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent known ages of injured cyclists."""
-    age = F.when(F.col("edad_lesio").rlike("^[0-9]{1,9}$"), F.col("edad_lesio").cast("int"))
+    age = F.when(F.col("edad_lesio").rlike("^[0-9]+$"), F.col("edad_lesio").try_cast("int"))
     counts = value_counts(accidents(spark, data_dir), age, "age", "n")
     return top_k(counts, [F.col("n").desc(), F.col("age").asc()], 10).select("rank", "age", "n")
 
@@ -336,7 +335,7 @@ def road_accident_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_integer("numero_de_accidentes").alias("n_accidents"),
     )
     names = borough_keys(boroughs(spark, data_dir)).select("key", F.col("nomgeo").alias("borough"))
-    joined = keyed.join(broadcast_if_small(names), "key", "left")
+    joined = keyed.join(names, "key", "left")
     ranked = small_rank(joined, [F.col("n_accidents").desc_nulls_last(), F.col("borough").asc_nulls_last()])
     return ranked.select("borough", "n_accidents", "rank")
 

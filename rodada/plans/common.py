@@ -21,12 +21,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     """Write a result as Parquet, optionally partitioned.
 
     By default an existing table is never replaced; pass ``mode="overwrite"``
-    to replace it (partitioned tables then replace only the partitions the
-    result holds, so a rerun after a stop rewrites the same partitions).
+    to replace it whole, so no partition of an earlier result survives.
     """
-    if mode == "overwrite" and partition_by:
-        df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

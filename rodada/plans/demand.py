@@ -12,8 +12,6 @@ without validation gain rather than after fifty such rounds.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +20,9 @@ from pyspark.sql import types as T
 from rodada.functions.timefn import calendar_columns
 from rodada.operators.counting import top_k
 from rodada.operators.forecast import assemble, fit_boosted_trees, rmse, time_split
+from rodada.operators.stats import box_stats
 from rodada.plans.common import write_table
-from rodada.plans.trips import hourly_demand_series
+from rodada.plans.trips import HOURLY_DEMAND_SERIES_SQL, hourly_demand_series
 from rodada.sources.tables import table_path
 
 FEATURES = ["dayofyear", "hour", "dayofweek", "quarter", "month", "year"]
@@ -50,6 +49,35 @@ def demand_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def demand_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How hourly departures spread at each hour of the day and in each month of the year."""
+    calendar = calendar_columns("ts")
+    series = hourly_demand_series(spark, data_dir).select(
+        F.explode(F.array(*(F.struct(F.lit(name).alias("feature"), calendar[name].cast("int").alias("value")) for name in ("hour", "month")))).alias("at"),
+        "n_trips",
+    )
+    stats = box_stats(series, "n_trips", "at")
+    return stats.select("at.feature", "at.value", *(c for c in stats.columns if c != "at"))
+
+
+DEMAND_BOX_STATS_SQL = f"""
+WITH series AS ({HOURLY_DEMAND_SERIES_SQL}),
+v AS (
+  SELECT 'hour' AS feature, CAST(hour(ts) AS INTEGER) AS value, n_trips AS v FROM series
+  UNION ALL SELECT 'month', CAST(month(ts) AS INTEGER), n_trips FROM series
+),
+q AS (
+  SELECT feature, value, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+         quantile_cont(v, 0.75) AS q3 FROM v GROUP BY ALL
+)
+SELECT feature, value, n, q1, median, q3,
+       least(q1, min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1))) AS whisker_low,
+       greatest(q3, max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1))) AS whisker_high,
+       count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS n_outliers
+FROM v JOIN q USING (feature, value) GROUP BY feature, value, n, q1, median, q3
+"""
+
+
 def split_label(ts: str = "ts"):
     """``train`` before the validation start, ``valid`` until the test start, ``test`` after."""
     return time_split(ts, train_end=TEST_START, valid_start=VALID_START)
@@ -79,13 +107,11 @@ def fit_forecaster(train: DataFrame) -> GBTRegressionModel:
 
 
 def _input_key(spark: SparkSession, data_dir: str) -> tuple:
-    path = table_path(data_dir, "bike_trips")
-    try:
-        st = os.stat(path)
-        stamp = (st.st_mtime_ns, st.st_size)
-    except OSError:
-        stamp = None
-    return (spark.sparkContext.applicationId, os.path.abspath(path), stamp)
+    """The session and the input's files with their sizes and times, as Spark lists them on any storage."""
+    files = spark.read.parquet(table_path(data_dir, "bike_trips")).select(
+        "_metadata.file_path", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time").alias("at")
+    )
+    return (spark.sparkContext.applicationId, *sorted(map(tuple, files.distinct().collect())))
 
 
 def demand_model(spark: SparkSession, data_dir: str) -> tuple[GBTRegressionModel, DataFrame]:
@@ -113,13 +139,19 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions(spark, data_dir)
 
 
-def run_demand_forecast(spark: SparkSession, data_dir: str, model_path: str, output: str) -> None:
-    """Fit, save the model, and write the series with predictions joined by hour."""
+def run_demand_forecast(
+    spark: SparkSession, data_dir: str, model_path: str, output: str, mode: str = "errorifexists"
+) -> None:
+    """Fit, save the model, and write the series with predictions joined by hour.
+
+    An existing model or table is replaced only with ``mode="overwrite"``.
+    """
     model, prepared = demand_model(spark, data_dir)
-    model.write().overwrite().save(model_path)
+    writer = model.write()
+    (writer.overwrite() if mode == "overwrite" else writer).save(model_path)
     series = prepared.select("ts", F.col("n_trips").cast("bigint"), "split")
     joined = series.join(predictions(spark, data_dir).select("ts", "prediction"), "ts", "left")
-    write_table(joined.withColumn("date", F.to_date("ts")), output, ["date"])
+    write_table(joined.withColumn("date", F.to_date("ts")), output, ["date"], mode)
 
 
 def forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,7 +95,7 @@ def current_from_summary(summary: DataFrame) -> DataFrame:
     return summary.where(F.col("u").isNotNull()).select(
         "short_name",
         digits_to_long("u.station_id").alias("station_id"),
-        F.trim(F.col("u.name")).alias("name"),
+        F.regexp_replace("u.name", r"^\s+|\s+$", "").alias("name"),
         F.col("u.lat").alias("lat"),
         F.col("u.lon").alias("lon"),
         F.col("u.capacity").alias("capacity"),

@@ -202,6 +202,13 @@ def survey_place_flow_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow_graph(group_counts(rows, ["source", "target"], "n"))
 
 
+def survey_municipality_flow_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Node-numbered flow from origin to destination municipality, for a flow diagram."""
+    return flow_graph(survey_od_flows(spark, data_dir).where("origin IS NOT NULL AND destination IS NOT NULL").select(
+        F.col("origin").alias("source"), F.col("destination").alias("target"), "n"
+    ))
+
+
 def likert_table(answers: DataFrame) -> DataFrame:
     """Count and share of each fixed answer level per Likert question (0 for unseen levels)."""
     long = answers.select(
@@ -344,6 +351,17 @@ SELECT CAST(src.source_id AS INTEGER) AS source_id, CAST(tgt.target_id AS INTEGE
 FROM e JOIN src ON e.source = src.source JOIN tgt ON e.target = tgt.target
 """
 
+SURVEY_MUNICIPALITY_FLOW_GRAPH_SQL = f"""
+WITH {_BOOK},
+e AS (SELECT munori AS source, mundes AS target, count(*) AS n FROM ({_decoded_sql(['munori', 'mundes'])})
+      WHERE munori IS NOT NULL AND mundes IS NOT NULL GROUP BY 1, 2),
+src AS (SELECT source, row_number() OVER (ORDER BY source) - 1 AS source_id FROM (SELECT DISTINCT source FROM e)),
+tgt AS (SELECT target, row_number() OVER (ORDER BY min(source), target) - 1 + (SELECT count(*) FROM src) AS target_id
+        FROM e GROUP BY target)
+SELECT CAST(source_id AS INTEGER) AS source_id, CAST(target_id AS INTEGER) AS target_id, source, target, n
+FROM e JOIN src USING (source) JOIN tgt USING (target)
+"""
+
 _LIKERT = """
 long AS (
   SELECT 'p14_1' AS question, p14_1 AS code FROM cyclist_survey UNION ALL

@@ -18,7 +18,6 @@ from rodada.functions.numbers import round_half_even
 from rodada.functions.text import digits_to_long
 from rodada.functions.timefn import parse_dmy_hms, parse_dmy_hour
 from rodada.operators.counting import group_counts, top_k
-from rodada.operators.joins import broadcast_if_small
 from rodada.operators.stats import auto_histogram, box_stats
 from rodada.plans import sql_fragments as sqlf
 from rodada.plans.common import load, write_table
@@ -82,7 +81,6 @@ def _known(trips: DataFrame, codes: DataFrame, id_col: str, flag: str) -> DataFr
 
 def validate_trips(typed: DataFrame, codes: DataFrame) -> DataFrame:
     """Add ``valid`` and, for invalid trips, the first ``reason`` that rules them out."""
-    codes = broadcast_if_small(codes)
     flagged = _known(_known(typed, codes, "origin_id", "_o_ok"), codes, "destination_id", "_d_ok")
     reason = (
         F.when(~F.col("_o_ok"), F.lit("unknown_origin"))
@@ -120,9 +118,9 @@ def run_trip_log_ingest(
     """Production ingest of raw monthly CSV files into the partitioned trip table.
 
     The file name and modification time stand in for ``source_file`` and
-    ``loaded_at``. With ``mode="overwrite"`` both outputs are written with
-    dynamic partition overwrite, so a rerun after a stop rewrites the same
-    partitions with the same rows. The typed trips are checkpointed to the
+    ``loaded_at``. The raw files hold the whole history, so with
+    ``mode="overwrite"`` both tables are replaced whole: a trip that became valid
+    leaves the quarantine, and one whose date was corrected leaves its old day. The typed trips are checkpointed to the
     shared checkpoint folder first, so the two writes do not recompute them.
     """
     from rodada.sources.csv import read_trip_files
@@ -193,9 +191,8 @@ def quality_flags(raw: DataFrame, codes: DataFrame) -> DataFrame:
         parse_dmy_hms("departure_date", "departure_time").alias("_dep"),
         parse_dmy_hms("arrival_date", "arrival_time").alias("_arr"),
     )
-    known = broadcast_if_small(codes)
-    with_o = typed.join(known.select(F.col("station_id").alias("_o"), F.lit(True).alias("_o_ok")), "_o", "left")
-    with_d = with_o.join(known.select(F.col("station_id").alias("_d"), F.lit(True).alias("_d_ok")), "_d", "left")
+    with_o = typed.join(codes.select(F.col("station_id").alias("_o"), F.lit(True).alias("_o_ok")), "_o", "left")
+    with_d = with_o.join(codes.select(F.col("station_id").alias("_d"), F.lit(True).alias("_d_ok")), "_d", "left")
     bad_o = F.col("origin_station").isNotNull() & F.col("_o_ok").isNull()
     bad_d = F.col("destination_station").isNotNull() & F.col("_d_ok").isNull()
     secs = F.timestamp_diff("SECOND", F.col("_dep"), F.col("_arr"))
@@ -303,7 +300,6 @@ def with_distances(trips: DataFrame, feed: DataFrame) -> DataFrame:
     located = current_stations(feed).select(
         digits_to_long("short_name").alias("sid"), "lat", "lon"
     ).where(F.col("sid").isNotNull())
-    located = broadcast_if_small(located)
     o = located.select(F.col("sid").alias("origin_id"), F.col("lat").alias("o_lat"), F.col("lon").alias("o_lon"))
     d = located.select(
         F.col("sid").alias("destination_id"), F.col("lat").alias("d_lat"), F.col("lon").alias("d_lon")

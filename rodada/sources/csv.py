@@ -65,11 +65,12 @@ def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
         .schema(_as_text(delivered))
         .csv(path)
     )
-    mtime = F.date_format(F.col("_metadata.file_modification_time"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    # Seconds since 1970 are the same in every session zone.
+    seconds = (F.unix_micros("_metadata.file_modification_time") / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
     files = raw.select(
         "*",
         F.col("_metadata.file_name").alias("source_file"),
-        F.to_timestamp_ntz(mtime).alias("loaded_at"),
+        (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)).alias("loaded_at"),
     )
     typed = typed_from_text(files, delivered, keep=["source_file", "loaded_at"])
     return typed.select(*[f.name for f in BIKE_TRIPS.fields])

@@ -30,7 +30,7 @@ def read_station_feed(spark: SparkSession, path: str) -> DataFrame:
     )
     out = raw.select(
         F.xxhash64(F.col("_file")).alias("snapshot_id"),
-        F.to_timestamp_ntz(F.from_unixtime(F.col("last_updated"), "yyyy-MM-dd HH:mm:ss")).alias("last_updated"),
+        (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs="last_updated")).alias("last_updated"),
         "ttl", "version", "data",
     )
     return out.select(*[f.name for f in STATION_FEED.fields])

@@ -38,7 +38,9 @@ def feed_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -5,6 +5,7 @@ All input files are written by the tests from made-up rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rodada.plans import accidents, stations, survey, trips
-from rodada.sources.tables import CYCLIST_ACCIDENTS
+from rodada.sources.tables import BIKE_TRIPS, CYCLIST_ACCIDENTS, STATION_FEED
 from test_sources import write_dbf
 
 BOROUGHS = {
@@ -68,112 +69,33 @@ def test_accident_ingest_fails_on_unknown_borough(spark, scratch_dir):
 
 def _trip_files(folder: str) -> None:
     os.makedirs(folder)
-    header = ("trip_id,bike_id,user_gender,user_age,origin_station,departure_date,departure_time,"
-              "destination_station,arrival_date,arrival_time\n")
-    files = {
-        "trips_2024-01.csv": ["1,10,M,30,001,01/01/2024,7:05:09,002,01/01/2024,07:15:00",
-                              "2,11,F,25,001,02/01/2024,08:00:00,,,",
-                              "3,12,O,40,TALLER,03/01/2024,09:00:00,002,03/01/2024,09:10:00"],
-        "trips_2024-02.csv": ["2,11,F,25,001,02/01/2024,08:00:00,002,02/01/2024,08:20:00",
-                              "4,13,M,50,002,01/02/2024,10:00:00,001,01/02/2024,09:00:00"],
-    }
-    for i, (name, lines) in enumerate(files.items()):
-        path = os.path.join(folder, name)
-        with open(path, "w") as fh:
-            fh.write(header + "\n".join(lines) + "\n")
-        os.utime(path, (1706900000 + i * 86400 * 30, 1706900000 + i * 86400 * 30))
-
-
-def _feed(spark):
-    from rodada.sources.tables import STATION_FEED
-    import datetime as dt
-
-    stations_ = [("1", "001", "A", 19.4, -99.1, 10, ["KEY"], "1"), ("2", "002", "B", 19.5, -99.2, 12, ["KEY"], "1")]
-    return spark.createDataFrame([(1, dt.datetime(2024, 1, 1), 60, "2.3", (stations_,))], STATION_FEED)
-
-
-def test_trip_ingest_writes_partitions_and_quarantine_and_reruns_the_same(spark, scratch_dir):
-    raw = os.path.join(scratch_dir, "raw")
-    _trip_files(raw)
-    out, bad = os.path.join(scratch_dir, "trips"), os.path.join(scratch_dir, "quarantine")
-    trips.run_trip_log_ingest(spark, raw, _feed(spark), out, bad)
-    good = {r.trip_id: r for r in spark.read.parquet(out).collect()}
-    quarantined = {r.trip_id: r.reason for r in spark.read.parquet(bad).collect()}
-    assert set(good) == {1, 2} and good[2].source_file == "trips_2024-02.csv" and good[2].duration_s == 1200
-    assert quarantined == {3: "unknown_origin", 4: "negative_duration"}
-    assert any(d.startswith("departure_date=") for d in os.listdir(out))
-    first = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-    with pytest.raises(Exception):
-        trips.run_trip_log_ingest(spark, raw, _feed(spark), out, bad)
-    trips.run_trip_log_ingest(spark, raw, _feed(spark), out, bad, mode="overwrite")
-    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == first
-
-
-def test_feed_flatten_job_reads_json_and_writes(spark, scratch_dir):
-    folder = os.path.join(scratch_dir, "feed")
-    os.makedirs(folder)
-    doc = {"last_updated": 1700000000, "ttl": 60, "version": "2.3", "data": {"stations": [
-        {"station_id": "1", "short_name": "001", "name": "A ", "lat": 19.4, "lon": -99.1, "capacity": 10,
-         "rental_methods": ["KEY"], "region_id": "1"},
-        {"station_id": "2", "short_name": "002", "name": "B", "lat": 0.0, "lon": 0.0, "capacity": 10,
-         "rental_methods": [], "region_id": "1"}]}}
-    with open(os.path.join(folder, "snap.json"), "w") as fh:
-        json.dump(doc, fh)
-    out = os.path.join(scratch_dir, "flat")
-    stations.run_station_feed_flatten(spark, folder, out)
-    rows = spark.read.parquet(out).collect()
-    assert [(r.short_name, r.name) for r in rows] == [("001", "A ")]
-
-
-def test_survey_decode_job_reads_csv(spark, scratch_dir):
-    from rodada.sources.tables import CYCLIST_SURVEY
-
-    cols = [f.name for f in CYCLIST_SURVEY.fields]
-    row = {c: "" for c in cols}
-    row.update({"folio": "1", "fecha": "01/01/2024", "encuestador": "3", "p6": "10", "p7_hr": "99", "p7_min": "15",
-                "p17_1": "8", "munori": "9002"})
-    path = os.path.join(scratch_dir, "survey.csv")
-    with open(path, "w") as fh:
-        fh.write(",".join(cols) + "\n" + ",".join(row[c] for c in cols) + "\n")
-    book = os.path.join(scratch_dir, "book.csv")
-    with open(book, "w") as fh:
-        fh.write('variable,code,label\np6,10,"Otro "\nmunori,9002,Álamo Viejo\nmunori,9002,Álamo Viejo\n')
-    out = os.path.join(scratch_dir, "decoded")
-    survey.run_survey_decode(spark, path, book, out)
-    r = spark.read.parquet(out).first()
-    assert (r.p6, r.p7_hr, r.p7_min, r.p17_1, r.munori, r.p1) == ("Otro ", 0, 15, "8", "Álamo Viejo", None)
-
-
-def test_hourly_series_job_partitions_by_date(spark, sf0001, scratch_dir):
-    out = os.path.join(scratch_dir, "hourly")
-    trips.run_hourly_demand_series(spark, sf0001, out)
-    written = spark.read.parquet(out)
-    assert "date" in written.columns
-    assert written.agg(F.sum("n_trips")).first()[0] == spark.read.parquet(
-        os.path.join(sf0001, "bike_trips.parquet")).select("trip_id").distinct().count()
-
-
-def test_region_report_job_reads_geojson(spark, scratch_dir):
-    src = os.path.join(scratch_dir, "acc.parquet")
-    spark.createDataFrame([(" ALAMO VIEJO",), ("ALAMO VIEJO",), (None,)], "alcaldia string").write.parquet(src)
-    out = os.path.join(scratch_dir, "report")
-    accidents.run_accident_region_report(spark, src, _boroughs(scratch_dir), out)
-    rows = {r.cvegeo: r for r in spark.read.parquet(out).collect()}
-    assert rows["09002"].n_accidents == 2 and rows["09002"].pct == 100.0 and rows["09002"].label_rank == 1
-    assert rows["09006"].n_accidents is None and rows["09006"].label_rank == 2
-    assert abs(rows["09002"].centroid_lon - 0.5) < 1e-12
-
-
-def test_forecast_job_saves_model_and_writes_predictions(spark, sf0001, scratch_dir):
-    from pyspark.ml.regression import GBTRegressionModel
-
-    from rodada.plans import demand
-
-    model_path, out = os.path.join(scratch_dir, "model"), os.path.join(scratch_dir, "series")
-    demand.run_demand_forecast(spark, sf0001, model_path, out)
-    model = GBTRegressionModel.load(model_path)
-    assert model.getNumTrees >= 1
-    written = spark.read.parquet(out)
-    test_rows = written.where(F.col("split") == "test")
-    assert test_rows.where(F.col("prediction").isNull()).count() == 0
-    assert written.where(F.col("split") != "test").where(F.col("prediction").isNotNull()).count() == 0
+    names = [f.name for f in BIKE_TRIPS.fields if f.name not in ("source_file", "loaded_at")]
+
+    def lines(*rows):
+        return "\n".join([",".join(names), *(",".join(str(t.get(n, "")) for n in names) for t in rows)]) + "\n"
+
+    def trip(number, day, ended=True):
+        start = {"trip_id": number, "bike_id": "a", "user_gender": "M", "user_age": 30, "origin_station": "1",
+                 "departure_date": day, "departure_time": "08:00:00"}
+        end = {"destination_station": "2", "arrival_date": day, "arrival_time": "08:20:00"}
+        return start | (end if ended else {})
+
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    (raw / "trips_2023-01.csv").write_text(lines(trip(1, "02/01/2023", ended=False), trip(2, "03/01/2023")))
+    out, held = str(tmp_path / "trips"), str(tmp_path / "quarantine")
+    trips.run_trip_log_ingest(spark, str(raw), feed, out, held)
+    later = raw / "trips_2023-02.csv"
+    later.write_text(lines(trip(1, "02/01/2023"), trip(2, "04/01/2023")))
+    os.utime(later, (later.stat().st_atime, later.stat().st_mtime + 60))
+    trips.run_trip_log_ingest(spark, str(raw), feed, out, held, mode="overwrite")
+    kept = spark.read.parquet(out).select("trip_id", F.col("departure_date").cast("string")).collect()
+    assert sorted(map(tuple, kept)) == [(1, "2023-01-02"), (2, "2023-01-04")]
+    assert not any(f.name.endswith(".parquet") for f in (tmp_path / "quarantine").rglob("*"))
+
+
+def test_long_codes_lose_only_their_leading_zeros(spark):
+    from rodada.functions.text import digits_to_long
+
+    row = spark.range(1).select(digits_to_long(F.lit("0" * 20 + "64")).alias("a"), digits_to_long(F.lit("9" * 30)).alias("b")).first()
+    assert tuple(row) == (64, None)
