@@ -5,10 +5,11 @@ only be similar if the first few of each have one in common. Documents with equa
 prefix and set size form one group, so copies are searched once. Groups that share a
 prefix shingle are candidates; their members are compared on whole sets.
 
-The search runs in two passes so that a family of thousands of near copies needs about
-one comparison for each member: first every member is compared with the one group it
-shares most prefix shingles with among the first groups of those shingles' lists; then
-all candidates that are not connected yet are compared.
+The search runs in passes so that a family of thousands of near copies needs about one
+comparison for each member: first every member is compared with the one group it shares
+most prefix shingles with among the first groups of those shingles' lists, then with one
+member of each other component in its lists, and at last all candidates that are not
+connected yet are compared.
 """
 
 from __future__ import annotations
@@ -219,25 +220,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = staged(_linked(docs, to_lead.union(to_first), chosen), "links")
 
     # Whatever may still connect: pairs from one list, or one group, in different components.
-    groups = connected_components(links)
-    placed = chosen.join(groups, "node", "left").select(
-        "node", "grp", F.coalesce("component", "node").alias("component")
-    )
-    listed = lists.select("shingle", "grp", "n").union(
-        chosen.select(F.col("grp").alias("shingle"), "grp", "n")
-    ).join(placed, "grp")
-    open_lists = listed.withColumns(
-        {"_low": F.min("component").over(token), "_high": F.max("component").over(token)}
-    ).where("_low < _high").select("shingle", "node", "n", "component")
-    open_lists = staged(open_lists, "open")
-    rest = (
-        open_lists.alias("x").join(open_lists.alias("y"), "shingle")
-        .where(F.expr("x.component < y.component") & _similar_sizes("x.n", "y.n"))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    )
-    links = links.union(_linked(docs, rest, chosen))
+    # First each member meets one member of every other component in its list, so that two
+    # large components are joined by few comparisons; then all pairs that are still apart.
+    for everyone in (False, True):
+        placed = chosen.join(connected_components(links), "node", "left").select(
+            "node", "grp", F.coalesce("component", "node").alias("component")
+        )
+        listed = lists.select("shingle", "grp", "n").union(
+            chosen.select(F.col("grp").alias("shingle"), "grp", "n")
+        ).join(placed, "grp")
+        apart = staged(
+            listed.withColumns({"_low": F.min("component").over(token), "_high": F.max("component").over(token)})
+            .where("_low < _high").select("shingle", "node", "n", "component"), "apart",
+        )
+        others = apart if everyone else apart.groupBy("shingle", "component").agg(
+            F.min(F.struct("node", "n")).alias("_one")
+        ).select("shingle", "component", "_one.*")
+        met = F.expr("x.component < y.component" if everyone else "x.component <> y.component")
+        rest = (
+            apart.alias("x").join(others.alias("y"), "shingle").where(met & _similar_sizes("x.n", "y.n"))
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+        )
+        links = staged(links.union(_linked(docs, rest, chosen)), "links")
 
-    groups = connected_components(staged(links, "all-links"))
+    groups = connected_components(links)
     smallest = groups.join(chosen, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = groups.join(smallest, "component").select("node", "component_id")
     named = chosen.join(named, "node", "left").select(
