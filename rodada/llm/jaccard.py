@@ -3,13 +3,13 @@
 Prefix filtering: with the shingles of every set in one fixed order, two sets can
 only be similar if the first few of each have one in common. Documents with equal
 prefix and set size form one group, so copies are searched once. Groups that share a
-prefix shingle are candidates; their members are compared on whole sets.
+prefix shingle are candidates if enough shingles follow it in both, so a passage that
+many otherwise different documents hold makes no candidates of them. Members of
+candidate groups are compared on whole sets.
 
-The search runs in passes so that a family of thousands of near copies needs about one
-comparison for each member: first every member is compared with the one group it shares
-most prefix shingles with among the first groups of those shingles' lists, then with one
-member of each other component in its lists, and at last all candidates that are not
-connected yet are compared.
+The search runs twice so that a family of thousands of near copies needs a few comparisons
+for each member: first candidates are compared with the next few of each list they are in,
+which connects nearly all of a family, then all candidates that are not connected yet.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ WORDS = 5
 PERCENT = 75
 # Shingles that are ordered last because many documents have them: a table of fixed size.
 COMMON = 65_536
+# Members of a list that each one is compared with first, whatever they are connected to.
+NEIGHBOURS = 16
 # Shingles a task gathers before it counts them.
 GATHERED = 4_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -139,8 +141,12 @@ def _profile(docs: DataFrame, common: np.ndarray) -> DataFrame:
     )
 
 
-def _similar_sizes(a: str, b: str) -> Column:
-    return F.expr(f"100 * least({a}, {b}) >= {PERCENT} * greatest({a}, {b})")
+def _can_be_similar(a: str, b: str) -> Column:
+    """Whether two sets whose first common shingle this is can have enough in common.
+
+    Each has ``n`` shingles, ``rest`` of them from this one on.
+    """
+    return F.expr(f"{100 + PERCENT} * least({a}rest, {b}rest) >= {PERCENT} * ({a}n + {b}n)")
 
 
 def _linked(docs: DataFrame, pairs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -197,51 +203,45 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     profiles = staged(_profile(docs, common_shingles(docs)), "profiles")
     full = profiles.where("n > 0")
     chosen = staged(full.groupBy("node").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("grp", "n", "sig"))), "nodes")
-    # Lists of the groups that share a prefix shingle; each list names its first group.
+    # Lists of the groups that share a prefix shingle.
+    # The smaller set of a similar pair has the shingle early, so a list without such a set is no use.
     token = Window.partitionBy("shingle")
     lists = staged(
         full.select("grp", "n", "prefix").dropDuplicates(["grp"])
-        .select("grp", "n", F.explode("prefix").alias("shingle"))
-        .withColumns({"lead": F.min(F.struct("grp", "n")).over(token), "many": F.count("*").over(token)})
-        .where("many > 1").select("shingle", "grp", "n", "lead"),
+        .select("grp", "n", F.posexplode("prefix").alias("at", "shingle")).withColumn("rest", F.expr("n - at"))
+        .withColumns({
+            "many": F.count("*").over(token), "early": F.max(_can_be_similar("", "")).over(token),
+        })
+        .where("many > 1 AND early").select("shingle", "grp", "n", "rest"),
         "lists",
     )
-    firsts = chosen.groupBy("grp").agg(F.min("node").alias("first"))
-    nearest = (
-        lists.where(F.expr("grp <> lead.grp") & _similar_sizes("n", "lead.n"))
-        .groupBy("grp", F.col("lead.grp").alias("lead")).count()
-        .groupBy("grp").agg(F.max(F.struct("count", "lead"))["lead"].alias("lead"))
+    # The sets of one group share all of its prefix: they make a list too.
+    alike = chosen.select(F.col("grp").alias("shingle"), "node", "n", F.col("n").alias("rest"))
+    firsts = chosen.groupBy("grp").agg(F.min("node").alias("node"))
+    following = token.orderBy("node").rowsBetween(1, NEIGHBOURS)
+    close = (
+        lists.join(firsts, "grp").select("shingle", "node", "n", "rest").union(alike)
+        .withColumn("next", F.collect_list(F.struct("node", "n", "rest")).over(following)).withColumn("y", F.explode("next"))
+        .where(_can_be_similar("", "y.")).select(F.col("node").alias("a"), F.col("y.node").alias("b")).distinct()
+    )
+    links = staged(_linked(docs, close, chosen), "links")
+
+    # Whatever may still connect: pairs from one list in different components.
+    placed = chosen.join(connected_components(links), "node", "left").select(
+        "node", "grp", F.coalesce("component", "node").alias("component")
+    )
+    apart = staged(
+        lists.join(placed, "grp").select("shingle", "node", "n", "rest", "component")
+        .union(alike.join(placed, "node").select("shingle", "node", "n", "rest", "component"))
+        .withColumns({"_low": F.min("component").over(token), "_high": F.max("component").over(token)})
+        .where("_low < _high").drop("_low", "_high"), "apart",
+    )
+    rest = (
+        apart.alias("x").join(apart.alias("y"), "shingle")
+        .where(F.expr("x.component < y.component") & _can_be_similar("x.", "y."))
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     )
-    members = chosen.select("node", "grp")
-    to_lead = members.join(nearest, "grp").join(
-        firsts.select(F.col("grp").alias("lead"), "first"), "lead"
-    ).select(F.col("node").alias("a"), F.col("first").alias("b"))
-    to_first = members.join(firsts, "grp").where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b"))
-    links = staged(_linked(docs, to_lead.union(to_first), chosen), "links")
-
-    # Whatever may still connect: pairs from one list, or one group, in different components.
-    # First each member meets one member of every other component in its list, so that two
-    # large components are joined by few comparisons; then all pairs that are still apart.
-    for everyone in (False, True):
-        placed = chosen.join(connected_components(links), "node", "left").select(
-            "node", "grp", F.coalesce("component", "node").alias("component")
-        )
-        listed = lists.select("shingle", "grp", "n").union(
-            chosen.select(F.col("grp").alias("shingle"), "grp", "n")
-        ).join(placed, "grp")
-        apart = staged(
-            listed.withColumns({"_low": F.min("component").over(token), "_high": F.max("component").over(token)})
-            .where("_low < _high").select("shingle", "node", "n", "component"), "apart",
-        )
-        others = apart if everyone else apart.groupBy("shingle", "component").agg(
-            F.min(F.struct("node", "n")).alias("_one")
-        ).select("shingle", "component", "_one.*")
-        met = F.expr("x.component < y.component" if everyone else "x.component <> y.component")
-        rest = (
-            apart.alias("x").join(others.alias("y"), "shingle").where(met & _similar_sizes("x.n", "y.n"))
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-        )
-        links = staged(links.union(_linked(docs, rest, chosen)), "links")
+    links = staged(links.union(_linked(docs, rest, chosen)), "links")
 
     groups = connected_components(links)
     smallest = groups.join(chosen, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
