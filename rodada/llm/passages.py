@@ -1,11 +1,15 @@
 """Remove passages that occur earlier in the corpus, found with suffix arrays.
 
 Every string of ``LENGTH`` bytes holds one anchor: of its ``GRAM``-byte pieces the one
-with the least hash. Equal strings have equal anchors at equal places, so anchors that
-occur once need no further look, and the text around the others is dealt out by anchor.
-Each task sorts the suffixes of its share in two stages: those smaller than their
-successor directly, the rest by one scan over the buckets of first bytes. Suffixes with
-``LENGTH`` common bytes are then neighbours, and all but the earliest are repeats.
+with the least hash. Neighbouring strings with one anchor form a segment. Equal strings
+have equal anchors at equal places, so a segment whose anchor occurs once needs no further
+look. Of equal segments all but the earliest are repeats as a whole; these are counted
+before they are shuffled, so a passage that very many documents hold stays cheap.
+
+What is left are different segments with one anchor, dealt out by it. Each task sorts the
+suffixes of its share in two stages: those smaller than their successor directly, the rest
+by one scan over the buckets of first bytes. Suffixes with ``LENGTH`` common bytes are then
+neighbours, and all but the earliest are repeats.
 """
 
 from __future__ import annotations
@@ -15,14 +19,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rodada.llm.staging import maybe_member, membership_filter, staged
+from rodada.llm.text import raw_texts
+
 LENGTH = 100
 GRAM = 24
 # Text of one suffix array; it grows only to finish an anchor.
 BLOCK = 1_000_000
-# An anchor met more often than this has its strings dealt out one by one, by their own hash.
+# An anchor with more different segments has their strings dealt out one by one, by their own hash.
 OFTEN = 50_000
 # Texts are hashed together up to this many bytes, below 2**24.
 CHUNK = 1_000_000
@@ -151,16 +158,9 @@ def suffix_array(data: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.concatenate([part for bucket in buckets for part in bucket])
 
 
-def _repeats(rows: dict[bytes, list[tuple]]) -> Iterator[tuple]:
-    """Covered byte ranges: key, doc_id, from, to. ``rows``: each segment's places, as order, key, doc_id, start."""
-    segments = list(rows)
-    firsts = []
-    for segment in segments:
-        places = rows[segment]
-        firsts.append(min(places))
-        for place in places:
-            if place[0] != firsts[-1][0] or place[3] != firsts[-1][3]:
-                yield place[1], place[2], place[3], place[3] + len(segment)
+def _repeats(segments: dict[bytes, tuple]) -> Iterator[tuple]:
+    """Covered byte ranges: id, key, from, to. ``segments``: each one's earliest place, as id, key, start."""
+    firsts = list(segments.values())
     data = np.frombuffer(b"".join(s + b"\xff" for s in segments), np.uint8)
     sizes = np.array([len(s) + 1 for s in segments])
     ends = np.cumsum(sizes)
@@ -174,10 +174,9 @@ def _repeats(rows: dict[bytes, list[tuple]]) -> Iterator[tuple]:
         live = np.flatnonzero(same)
         same[live] = words[order[live] + at] == words[order[live + 1] + at]
     group = np.concatenate([[0], np.cumsum(~same)])
-    rank = np.empty(len(segments), np.int64)
-    ranked = {o: i for i, o in enumerate(sorted({f[0] for f in firsts}))}
-    rank[:] = [ranked[f[0]] for f in firsts]
-    start = order - (ends - sizes)[owner[order]] + np.array([f[3] for f in firsts])[owner[order]]
+    ranked = {o: i for i, o in enumerate(sorted({f[:2] for f in firsts}))}
+    rank = np.array([ranked[f[:2]] for f in firsts])
+    start = order - (ends - sizes)[owner[order]] + np.array([f[2] for f in firsts])[owner[order]]
     by = np.lexsort((start, rank[owner[order]], group))
     ordered = group[by]
     earliest = np.concatenate([[True], ordered[1:] != ordered[:-1]])
@@ -186,15 +185,118 @@ def _repeats(rows: dict[bytes, list[tuple]]) -> Iterator[tuple]:
     covered = np.sort(order[by[late]])
     if len(covered):
         for run in np.split(covered, np.flatnonzero((np.diff(covered) > 1) | np.diff(owner[covered]).astype(bool)) + 1):
-            place = firsts[owner[run[0]]]
-            begin = int(run[0] - (ends - sizes)[owner[run[0]]]) + place[3]
-            yield place[1], place[2], begin, begin + len(run) - 1 + LENGTH
+            doc, key, at = firsts[owner[run[0]]]
+            begin = int(run[0] - (ends - sizes)[owner[run[0]]]) + at
+            yield doc, key, begin, begin + len(run) - 1 + LENGTH
+
+
+def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Covered byte ranges of segments that come by anchor and, within one, by place."""
+    held: dict[bytes, tuple] = {}
+    size, last = 0, None
+
+    def ranges(found: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*found, strict=True)) or [[], [], [], []]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "key", "start", "stop"])
+
+    for batch in batches:
+        later = []
+        for doc, key, at, anchor, segment in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
+            if anchor != last and size > BLOCK:
+                yield ranges(list(_repeats(held)))
+                held, size = {}, 0
+            last = anchor
+            place = (doc, key, at)
+            first = held.setdefault(segment, place)
+            if first is place:
+                size += len(segment)
+            elif first != place:
+                later.append((*place, at + len(segment)))
+        yield ranges(later)
+    if held:
+        yield ranges(list(_repeats(held)))
+
+
+def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The marked segments of each text, or each of their strings where ``split`` says so."""
+    for batch in batches:
+        rows, places, hashes, parts = [], [], [], []
+        for number, (text, marks) in enumerate(zip(raw_texts(batch), batch.column("marks").to_pylist(), strict=True)):
+            for mark in marks:
+                at, size = mark["at"], mark["size"]
+                for start in range(at, at + size - LENGTH + 1) if mark["split"] else (at,):
+                    part = text[start : start + (LENGTH if mark["split"] else size)]
+                    rows.append(number)
+                    places.append(start)
+                    parts.append(part)
+                    hashes.append(xxhash.xxh3_64_intdigest(part) - (1 << 63) if mark["split"] else mark["anchor"])
+        yield pa.RecordBatch.from_arrays(
+            [
+                *(batch.column(c).take(pa.array(rows, pa.int64())) for c in ("id", "key")),
+                pa.array(places, pa.int64()), pa.array(hashes, pa.int64()), pa.array(parts, pa.binary()),
+            ],
+            ["id", "key", "at", "anchor", "segment"],
+        )
+
+
+def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(anchors(raw_texts(batch))[3].view(np.int64))], ["anchor"])
+
+
+def _later_places(texts: DataFrame, often: int) -> DataFrame:
+    """``id``, ``key``, ``start``, ``stop``: byte ranges whose strings also start earlier."""
+    repeated = texts.select("text").mapInArrow(_list_anchors, "anchor long").groupBy("anchor").count().where("count > 1")
+    table = membership_filter(repeated, F.col("anchor"))
+
+    def list_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            whole = raw_texts(batch)
+            numbers, firsts, lasts, hashes = anchors(whole)
+            kept = maybe_member(table, hashes)
+            numbers, firsts, stops, hashes = numbers[kept], firsts[kept], lasts[kept] + LENGTH, hashes[kept]
+            contents = np.fromiter(
+                (xxhash.xxh3_64_intdigest(whole[i][a:b]) for i, a, b in zip(numbers.tolist(), firsts.tolist(), stops.tolist(), strict=True)),
+                np.uint64, len(numbers),
+            )
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *(batch.column(c).take(pa.array(numbers)) for c in ("id", "key")), pa.array(firsts), pa.array(stops - firsts),
+                    pa.array(hashes.view(np.int64)), pa.array(contents.view(np.int64)),
+                ],
+                ["id", "key", "at", "size", "anchor", "content"],
+            )
+
+    segments = staged(
+        texts.mapInArrow(list_segments, "id long, key long, at long, size long, anchor long, content long"), "segments"
+    )
+    different = staged(
+        segments.groupBy("anchor", "content").agg(F.min(F.struct("id", "key", "at", "size")).alias("first"), F.count("*").alias("met")),
+        "different-segments",
+    )
+    copies = (
+        segments.join(different.where("met > 1").select("anchor", "content", "first"), ["anchor", "content"])
+        .where("id != first.id OR key != first.key OR at != first.at")
+        .select("id", "key", F.col("at").alias("start"), (F.col("at") + F.col("size")).alias("stop"))
+    )
+    shared = different.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    marks = (
+        different.select("anchor", "first.*").join(shared, "anchor").groupBy("id", "key")
+        .agg(F.collect_list(F.struct("at", "size", "anchor", (F.col("kinds") > often).alias("split"))).alias("marks"))
+    )
+    overlaps = (
+        texts.join(marks, ["id", "key"]).select("id", "key", "text", "marks")
+        .mapInArrow(_cut_segments, "id long, key long, at long, anchor long, segment binary")
+        .repartition("anchor").sortWithinPartitions("anchor", "id", "key", "at")
+        .mapInArrow(_find_repeats, "id long, key long, start long, stop long")
+    )
+    return copies.unionByName(overlaps)
 
 
 def remove_repeats(docs: DataFrame, also: str | None = None, often: int = OFTEN) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept`` (binary) for each row of ``docs``.
 
-    ``also`` names one more column of ``docs`` to return.
+    ``also`` names one more column of ``docs`` to return. ``docs`` is read several times.
 
     A byte goes if any ``LENGTH`` bytes around it also start earlier: in a smaller
     ``doc_id``, or before in the same text. A null ``doc_id`` comes last. Rows with equal
@@ -207,88 +309,14 @@ def remove_repeats(docs: DataFrame, also: str | None = None, often: int = OFTEN)
     rows = docs.select("doc_id", text.alias("text"), *more).select(
         F.coalesce("doc_id", F.lit(_LAST)).alias("id"), F.xxhash64("text").alias("key"), "text", *more
     )
-    # Of equal texts only the first is searched; copies go as a whole.
-    first = rows.groupBy("key").agg(F.min("id").alias("id"))
-    texts = rows.join(first, ["key", "id"]).select("id", "key", "text")
-
-    def place_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers, starts, _, hashes = anchors([t.encode() for t in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).take(pa.array(numbers)) for c in ("id", "key")), pa.array(starts), pa.array(hashes.view(np.int64))],
-                ["id", "key", "at", "anchor"],
-            )
-
-    met = F.count("*").over(Window.partitionBy("anchor"))
-    marks = (
-        texts.mapInArrow(place_anchors, "id long, key long, at long, anchor long").withColumn("met", met).where("met > 1")
-        .groupBy("id", "key").agg(F.collect_list(F.when(F.col("met") > often, -1 - F.col("at")).otherwise(F.col("at"))).alias("marks"))
-    )
-
-    def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t.encode() for t in batch.column("text").to_pylist()]
-            marks = [set(m) for m in batch.column("marks").to_pylist()]
-            rows, places, parts, hashes = [], [], [], []
-            for number, lo, hi, anchor in zip(*(x.tolist() for x in anchors(texts)), strict=True):
-                whole, mine = texts[number], marks[number]
-                if lo in mine:
-                    rows.append(number)
-                    places.append(lo)
-                    parts.append(whole[lo : hi + LENGTH])
-                    hashes.append(anchor)
-                elif -1 - lo in mine:
-                    for at in range(lo, hi + 1):
-                        rows.append(number)
-                        places.append(at)
-                        parts.append(whole[at : at + LENGTH])
-                        hashes.append(xxhash.xxh3_64_intdigest(parts[-1]))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *(batch.column(c).take(pa.array(rows, pa.int64())) for c in ("id", "key")), pa.array(places, pa.int64()),
-                    pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(parts, pa.binary()),
-                ],
-                ["id", "key", "at", "anchor", "segment"],
-            )
-
-    def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[bytes, list[tuple]] = {}
-        size, last = 0, None
-
-        def result() -> pa.RecordBatch:
-            columns = list(zip(*_repeats(held), strict=True)) or [[], [], [], []]
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "id", "start", "stop"])
-
-        for batch in batches:
-            for doc, key, at, anchor, segment in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
-                if anchor != last and size > BLOCK:
-                    yield result()
-                    held, size = {}, 0
-                last = anchor
-                places = held.get(segment)
-                if places is None:
-                    places = held[segment] = []
-                    size += len(segment)
-                places.append(((doc, key), key, doc, at))
-        if held:
-            yield result()
-
-    segments = texts.join(marks, ["id", "key"]).select("id", "key", "text", "marks").mapInArrow(
-        cut_segments, "id long, key long, at long, anchor long, segment binary"
-    )
-    cuts = (
-        segments.repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(find_repeats, "key long, id long, start long, stop long")
-        .groupBy("id", "key").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
+    cuts = _later_places(rows.select("id", "key", "text"), often).groupBy("id", "key").agg(
+        F.collect_list(F.struct("start", "stop")).alias("cuts")
     )
 
     def keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, cuts, copy in zip(*(batch.column(c).to_pylist() for c in ("text", "cuts", "copy")), strict=True):
-                whole = text.encode()
-                if copy:
-                    cuts = [{"start": 0, "stop": len(whole)}] if len(whole) >= LENGTH else []
+            for whole, cuts in zip(raw_texts(batch), batch.column("cuts").to_pylist(), strict=True):
                 kept, at, spans = [], 0, 0
                 for cut in sorted(cuts or [], key=lambda c: c["start"]):
                     if cut["start"] > at or not spans:
@@ -304,10 +332,7 @@ def remove_repeats(docs: DataFrame, also: str | None = None, often: int = OFTEN)
                 schema.names,
             )
 
-    judged = (
-        rows.join(first.select("key", "id", F.lit(False).alias("copy")), ["key", "id"], "left")
-        .join(cuts, ["id", "key"], "left").select("id", *more, "text", F.coalesce("copy", F.lit(True)).alias("copy"), "cuts")
-    )
+    judged = rows.join(cuts, ["id", "key"], "left").select("id", *more, "text", "cuts")
     schema = judged.select("id", *more).schema
     for name, kind in (("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"), ("kept", "binary")):
         schema = schema.add(name, kind)
