@@ -31,6 +31,8 @@ GRAM = 24
 BLOCK = 1_000_000
 # An anchor with more different segments has their strings dealt out one by one, by their own hash.
 OFTEN = 50_000
+# Bits of the table that tells which anchors may occur twice: eight megabytes, whatever the corpus.
+ANCHOR_BITS = 26
 # Texts are hashed together up to this many bytes, below 2**24.
 CHUNK = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -247,13 +249,13 @@ def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _later_places(texts: DataFrame, often: int) -> DataFrame:
     """``id``, ``key``, ``start``, ``stop``: byte ranges whose strings also start earlier."""
     repeated = texts.select("text").mapInArrow(_list_anchors, "anchor long").groupBy("anchor").count().where("count > 1")
-    table = membership_filter(repeated, F.col("anchor"))
+    table = texts.sparkSession.sparkContext.broadcast(membership_filter(repeated, F.col("anchor"), ANCHOR_BITS))
 
     def list_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             whole = raw_texts(batch)
             numbers, firsts, lasts, hashes = anchors(whole)
-            kept = maybe_member(table, hashes)
+            kept = maybe_member(table.value, hashes)
             numbers, firsts, stops, hashes = numbers[kept], firsts[kept], lasts[kept] + LENGTH, hashes[kept]
             contents = np.fromiter(
                 (xxhash.xxh3_64_intdigest(whole[i][a:b]) for i, a, b in zip(numbers.tolist(), firsts.tolist(), stops.tolist(), strict=True)),

@@ -22,21 +22,20 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def membership_filter(keys: DataFrame, key: Column) -> np.ndarray:
+def membership_filter(keys: DataFrame, key: Column, bits: int = FILTER_BITS) -> np.ndarray:
     """A bit table of fixed size that has a bit for every key (64-bit hashes): misses are certain, hits are not."""
-    slot = F.shiftrightunsigned(key, 64 - FILTER_BITS)
+    slot = F.shiftrightunsigned(key, 64 - bits)
     words = keys.select(slot.alias("_slot")).groupBy(F.expr("_slot >> 6").alias("w")).agg(
         F.expr("bit_or(shiftleft(1L, cast(_slot & 63 as int)))").alias("bits")
-    )
-    table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    for row in words.collect():
-        table[row.w] = np.uint64(row.bits & 0xFFFFFFFFFFFFFFFF)
+    ).toArrow()
+    table = np.zeros(1 << (bits - 6), np.uint64)
+    table[words["w"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return table
 
 
 def maybe_member(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each key (unsigned 64-bit) may be in the filter."""
-    slot = keys >> np.uint64(64 - FILTER_BITS)
+    slot = keys >> np.uint64(65 - (64 * len(table)).bit_length())
     return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
 
 
