@@ -3,8 +3,9 @@
 Every string of ``LENGTH`` bytes holds one anchor: of its ``GRAM``-byte pieces the one
 with the least hash. Neighbouring strings with one anchor form a segment. Equal strings
 have equal anchors at equal places, so a segment whose anchor occurs once needs no further
-look. Of equal segments all but the earliest are repeats as a whole; these are counted
-before they are shuffled, so a passage that very many documents hold stays cheap.
+look. Of equal segments all but the earliest are repeats as a whole. Each batch of texts
+settles that for its own segments first and sends only the earliest of each on, so a
+passage that very many documents hold is sent once a batch.
 
 What is left are different segments with one anchor, dealt out by it. Each task sorts the
 suffixes of its share in two stages: those smaller than their successor directly, the rest
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rodada.llm.staging import maybe_member, membership_filter, staged
@@ -246,6 +247,17 @@ def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(anchors(raw_texts(batch))[3].view(np.int64))], ["anchor"])
 
 
+def _later_here(anchor: np.ndarray, content: np.ndarray, *place: np.ndarray) -> np.ndarray:
+    """Which segments have an equal one at an earlier place among those given."""
+    order = np.lexsort((*place[::-1], content, anchor))
+    new = np.ones(len(order), bool)
+    new[1:] = (anchor[order[1:]] != anchor[order[:-1]]) | (content[order[1:]] != content[order[:-1]])
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    late = np.zeros(len(order), bool)
+    late[order] = np.any([p[order] != p[first] for p in place], axis=0)
+    return late
+
+
 def _later_places(texts: DataFrame, often: int) -> DataFrame:
     """``id``, ``key``, ``start``, ``stop``: byte ranges whose strings also start earlier."""
     repeated = texts.select("text").mapInArrow(_list_anchors, "anchor long").groupBy("anchor").count().where("count > 1")
@@ -261,10 +273,12 @@ def _later_places(texts: DataFrame, often: int) -> DataFrame:
                 (xxhash.xxh3_64_intdigest(whole[i][a:b]) for i, a, b in zip(numbers.tolist(), firsts.tolist(), stops.tolist(), strict=True)),
                 np.uint64, len(numbers),
             )
+            ids, keys = (batch.column(c).to_numpy()[numbers] for c in ("id", "key"))
+            late = _later_here(hashes, contents, ids, keys, firsts)
             yield pa.RecordBatch.from_arrays(
                 [
-                    *(batch.column(c).take(pa.array(numbers)) for c in ("id", "key")), pa.array(firsts), pa.array(stops - firsts),
-                    pa.array(hashes.view(np.int64)), pa.array(contents.view(np.int64)),
+                    *map(pa.array, (ids, keys, firsts, stops - firsts)),
+                    pa.array(hashes.view(np.int64), mask=late), pa.array(contents.view(np.int64), mask=late),
                 ],
                 ["id", "key", "at", "size", "anchor", "content"],
             )
@@ -272,18 +286,19 @@ def _later_places(texts: DataFrame, often: int) -> DataFrame:
     segments = staged(
         texts.mapInArrow(list_segments, "id long, key long, at long, size long, anchor long, content long"), "segments"
     )
-    different = staged(
-        segments.groupBy("anchor", "content").agg(F.min(F.struct("id", "key", "at", "size")).alias("first"), F.count("*").alias("met")),
-        "different-segments",
+    same = Window.partitionBy("anchor", "content").orderBy("id", "key", "at")
+    ranked = staged(
+        segments.where("anchor IS NOT NULL").withColumn("nth", F.rank().over(same)).drop("content"), "ranked-segments"
     )
     copies = (
-        segments.join(different.where("met > 1").select("anchor", "content", "first"), ["anchor", "content"])
-        .where("id != first.id OR key != first.key OR at != first.at")
+        segments.where("anchor IS NULL").select("id", "key", "at", "size")
+        .unionByName(ranked.where("nth > 1").select("id", "key", "at", "size"))
         .select("id", "key", F.col("at").alias("start"), (F.col("at") + F.col("size")).alias("stop"))
     )
+    different = ranked.where("nth = 1").drop("nth")
     shared = different.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     marks = (
-        different.select("anchor", "first.*").join(shared, "anchor").groupBy("id", "key")
+        different.join(shared, "anchor").groupBy("id", "key")
         .agg(F.collect_list(F.struct("at", "size", "anchor", (F.col("kinds") > often).alias("split"))).alias("marks"))
     )
     overlaps = (

@@ -41,6 +41,7 @@ def test_components_follow_chains_and_ignore_nulls(spark):
 
 @pytest.mark.parametrize("often", [passages.OFTEN, 1])
 def test_repeated_passages_equal_a_scan_of_all_strings(spark, texts, often):
+    texts = texts + [row for row in texts if row[0] in (1, 11, 13)]  # whole rows repeated
     seen, want = set(), {}
     for i, text in sorted({(i if i is not None else 10**9, t or "") for i, t, _ in texts}):
         data = text.encode()
