@@ -86,15 +86,18 @@ def boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- typed ingest -------------------------------------------------------------------------------
 
 
-def clean_accidents(raw: DataFrame, borough_table: DataFrame) -> DataFrame:
+def clean_accidents(raw: DataFrame, borough_table: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
     """Type and clean raw accident records.
 
     The borough recode is strict: a non-null name that matches no borough
     polygon fails the job, because a silent null would drop accidents from
-    every borough report.
+    every borough report. ``aliases`` maps other spellings of the records to
+    borough names in capitals without accents.
     """
     keys = borough_keys(borough_table).select(F.col("key").alias("_bkey"), F.col("nomgeo").alias("_borough"))
     with_key = raw.withColumn("_bkey", F.trim(F.col("alcaldia")))
+    if aliases:
+        with_key = with_key.replace(aliases, subset=["_bkey"])
     joined = with_key.join(keys, "_bkey", "left")
     borough = F.when(F.col("alcaldia").isNull(), F.lit(None).cast("string")).when(
         F.col("_borough").isNull(), F.raise_error(F.concat(F.lit("unknown borough: "), F.col("alcaldia")))
@@ -121,7 +124,9 @@ def accident_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_accidents(accidents(spark, data_dir), boroughs(spark, data_dir))
 
 
-def run_accident_ingest(spark: SparkSession, dbf_paths: str, borough_geojson: str, output: str) -> DataFrame:
+def run_accident_ingest(
+    spark: SparkSession, dbf_paths: str, borough_geojson: str, output: str, aliases: dict[str, str] | None = None
+) -> DataFrame:
     """Production ingest: bulk-read dBase files, clean against the borough layer, write Parquet."""
     from rodada.sources.dbase import read_dbase
     from rodada.sources.geojson import read_geojson_regions
@@ -129,7 +134,7 @@ def run_accident_ingest(spark: SparkSession, dbf_paths: str, borough_geojson: st
 
     raw = read_dbase(spark, dbf_paths, CYCLIST_ACCIDENTS)
     regions = read_geojson_regions(spark, borough_geojson, {"cvegeo": "CVEGEO", "nomgeo": "NOMGEO"})
-    typed = clean_accidents(raw, regions)
+    typed = clean_accidents(raw, regions, aliases)
     write_table(typed, output)
     return spark.read.parquet(output)
 

@@ -65,6 +65,10 @@ def test_accident_ingest_fails_on_unknown_borough(spark, scratch_dir):
     ])
     with pytest.raises(Exception, match="unknown borough"):
         accidents.run_accident_ingest(spark, dbf, _boroughs(scratch_dir), os.path.join(scratch_dir, "typed"))
+    known = accidents.run_accident_ingest(
+        spark, dbf, _boroughs(scratch_dir), os.path.join(scratch_dir, "aliased"), aliases={"ATLANTIDA": "ALAMO VIEJO"}
+    )
+    assert [r.borough for r in known.collect()] == ["Álamo Viejo"]
 
 
 def _trip_files(folder: str) -> None:
