@@ -1,9 +1,11 @@
 """Find benchmark questions in documents, also when their numbers, names or units were changed.
 
-Texts become templates: numbers, names and units turn into typed placeholders. Windows
-of template words are joined by hash with those of the benchmark. Along one alignment of
-a document with an item, each value of the item must always stand for the same value in
-the document and the other way round; otherwise only the wording is alike.
+Texts become templates: numbers, names and units turn into typed placeholders, one for a
+run of number or name words. Windows of template words are joined by hash with those of
+the benchmark. What one stretch of a document, about as long as an item, holds of it counts
+together, so words may be added, dropped or changed in between. Within a stretch, each
+value of the item must always stand for the same value in the document and the other way
+round; otherwise only the wording is alike.
 """
 
 from __future__ import annotations
@@ -17,82 +19,191 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rodada.llm.staging import maybe_member, membership_filter
+from rodada.llm.staging import maybe_member, membership_filter, staged
 from rodada.llm.text import WorkerCache, raw_texts
 
 # Words in a template window; a shorter item is one window.
 WINDOW = 8
+# Words in the shortest window of a longer item; all but one of them are plain.
+SHORTEST = 4
 # Share of an item's windows that one passage must hold.
 COVERAGE = 0.5
+# Length of a passage at most, in lengths of the item.
+STRETCH = 1.5
 
 NUMBER_WORDS = "zero one two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty hundred thousand million"
 UNITS = "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams pound pounds ounce ounces ml litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week weeks month months year years cent cents dollar dollars euro euros percent degrees"
 _NUMBER = re.compile(r"\d[\d.,:/]*")
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”„‘’…¿¡–—·€£"
-_SLOTS = np.array([1, 2, 3], np.uint64)  # number, unit, name
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def template_word(word: bytes) -> int:
-    """A word's hash in the template: 1 for a number, 2 for a unit, 3 for a name, 0 for mere punctuation."""
+    """A word's hash in the template: 1 for a number, 2 for a unit, 3 for a name, 0 for mere punctuation.
+
+    The first three are 4 higher if punctuation follows, which ends a run.
+    """
     bare = word.decode().strip(_PUNCTUATION)
     if not bare:
         return 0
     lower = bare.lower()
+    closed = 4 * (word.decode()[-1] in _PUNCTUATION)
     if _NUMBER.fullmatch(bare) or lower in _number_words:
-        return 1
+        return 1 + closed
     if lower in _units:
-        return 2
+        return 2 + closed
     if bare[0].isupper():
-        return 3
-    return xxhash.xxh3_64_intdigest(lower) | 4
+        return 3 + closed
+    return xxhash.xxh3_64_intdigest(lower) | 8
 
 
 _number_words, _units = frozenset(NUMBER_WORDS.split()), frozenset(UNITS.split())
 
 
-def _windows(rows: DataFrame, key: str, spans: list[int] | None = None, wanted=None) -> DataFrame:
-    """``key``, ``span``, ``at``, ``hash``, ``slots`` of each window that has as many plain words as placeholders at least."""
+class Template:
+    """A text's template words: ``codes``, and where each one's words begin and end in the text."""
+
+    def __init__(self, text: bytes, cache: WorkerCache):
+        self.words = text.split()
+        codes = np.fromiter(map(cache.__getitem__, self.words), np.uint64, len(self.words))
+        real = np.flatnonzero(codes)
+        codes = codes[real]
+        first = np.ones(len(codes), bool)
+        # A placeholder goes on with the next word of its kind, but for units.
+        first[1:] = (codes[1:] & 3 != codes[:-1]) | (codes[:-1] == 2) | (codes[:-1] > 3) | (codes[1:] > 7) | (np.diff(real) > 1)
+        codes = np.where(codes < 8, codes & 3, codes)
+        self.codes, self.begin = codes[first], real[first]
+        self.end = real[np.append(first[1:], True)[: len(first)]] + 1
+        self.slot = self.codes <= 3
+        self.values: dict[int, int] = {}
+
+    def windows(self, spans: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each span: the hash of each window and its number of placeholders."""
+        before = np.concatenate([[0], np.cumsum(self.slot)])
+        runs = np.zeros(len(self.codes), np.uint64)
+        for i in range(min(max(spans), len(self.codes))):
+            runs = (runs[: len(self.codes) - i] ^ self.codes[i:]) * _MIX
+            runs ^= runs >> np.uint64(32)
+            if i + 1 in spans:
+                yield i + 1, runs, before[i + 1 :] - before[: -i - 1]
+
+    def slots(self, at: int, span: int) -> list[int]:
+        """Hashes of what the window's placeholders stand for."""
+        return [self._value(j) for j in range(at, at + span) if self.slot[j]]
+
+    def _value(self, j: int) -> int:
+        if j not in self.values:
+            words = (w.decode().strip(_PUNCTUATION).lower() for w in self.words[self.begin[j] : self.end[j]])
+            self.values[j] = xxhash.xxh3_64_intdigest(" ".join(filter(None, words))) >> 1
+        return self.values[j]
+
+
+def item_spans(size: int) -> list[int]:
+    """Window lengths for an item: short items have shorter ones too, so one changed word leaves enough of them."""
+    return list(range(min(WINDOW, max(SHORTEST, (size - WINDOW + 1) // 2)), WINDOW + 1)) if size >= WINDOW else [size]
+
+
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """``item_id``, ``version`` (of its text), ``size`` and ``length`` (in template words and words), and its windows."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = WorkerCache(template_word)
         for batch in batches:
-            rows_of, lengths, at, hashes, slots = [], [], [], [], []
+            rows = []
+            for item, text in zip(batch.column("item_id").to_pylist(), raw_texts(batch), strict=True):
+                template, found = Template(text, cache), []
+                size = len(template.codes)
+                held = np.zeros(size, bool)
+                for span, hashes, slots in template.windows(item_spans(size)) if size else ():
+                    most = span // 2 if span == min(WINDOW, size) else max(1, span - SHORTEST)
+                    for at in np.flatnonzero(slots <= most).tolist():
+                        held[at : at + span] = True
+                        found.append((span, at, int(hashes[at : at + 1].view(np.int64)[0]), template.slots(at, span)))
+                version = xxhash.xxh3_64_intdigest(text) >> 1
+                rows += [(item, version, int(held.sum()), len(template.words), *window) for window in found]
+            columns = list(zip(*rows, strict=True)) or [[]] * len(schema)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema.names)
+
+    long = pa.int64()
+    schema = pa.schema([
+        ("item_id", long), ("version", long), ("size", long), ("length", long), ("span", long), ("at", long), ("hash", long),
+        ("slots", pa.list_(long)),
+    ])
+    return benchmark.select("item_id", "text").mapInArrow(
+        windows, "item_id long, version long, size long, length long, span long, at long, hash long, slots array<long>"
+    )
+
+
+def _document_windows(docs: DataFrame, spans: list[int], wanted) -> DataFrame:
+    """``doc_id``, ``begin``, ``end`` (in words), ``hash``, ``slots`` of each window that an item may have too."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache = WorkerCache(template_word)
+        for batch in batches:
+            rows, begins, ends, found, values = [], [], [], [], []
             for row, text in enumerate(raw_texts(batch)):
-                words = text.split()
-                codes = np.fromiter(map(cache.__getitem__, words), np.uint64, len(words))
-                real = np.flatnonzero(codes)
-                codes = codes[real]
-                slot = codes <= 3
-                before = np.concatenate([[0], np.cumsum(slot)])
-                for span in spans or [min(WINDOW, len(codes))]:
-                    if not 0 < span <= len(codes):
-                        continue
-                    runs = np.full(len(codes) - span + 1, span, np.uint64)
-                    for i in range(span):
-                        runs = (runs ^ codes[i : i + len(runs)]) * _MIX
-                        runs ^= runs >> np.uint64(32)
-                    good = 2 * (before[span:] - before[:-span]) <= span
-                    if wanted is not None:
-                        good &= maybe_member(wanted.value, runs)
-                    for i in np.flatnonzero(good).tolist():
-                        rows_of.append(row)
-                        lengths.append(span)
-                        at.append(i)
-                        hashes.append(runs[i])
-                        slots.append([
-                            words[real[j]].decode().strip(_PUNCTUATION).lower() for j in range(i, i + span) if slot[j]
-                        ])
+                template = Template(text, cache)
+                for span, hashes, slots in template.windows(spans):
+                    at = np.flatnonzero((2 * slots <= span) & maybe_member(wanted.value, hashes))
+                    rows += [row] * len(at)
+                    begins.append(template.begin[at])
+                    ends.append(template.end[at + span - 1])
+                    found.append(hashes[at].view(np.int64))
+                    values += [template.slots(i, span) for i in at.tolist()]
+            whole = lambda parts: pa.array(np.concatenate([np.zeros(0, np.int64), *parts]), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(key).take(pa.array(rows_of, pa.int64())), pa.array(lengths, pa.int32()),
-                    pa.array(at, pa.int64()),
-                    pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(slots, pa.list_(pa.string())),
+                    batch.column("doc_id").take(pa.array(rows, pa.int64())), whole(begins), whole(ends), whole(found),
+                    pa.array(values, pa.list_(pa.int64())),
                 ],
-                [key, "span", "at", "hash", "slots"],
+                ["doc_id", "begin", "end", "hash", "slots"],
             )
 
-    return rows.select(key, "text").mapInArrow(windows, f"{key} long, span int, at long, hash long, slots array<string>")
+    return docs.select("doc_id", "text").mapInArrow(windows, "doc_id long, begin long, end long, hash long, slots array<long>")
+
+
+def _held(hits: list[dict], size: int) -> tuple[float, bool]:
+    """Share of an item's windows that ``hits`` hold, and whether all values are the item's own."""
+    pairs = {pair for hit in hits for pair in zip(hit["item"], hit["doc"], strict=True)}
+    if len({i for i, _ in pairs}) < len(pairs) or len({d for _, d in pairs}) < len(pairs):
+        return 0.0, False
+    words = {j for hit in hits for j in range(hit["at"], hit["at"] + hit["span"])}
+    return _share(len(words), size), all(i == d for i, d in pairs)
+
+
+def _share(words: int, size: int) -> float:
+    """The windows in so many words of an item, as a share of those in all its ``size`` words."""
+    less = min(WINDOW, size) - 1
+    return max(0, words - less) / (size - less)
+
+
+def best_passage(hits: list[dict], size: int, length: int) -> tuple[float, bool]:
+    """The highest share of an item that one stretch holds, and whether with the item's own values.
+
+    Each hit is a window found in the document: ``begin`` and ``end`` there, ``at`` and
+    ``span`` in the item, and the values on both sides, ``item`` and ``doc``.
+    """
+    hits = sorted(hits, key=lambda hit: (hit["end"], hit["begin"]))
+    best, last = (0.0, False), 0
+    for start in sorted({hit["begin"] for hit in hits}):
+        inside = [hit for hit in hits if hit["begin"] >= start and hit["end"] <= start + STRETCH * length + WINDOW]
+        if inside and inside[-1]["end"] > last:  # else a part of the stretch before
+            last = inside[-1]["end"]
+            best = max(best, _held(inside, size))
+    return best
+
+
+def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = zip(*(batch.column(c).to_pylist() for c in ("hits", "size", "length")), strict=True)
+        best = [best_passage(*row) for row in rows]
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("doc_id"), batch.column("item_id"), pa.array([share for share, _ in best], pa.float64()),
+                pa.array([same for _, same in best], pa.bool_()),
+            ],
+            ["doc_id", "item_id", "coverage", "same"],
+        )
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
@@ -103,28 +214,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     not held; items mostly of placeholders are not searched; rows that repeat a
     ``doc_id`` count as one document. Other columns are not read.
     """
-    items = _windows(benchmark, "item_id").distinct()
+    items = staged(_item_windows(benchmark).distinct(), "items")
     spans = [row.span for row in items.select("span").distinct().collect()]  # at most WINDOW different ones
-    if not spans:
-        spans = [WINDOW]
     wanted = docs.sparkSession.sparkContext.broadcast(membership_filter(items, F.col("hash")))
-    found = _windows(docs, "doc_id", spans, wanted)
-    sizes = items.groupBy("item_id").agg(F.count_distinct("at").alias("_all")).withColumnRenamed("item_id", "_item")
-    pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("i.slots").alias("i"), F.col("d.slots").alias("d")))))
-    passages = (
-        found.alias("d").join(items.alias("i"), F.expr("d.hash = i.hash"))
-        .groupBy("doc_id", "item_id", F.expr("d.at - i.at").alias("_shift"))
-        .agg(F.count_distinct("i.at").alias("_held"), pairs.alias("_pairs"))
-    )
-    values = lambda side: F.size(F.array_distinct(F.transform("_pairs", lambda p: p[side])))
+    found = _document_windows(docs, spans or [WINDOW], wanted)
+    # Parts of a document twice as long as a passage, each beginning in the middle of the one before.
+    part = F.floor(F.col("begin") / F.ceil(F.col("length") * STRETCH + WINDOW))
+    hit = F.struct("begin", "end", "at", "span", F.col("i.slots").alias("item"), F.col("d.slots").alias("doc"))
+    less = F.least(F.lit(WINDOW), "size") - 1
     return (
-        passages.where((values("i") == F.size("_pairs")) & (values("d") == F.size("_pairs")))
-        .join(sizes, F.col("item_id").eqNullSafe(F.col("_item")))
-        .select(
-            "doc_id", "item_id", (F.col("_held") / F.col("_all")).alias("coverage"),
-            F.exists("_pairs", lambda p: p["i"] != p["d"]).alias("changed"),
-        )
+        found.alias("d").join(items.alias("i"), F.expr("d.hash = i.hash"))
+        .select("doc_id", "item_id", "version", "size", "length", F.explode(F.array(part, part - 1)).alias("part"), hit.alias("hit"))
+        .groupBy("doc_id", "item_id", "version", "size", "length", "part").agg(F.collect_set("hit").alias("hits"))
+        .where(F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["span"]) >= (F.col("size") - less) * coverage + less)
+        .mapInArrow(_judge, "doc_id long, item_id long, coverage double, same boolean")
         .where(F.col("coverage") >= coverage)
-        .groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", (~F.col("changed")).alias("same"))).alias("_best"))
+        .groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", "same")).alias("_best"))
         .select("doc_id", "item_id", "_best.coverage", (~F.col("_best.same")).alias("changed"))
     )

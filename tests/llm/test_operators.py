@@ -153,6 +153,26 @@ def test_reworded_benchmark_items_are_found_if_their_values_agree(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in found if r.coverage == 1} == {(1, 7, False), (2, 7, True)}
 
 
+def leaked(spark, item, docs):
+    rows = [(i, f"{words(30, i)} {text} {words(9, i + 50)}") for i, text in enumerate(docs)]
+    found = benchmarks.find_leaks(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string")
+    )
+    return sorted(r.doc_id for r in found.collect())
+
+
+def test_benchmark_items_are_found_with_words_added_dropped_or_split(spark):
+    """The item and its edits are made up for this test."""
+    item = "a farmer named Tom sold many apples at the market and then he went home by the river"
+    for text in (item, " ".join(item.split()[:16])):
+        w = text.split()
+        edits = [w[:i] + ["quickly"] + w[i:] for i in range(len(w))] + [w[:i] + w[i + 1 :] for i in range(len(w))]
+        edits += [text.replace("Tom", "Anna Maria Smith").split()]
+        assert leaked(spark, text, map(" ".join, edits)) == list(range(len(edits)))
+        # Both halves, but far apart
+        assert leaked(spark, text, [" ".join([*w[:8], words(90, 3), *w[8:]])]) == []
+
+
 def test_disguised_words_count_as_toxic(spark):
     """The insults and their disguises are made up for this test."""
     plain = [words(20, i) + " the people walk and the river is wide" for i in range(240)]
