@@ -5,12 +5,13 @@ run of number or name words. Windows of template words are joined by hash with t
 the benchmark. What one stretch of a document, about as long as an item, holds of it counts
 together, so words may be added, dropped or changed in between. Within a stretch, each
 value of the item must always stand for the same value in the document and the other way
-round; otherwise only the wording is alike.
+round; windows with values against the most frequent ones do not count.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -164,11 +165,18 @@ def _document_windows(docs: DataFrame, spans: list[int], wanted) -> DataFrame:
 
 def _held(hits: list[dict], size: int) -> tuple[float, bool]:
     """Share of an item's windows that ``hits`` hold, and whether all values are the item's own."""
-    pairs = {pair for hit in hits for pair in zip(hit["item"], hit["doc"], strict=True)}
-    if len({i for i, _ in pairs}) < len(pairs) or len({d for _, d in pairs}) < len(pairs):
-        return 0.0, False
-    words = {j for hit in hits for j in range(hit["at"], hit["at"] + hit["span"])}
-    return _share(len(words), size), all(i == d for i, d in pairs)
+    pairs = [list(zip(hit["item"], hit["doc"], strict=True)) for hit in hits]
+    counts = Counter(pair for own in pairs for pair in set(own))
+    stands_for, taken = {}, set()
+    for item, doc in sorted(counts, key=lambda pair: (-counts[pair], pair[0] != pair[1], pair)):
+        if item not in stands_for and doc not in taken:
+            stands_for[item] = doc
+            taken.add(doc)
+    covered = lambda own: {j for hit in own for j in range(hit["at"], hit["at"] + hit["span"])}
+    kept = [hit for hit, own in zip(hits, pairs, strict=True) if all(stands_for.get(item) == doc for item, doc in own)]
+    same = [hit for hit in hits if hit["item"] == hit["doc"]]
+    words = covered(kept)
+    return _share(len(words), size), covered(hits) == covered(same)
 
 
 def _share(words: int, size: int) -> float:

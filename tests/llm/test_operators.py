@@ -173,6 +173,13 @@ def test_benchmark_items_are_found_with_words_added_dropped_or_split(spark):
         assert leaked(spark, text, [" ".join([*w[:8], words(90, 3), *w[8:]])]) == []
 
 
+def test_a_contradictory_value_leaves_the_rest_of_a_benchmark_item(spark):
+    """The items are made up for this test."""
+    item = "every day Tom puts 3 apples and 5 pears into the old basket by the door before he goes to see Anna at the market"
+    docs = [item.replace("3 apples and 5", "4 apples and 4"), item.replace("Anna", "Tom"), item.replace("Tom", "Anna")]
+    assert leaked(spark, item, docs) == [0, 1, 2]
+
+
 def test_disguised_words_count_as_toxic(spark):
     """The insults and their disguises are made up for this test."""
     plain = [words(20, i) + " the people walk and the river is wide" for i in range(240)]
