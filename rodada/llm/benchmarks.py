@@ -6,6 +6,9 @@ the benchmark. What one stretch of a document, about as long as an item, holds o
 together, so words may be added, dropped or changed in between. Within a stretch, each
 value of the item must always stand for the same value in the document and the other way
 round; windows with values against the most frequent ones do not count.
+
+Letter case does not matter: a word of the benchmark is a name if the texts mostly write
+it with a capital inside sentences, and a word that no item has may stand for any name.
 """
 
 from __future__ import annotations
@@ -39,28 +42,81 @@ _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”„‘’…¿¡–
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def template_word(word: bytes) -> int:
+def template_word(word: bytes, plain: dict[str, bool]) -> int:
     """A word's hash in the template: 1 for a number, 2 for a unit, 3 for a name, 0 for mere punctuation.
 
-    The first three are 4 higher if punctuation follows, which ends a run.
+    The first three are 4 higher if punctuation follows, which ends a run. ``plain`` says
+    of each word of the benchmark whether it is no name. Other words are names too, 8
+    higher: they make runs of their own, so that text before an item is no part of its names.
     """
-    bare = word.decode().strip(_PUNCTUATION)
-    if not bare:
+    text = word.decode()
+    lower = _bare(text)
+    if not lower:
         return 0
-    lower = bare.lower()
-    closed = 4 * (word.decode()[-1] in _PUNCTUATION)
-    if _NUMBER.fullmatch(bare) or lower in _number_words:
+    closed = 4 * (text[-1] in _PUNCTUATION)
+    if _is_number(lower):
         return 1 + closed
     if lower in _units:
         return 2 + closed
-    if bare[0].isupper():
-        return 3 + closed
-    return xxhash.xxh3_64_intdigest(lower) | 8
+    if not plain.get(lower):
+        return 3 + closed + 8 * (lower not in plain)
+    return xxhash.xxh3_64_intdigest(lower) | 16
+
+
+def _bare(word: str) -> str:
+    return word.strip(_PUNCTUATION).casefold()
+
+
+def _is_number(lower: str) -> bool:
+    return lower in _number_words or _NUMBER.fullmatch(lower) is not None
 
 
 _number_words, _units = frozenset(NUMBER_WORDS.split()), frozenset(UNITS.split())
 
 
+def _plain_words(docs: DataFrame, benchmark: DataFrame) -> dict[str, bool]:
+    """Whether each word of the benchmark is no name, by how all texts write it."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = {_bare(word.decode()) for text in raw_texts(batch) for word in text.split()}
+            yield pa.RecordBatch.from_pydict({"word": pa.array(sorted(words - {""}), pa.string())})
+
+    words = [row.word for row in benchmark.select("text").mapInArrow(distinct, "word string").distinct().collect()]
+    shared = docs.sparkSession.sparkContext.broadcast({word: i + 1 for i, word in enumerate(words)})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = shared.value
+        counts = np.zeros(4 * (len(numbers) + 1), np.int64)
+
+        def describe(word: bytes) -> int:
+            """Number in the list, whether it has a capital, and whether a capital after it is inside a sentence."""
+            text = word.decode()
+            bare = text.strip(_PUNCTUATION)
+            capital = bare[:1].isupper()
+            return 4 * numbers.get(bare.casefold(), 0) + 2 * capital + (bare[:1].islower() and text[-1] not in _PUNCTUATION)
+
+        cache = WorkerCache(describe)
+        for batch in batches:
+            for text in raw_texts(batch):
+                found = text.split()
+                codes = np.fromiter(map(cache.__getitem__, found), np.int64, len(found))
+                inside = np.append(0, codes[:-1] & 1)[: len(codes)]
+                listed = codes > 3
+                np.add.at(counts, (codes & ~1 | inside)[listed], 1)
+        at = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"slot": pa.array(at, pa.int64()), "n": pa.array(counts[at], pa.int64())})
+
+    texts = docs.select("text").unionByName(benchmark.select("text"))
+    totals = np.zeros(4 * (len(words) + 1), np.int64)
+    for row in texts.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect():
+        totals[row.slot] = row.n
+    small, (start, inside) = totals.reshape(-1, 4)[1:, :2].sum(1), totals.reshape(-1, 4)[1:, 2:].T
+    # A word never written small is a name wherever it stands.
+    name = (inside > small) | ((small == 0) & (start > 0))
+    return dict(zip(words, (~name).tolist(), strict=True))
+
+
 class Template:
     """A text's template words: ``codes``, and where each one's words begin and end in the text."""
 
@@ -71,8 +127,8 @@ class Template:
         codes = codes[real]
         first = np.ones(len(codes), bool)
         # A placeholder goes on with the next word of its kind, but for units.
-        first[1:] = (codes[1:] & 3 != codes[:-1]) | (codes[:-1] == 2) | (codes[:-1] > 3) | (codes[1:] > 7) | (np.diff(real) > 1)
-        codes = np.where(codes < 8, codes & 3, codes)
+        first[1:] = (codes[1:] & ~np.uint64(4) != codes[:-1]) | (codes[:-1] == 2) | (codes[:-1] > 15) | (np.diff(real) > 1)
+        codes = np.where(codes < 16, codes & 3, codes)
         self.codes, self.begin = codes[first], real[first]
         self.end = real[np.append(first[1:], True)[: len(first)]] + 1
         self.slot = self.codes <= 3
@@ -94,7 +150,7 @@ class Template:
 
     def _value(self, j: int) -> int:
         if j not in self.values:
-            words = (w.decode().strip(_PUNCTUATION).lower() for w in self.words[self.begin[j] : self.end[j]])
+            words = (_bare(w.decode()) for w in self.words[self.begin[j] : self.end[j]])
             self.values[j] = xxhash.xxh3_64_intdigest(" ".join(filter(None, words))) >> 1
         return self.values[j]
 
@@ -104,11 +160,11 @@ def item_spans(size: int) -> list[int]:
     return list(range(min(WINDOW, max(SHORTEST, (size - WINDOW + 1) // 2)), WINDOW + 1)) if size >= WINDOW else [size]
 
 
-def _item_windows(benchmark: DataFrame) -> DataFrame:
+def _item_windows(benchmark: DataFrame, plain) -> DataFrame:
     """``item_id``, ``version`` (of its text), ``size`` and ``length`` (in template words and words), and its windows."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WorkerCache(template_word)
+        cache = WorkerCache(lambda word: template_word(word, plain.value))
         for batch in batches:
             rows = []
             for item, text in zip(batch.column("item_id").to_pylist(), raw_texts(batch), strict=True):
@@ -135,11 +191,11 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _document_windows(docs: DataFrame, spans: list[int], wanted) -> DataFrame:
+def _document_windows(docs: DataFrame, spans: list[int], wanted, plain) -> DataFrame:
     """``doc_id``, ``begin``, ``end`` (in words), ``hash``, ``slots`` of each window that an item may have too."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WorkerCache(template_word)
+        cache = WorkerCache(lambda word: template_word(word, plain.value))
         for batch in batches:
             rows, begins, ends, found, values = [], [], [], [], []
             for row, text in enumerate(raw_texts(batch)):
@@ -222,10 +278,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     not held; items mostly of placeholders are not searched; rows that repeat a
     ``doc_id`` count as one document. Other columns are not read.
     """
-    items = staged(_item_windows(benchmark).distinct(), "items")
+    plain = docs.sparkSession.sparkContext.broadcast(_plain_words(docs, benchmark))
+    items = staged(_item_windows(benchmark, plain).distinct(), "items")
     spans = [row.span for row in items.select("span").distinct().collect()]  # at most WINDOW different ones
     wanted = docs.sparkSession.sparkContext.broadcast(membership_filter(items, F.col("hash")))
-    found = _document_windows(docs, spans or [WINDOW], wanted)
+    found = _document_windows(docs, spans or [WINDOW], wanted, plain)
     # Parts of a document twice as long as a passage, each beginning in the middle of the one before.
     part = F.floor(F.col("begin") / F.ceil(F.col("length") * STRETCH + WINDOW))
     hit = F.struct("begin", "end", "at", "span", F.col("i.slots").alias("item"), F.col("d.slots").alias("doc"))

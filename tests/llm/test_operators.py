@@ -180,6 +180,12 @@ def test_a_contradictory_value_leaves_the_rest_of_a_benchmark_item(spark):
     assert leaked(spark, item, docs) == [0, 1, 2]
 
 
+def test_benchmark_items_are_found_in_any_letter_case(spark):
+    """The item is made up for this test."""
+    item = "Every day Tom puts apples into the old basket. Then he goes to see Anna in the Große Straße at noon"
+    assert leaked(spark, item, [item, item.lower(), item.upper(), item.title()]) == [0, 1, 2, 3]
+
+
 def test_disguised_words_count_as_toxic(spark):
     """The insults and their disguises are made up for this test."""
     plain = [words(20, i) + " the people walk and the river is wide" for i in range(240)]
