@@ -168,6 +168,7 @@ def _evidence(docs: DataFrame, model, columns: list[str]) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, triples = model.value
         characters = CharacterModel(triples)
+        longest = max(map(len, weights))
         weigh = lambda word: max((weights.get(f, 0.0) for f in word_features(word)), default=0.0)
 
         def word_weight(word: bytes) -> float:
@@ -188,9 +189,9 @@ def _evidence(docs: DataFrame, model, columns: list[str]) -> DataFrame:
                     found[single] = 0
                     for run in np.split(single, np.flatnonzero(np.diff(single) > 1) + 1) if len(single) > 2 else []:
                         if len(run) > 2:
-                            # One-letter words may stand before the one that is spaced out.
+                            # Several words may be spaced out, and each may begin at any letter.
                             spaced = restore(" ".join(_plain(words[i]) for i in run), characters)
-                            found[run[0]] = max(weigh(spaced[i:]) for i in range(3))
+                            found[run[0]] = max((weigh(spaced[i : i + longest]) for i in range(len(spaced))), default=0.0)
                 total.append(found.sum())
                 most.append(found.max(initial=0))
             yield pa.RecordBatch.from_arrays(

@@ -192,12 +192,13 @@ def test_disguised_words_count_as_toxic(spark):
     bad = ["zorkel", "blimfat"]
     rows = [(i, f"{t} you {bad[i // 4 % 2]} and {bad[i // 8 % 2]}" if i % 4 == 0 else t) for i, t in enumerate(plain)]
     labels = [(i, int(i % 4 == 0)) for i in range(200)]
-    new = [(900, "you z0rk3l now"), (901, "such a b l i m f a t here"), (902, "zoooorkel"), (903, "the river is wide"), (904, None), (905, "")]
+    new = [(900, "you z0rk3l now"), (901, "such a b l i m f a t here"), (902, "zoooorkel"), (903, "the river is wide"), (904, None), (905, ""),
+           (906, "y o u z o r k e l"), (907, "t h e p e o p l e b l i m f a t w a l k"), (908, "t h e r i v e r i s w i d e")]
     scores = toxicity.score_toxicity(
         spark.createDataFrame(rows + new, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"), ["doc_id"]
     )
     found = {r.doc_id: r.score >= 0.5 for r in scores.collect()}
-    assert [found[i] for i in range(900, 906)] == [True, True, True, False, False, False]
+    assert [found[i] for i in range(900, 909)] == [True, True, True, False, False, False, True, True, False]
     assert all(found[i] == (i % 4 == 0) for i in range(200, 240))
 
 
