@@ -26,10 +26,34 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def resolve(target: Column, url: Column) -> Column:
+    """The address that a link on the page ``url`` leads to; null if it has none, as ``mailto:``."""
+    path = F.regexp_extract(target, r"(?s)^([^?#]*)", 1)
+    folder = F.regexp_extract(path_of(url), r"(?s)^(.*/)", 1)
+    whole = F.when(path == "", path_of(url)).when(path.startswith("/"), path).otherwise(
+        F.concat(F.when(folder == "", "/").otherwise(folder), path)
+    )
+    steps = F.split(F.regexp_replace(F.regexp_replace(whole, "^/", ""), r"((^|/)\.\.?)$", "$1/"), "/")
+    walked = F.aggregate(
+        steps, F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step))),
+    )
+    return (
+        F.when(target.rlike(r"(?i)^[a-z][a-z0-9+.-]*://"), target)
+        .when((target == "") | target.rlike(r"(?i)^[a-z][a-z0-9+.-]*:"), None)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(url, r"(?s)^(.*?:)//", 1), target))
+        .otherwise(F.concat(
+            F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1), F.lit("/"), F.array_join(walked, "/"),
+            F.regexp_extract(target, r"(?s)^[^?#]*(.*)", 1),
+        ))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Equivalence edges ``url``, ``other`` that pages state or imply.
 
-    Stated are absolute canonical links and immediate redirects in ``html``. Implied is
+    Stated are canonical links and immediate redirects in ``html``, also relative ones. Implied is
     the canonical form of each address: no ``www.`` or ``m.`` in front, no page ending
     or closing slash, and neither query nor fragment.
     """
@@ -41,7 +65,8 @@ def page_links(pages: DataFrame) -> DataFrame:
         F.lit("http://"), F.regexp_replace(host_of(url), r"^(www|m)\.", ""),
         F.regexp_replace(path_of(url), r"(\.html?|/)$", ""),
     )
-    others = F.array(F.regexp_extract(tag, "(?is)" + href, 1), F.regexp_extract(html, refresh, 1), bare)
+    stated = F.array(F.regexp_extract(tag, "(?is)" + href, 1), F.regexp_extract(html, refresh, 1))
+    others = F.concat(F.transform(stated, lambda target: resolve(target, url)), F.array(bare))
     return pages.where(url.contains("://")).select("url", F.explode(others).alias("other")).where(
         F.col("other").contains("://")
     )

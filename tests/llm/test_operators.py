@@ -119,6 +119,17 @@ def test_url_aliases_share_decisions_and_allow_wins(spark):
                      6: (None, "allow"), 7: ("bad.net/ok/", "allow"), 8: ("bad.net/", "block")}
 
 
+def test_relative_links_lead_to_addresses_on_the_page_s_host(spark):
+    """The pages are made up for this test."""
+    want = {"/de/1": "http://a.net/de/1", "//b.net/x": "http://b.net/x", "z?q=1": "http://a.net/en/z?q=1", "../up/./w": "http://a.net/up/w",
+            "?p=http://c.net": "http://a.net/en/page?p=http://c.net", "https://d.net/": "https://d.net/", "..": "http://a.net/",
+            "mailto:x": None}
+    for html in ("<link rel='canonical' href='{}'>", '<meta http-equiv="refresh" content="0; url={}">'):
+        rows = [(f"http://a.net/en/page?n={i}", html.format(target)) for i, target in enumerate(want)]
+        found = urls.page_links(spark.createDataFrame(rows, "url string, html string")).where("other != 'http://a.net/en/page'").collect()
+        assert {r.url: r.other for r in found} == {url: to for (url, _), to in zip(rows, want.values(), strict=True) if to}
+
+
 def test_token_counts_equal_the_tokenizer(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     more = [(99, "It's <|endoftext|> 12 km ΑΣ Σ\x1cx é ́", "s")]
