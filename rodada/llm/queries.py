@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rodada.llm import benchmarks, jaccard, language_model, mixing, passages, tokens, topk, toxicity, urls
+from rodada.llm import (
+    benchmarks, filter_audit, jaccard, language_model, mixing, passages, quality, tokens, topk, toxicity, urls, vector_codes,
+)
+from rodada.llm.staging import staged
 
 # verdict, host, start of path
 URL_RULES = """
@@ -87,3 +91,30 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     scored = language_model.score_documents(docs, ~held_out("doc_id", 7, 2))
     return scored.withColumn("held_out", held_out("doc_id", 7, 2))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good text, learnt from three quarters of the labelled ones."""
+    labels = read(spark, data_dir, "labels").where(~held_out("doc_id", 4, 2))
+    scored = quality.score_quality(read(spark, data_dir, "documents"), labels, ["doc_id"])
+    return scored.select(
+        "doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes in every order, by language, with its fair share."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    return filter_audit.audit_filters(docs, labels, "lang", filter_audit.text_failures(F.col("text")), "E")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-byte codes of all vectors, with the error that each vector's and each label's codes make."""
+    coded, books = vector_codes.compress(read(spark, data_dir, "embeddings"))
+    coded = staged(coded, "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.array_join(F.transform("codes", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0")), "").alias("code"), "error",
+        "label_error", F.lit(digest).alias("codebooks_sha256"),
+    )
