@@ -23,13 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rodada.llm.staging import staged
+from rodada.llm.staging import sliced, staged
 from rodada.llm.text import WorkerCache, raw_texts
 
 # Labelled documents to learn from, at most, chosen by hash of their id.
 LABELLED = 100_000
 # Labelled documents in each learner's share, about.
-SHARE = 5_000
+SHARE = 20_000
+# Texts whose features are held at once.
+ROWS = 500
 PASSES = 8
 # Hash buckets of features; the last weight is the intercept.
 BUCKET_BITS = 18
@@ -46,7 +48,7 @@ def word_codes(word: bytes) -> tuple[int, ...]:
 
 
 def text_features(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets and weights of a text's single words and pairs; the weights have length 1 before the intercept.
+    """Buckets of a text's single words and pairs, and how often each occurs.
 
     A word that follows itself, also after a sign, makes the same pair whatever the word is.
     """
@@ -55,15 +57,20 @@ def text_features(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pairs[1:][codes[:-2] == codes[2:]] = 2
     mixed = np.concatenate([codes, pairs]) * np.uint32(0x85EBCA6B)
     buckets, counts = np.unique(mixed >> np.uint32(32 - BUCKET_BITS), return_counts=True)
-    weights = np.log1p(counts)
-    weights /= math.sqrt(weights @ weights) or 1.0
-    return np.append(buckets, INTERCEPT).astype(np.int32), np.append(weights, 1.0).astype(np.float32)
+    return buckets.astype(np.int32), counts.astype(np.int32)
+
+
+def weighed(buckets: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sparse vector of a text: log counts scaled to length 1, and the intercept."""
+    x = np.log1p(counts)
+    x /= math.sqrt(x @ x) or 1.0
+    return np.append(buckets, INTERCEPT), np.append(x, 1.0)
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator[tuple[np.ndarray, np.ndarray]]]]:
-    """Each batch with the features of its texts."""
-    codes = WorkerCache(word_codes)
-    for batch in batches:
+    """A few texts at a time with their features."""
+    codes = WorkerCache(word_codes, limit=200_000)
+    for batch in (part for whole in batches for part in sliced(whole, ROWS)):
         yield batch, (
             text_features(np.fromiter(chain.from_iterable(map(codes.__getitem__, text.split())), np.uint32)) for text in raw_texts(batch)
         )
@@ -104,17 +111,17 @@ def _labelled_features(docs: DataFrame, labels: DataFrame, most: int) -> DataFra
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, features in _features(batches):
-            pairs = [(buckets.tobytes(), weights.tobytes()) for buckets, weights in features]
+            pairs = [(buckets.tobytes(), counts.tobytes()) for buckets, counts in features]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "quality": batch.column("quality"),
-                "buckets": pa.array([b for b, _ in pairs], pa.binary()), "weights": pa.array([w for _, w in pairs], pa.binary()),
+                "buckets": pa.array([b for b, _ in pairs], pa.binary()), "counts": pa.array([c for _, c in pairs], pa.binary()),
             })
 
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    schema = found.select("doc_id", "quality").schema.add("buckets", "binary").add("weights", "binary")
+    schema = found.select("doc_id", "quality").schema.add("buckets", "binary").add("counts", "binary")
     order = F.xxhash64("doc_id", F.lit(1))
     shares = found.mapInArrow(extract, schema).withColumns({"learner": F.pmod(order, F.lit(learners)), "place": order})
-    return staged(shares.repartition(learners, "learner").sortWithinPartitions("learner", "place", "weights"), "quality-features")
+    return staged(shares.repartition(learners, "learner").sortWithinPartitions("learner", "place", "buckets"), "quality-features")
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = LABELLED) -> np.ndarray:
@@ -131,13 +138,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = LABELLE
                 return pa.RecordBatch.from_pydict({"bucket": at, "z": leader.z[at], "n": leader.n[at]})
 
             learner = leader = None
-            for batch in batches:
+            for batch in (part for whole in batches for part in sliced(whole, ROWS)):
                 for row in batch.to_pylist():
                     if row["learner"] != learner:
                         if leader:
                             yield changes()
                         learner, leader = row["learner"], Leader(*(x.copy() for x in start.value))
-                    leader.learn(np.frombuffer(row["buckets"], np.int32), np.frombuffer(row["weights"], np.float32), row["quality"])
+                    leader.learn(*weighed(*(np.frombuffer(row[c], np.int32) for c in ("buckets", "counts"))), row["quality"])
             if leader:
                 yield changes()
 
@@ -163,7 +170,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, columns: list[str], most_l
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, features in _features(batches):
-            scores = [probability(model.value[buckets] @ weights) for buckets, weights in features]
+            scores = [probability(model.value[at] @ x) for at, x in (weighed(*found) for found in features)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(scores, pa.float64())], [*columns, "score"])
 
     return docs.select(*columns, "text").mapInArrow(score, docs.select(columns).schema.add("score", "double"))
