@@ -29,7 +29,7 @@ from rodada.llm.text import WorkerCache, raw_texts
 # Labelled documents to learn from, at most, chosen by hash of their id.
 LABELLED = 100_000
 # Labelled documents in each learner's share, about.
-SHARE = 20_000
+SHARE = 10_000
 # Texts whose features are held at once.
 ROWS = 500
 PASSES = 8
@@ -60,6 +60,16 @@ def text_features(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return buckets.astype(np.int32), counts.astype(np.int32)
 
 
+def packed_features(buckets: np.ndarray, counts: np.ndarray) -> bytes:
+    """The features in about a quarter of the space: buckets rise in small steps, and most counts are 1."""
+    return zlib.compress(np.stack([np.diff(buckets, prepend=np.int32(0)), counts]).tobytes(), 1)
+
+
+def unpacked_features(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    steps, counts = np.frombuffer(zlib.decompress(packed), np.int32).reshape(2, -1)
+    return np.cumsum(steps), counts
+
+
 def weighed(buckets: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sparse vector of a text: log counts scaled to length 1, and the intercept."""
     x = np.log1p(counts)
@@ -111,17 +121,14 @@ def _labelled_features(docs: DataFrame, labels: DataFrame, most: int) -> DataFra
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, features in _features(batches):
-            pairs = [(buckets.tobytes(), counts.tobytes()) for buckets, counts in features]
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "quality": batch.column("quality"),
-                "buckets": pa.array([b for b, _ in pairs], pa.binary()), "counts": pa.array([c for _, c in pairs], pa.binary()),
-            })
+            packed = pa.array([packed_features(*found) for found in features], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), packed], ["doc_id", "quality", "features"])
 
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    schema = found.select("doc_id", "quality").schema.add("buckets", "binary").add("counts", "binary")
+    schema = found.select("doc_id", "quality").schema.add("features", "binary")
     order = F.xxhash64("doc_id", F.lit(1))
     shares = found.mapInArrow(extract, schema).withColumns({"learner": F.pmod(order, F.lit(learners)), "place": order})
-    return staged(shares.repartition(learners, "learner").sortWithinPartitions("learner", "place", "buckets"), "quality-features")
+    return staged(shares.repartition(learners, "learner").sortWithinPartitions("learner", "place", "features"), "quality-features")
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = LABELLED) -> np.ndarray:
@@ -144,7 +151,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = LABELLE
                         if leader:
                             yield changes()
                         learner, leader = row["learner"], Leader(*(x.copy() for x in start.value))
-                    leader.learn(*weighed(*(np.frombuffer(row[c], np.int32) for c in ("buckets", "counts"))), row["quality"])
+                    leader.learn(*weighed(*unpacked_features(row["features"])), row["quality"])
             if leader:
                 yield changes()
 
