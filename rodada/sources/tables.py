@@ -84,6 +84,10 @@ BIKE_LANES = _struct(
     ("A_HABILITA", _I), ("A_LICITA", _I), ("LONG_KM", _D),
 )
 
+LANE_SHAPES = _struct(
+    ("ID_TRAMO", _L), ("geometry_type", _S), ("coordinates", T.ArrayType(T.ArrayType(T.ArrayType(_D)))),
+)
+
 BOROUGHS = _struct(
     ("cvegeo", _S), ("nomgeo", _S), ("geometry_type", _S),
     ("coordinates", T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(_D))))),
@@ -99,6 +103,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "cyclist_survey": CYCLIST_SURVEY,
     "survey_codebook": SURVEY_CODEBOOK,
     "bike_lanes": BIKE_LANES,
+    "lane_shapes": LANE_SHAPES,
     "boroughs": BOROUGHS,
     "road_accident_totals": ROAD_ACCIDENT_TOTALS,
 }
