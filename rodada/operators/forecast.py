@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rodada.session import checkpoint_dir
+from rodada.operators.boosting import Boosting
 
-# Boosting presets: at most this many trees, tree depth, learning rate. MLlib caps depth at 30
-# and stops at the first round without validation gain (it has no patience setting).
 PRESETS = {
-    "shallow": {"maxIter": 1000, "maxDepth": 3, "stepSize": 0.01},
-    "deep": {"maxIter": 10000, "maxDepth": 30, "stepSize": 0.1},
+    "shallow": Boosting(rounds=1_000, depth=3, rate=0.01, patience=50),
+    "deep": Boosting(rounds=10_000, depth=30, rate=0.1, patience=500),
 }
 
 
@@ -42,25 +36,6 @@ def time_split(
     return label.when(lower & (c < _bound(train_end)), F.lit("train"))
 
 
-def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol=out).transform(df)
-
-
-def fit_boosted_trees(
-    train: DataFrame, preset: str = "shallow", label: str = "label", valid_flag: str | None = "is_valid",
-    max_bins: int = 32, seed: int = 42,
-) -> GBTRegressionModel:
-    """Squared-error gradient-boosted trees with a preset, stopping early on the flagged validation rows."""
-    checkpoint_dir(train.sparkSession)
-    params = dict(PRESETS[preset])
-    if valid_flag:
-        params.update(validationIndicatorCol=valid_flag, validationTol=0.0)
-    gbt = GBTRegressor(
-        featuresCol="features", labelCol=label, lossType="squared", maxBins=max_bins, seed=seed, **params
-    )
-    return gbt.fit(train)
-
-
 def rmse(df: DataFrame, actual: str, predicted: str) -> Column:
     """Root mean squared error as an aggregate expression."""
     return F.sqrt(F.avg(F.pow(F.col(actual) - F.col(predicted), 2)))

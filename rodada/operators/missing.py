@@ -242,3 +242,28 @@ def dummy_fill(
     filled = mn - mn * F.lit(proportion_below) + (u - F.lit(2.0)) * (mx - mn) * F.lit(jitter)
     missing = is_missing(field)
     return F.when(missing, filled).otherwise(v), missing
+
+
+def table_fill(
+    df: DataFrame, columns: Sequence[str], key: str, proportion_below: float = 0.10, jitter: float = 0.75, seed: int = 42
+) -> DataFrame:
+    """``key``, ``variable``, ``value``, ``was_missing`` for every row and incomplete number column, gaps filled as in :func:`dummy_fill`.
+
+    Complete columns and those without any value are left out. The range of all columns
+    comes from one pass over the table.
+    """
+    fields = _fields(df, list(columns))
+    present = {f.name: F.when(~is_missing(f), quoted(f.name).cast("double")) for f in fields}
+    bounds = df.agg(F.map_from_arrays(
+        F.array(*map(F.lit, present)),
+        F.array(*(F.struct(F.min(v).alias("mn"), F.max(v).alias("mx"), (F.count(v) < F.count("*")).alias("gaps")) for v in present.values())),
+    ).alias("bounds")).scalar()
+    cells = F.array(*(
+        F.struct(F.lit(name).alias("variable"), v.alias("value"), uniform_from_key(F.col(key), seed, name).alias("u")) for name, v in present.items()
+    ))
+    long = df.select(key, F.explode(cells).alias("c")).select(key, "c.*").withColumn("b", F.element_at(bounds, F.col("variable")))
+    mn, span = F.col("b.mn"), F.col("b.mx") - F.col("b.mn")
+    filled = mn - mn * F.lit(proportion_below) + (F.col("u") - 2.0) * span * F.lit(jitter)
+    return long.where("b.gaps AND b.mn IS NOT NULL").select(
+        key, "variable", F.coalesce("value", filled).alias("value"), F.col("value").isNull().alias("was_missing")
+    )

@@ -2,39 +2,33 @@
 
 The series is departures per clock hour, so it is bounded by the length of
 the history (about 8,800 rows per year) however many trips there are: the
-distributed work is the aggregation of the trip log, and the model is fitted
-with MLlib on the small aggregate.
-
-MLlib's boosted trees stop early on a validation slice when a round brings no
-gain; they have no patience setting, so training stops at the first round
-without validation gain rather than after fifty such rounds.
+distributed work is the aggregation of the trip log, and the model is fitted on
+the small aggregate (see :mod:`rodada.operators.boosting`).
 """
 
 from __future__ import annotations
 
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rodada.functions.timefn import calendar_columns
 from rodada.operators.counting import top_k
-from rodada.operators.forecast import assemble, fit_boosted_trees, rmse, time_split
+from rodada.operators.boosting import fit_series, importances, predict_series
+from rodada.operators.forecast import PRESETS, rmse, time_split
 from rodada.operators.stats import box_stats
 from rodada.plans.common import write_table
 from rodada.plans.trips import HOURLY_DEMAND_SERIES_SQL, hourly_demand_series
-from rodada.sources.tables import table_path
+from rodada.session import checkpoint_dir
 
 FEATURES = ["dayofyear", "hour", "dayofweek", "quarter", "month", "year"]
 CALENDAR = ["hour", "dayofweek", "quarter", "month", "year", "dayofyear", "dayofmonth", "weekofyear", "date"]
 # Split bounds (ISO dates): validation from VALID_START, test from TEST_START.
 VALID_START = "2023-12-02"
 TEST_START = "2024-01-01"
-# Enough bins for every day of the year to be its own split point.
-MAX_BINS = 366
-SEED = 42
+# The second model learns from 2023 alone and foresees the series from December on.
+RETRAIN_START, RETRAIN_VALID_START, RETRAIN_TEST_START = "2023-01-01", "2023-11-01", "2023-12-01"
 
-_MODELS: dict[tuple, tuple] = {}
+_MODELS: dict[tuple, DataFrame] = {}
 
 
 def with_calendar(series: DataFrame) -> DataFrame:
@@ -88,77 +82,67 @@ def demand_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_demand_series(spark, data_dir).select("ts", F.col("n_trips").cast("bigint"), split_label().alias("split"))
 
 
-def _prepared(series: DataFrame) -> DataFrame:
-    feats = with_calendar(series).withColumn("split", split_label())
-    assembled = assemble(feats, FEATURES)
-    return assembled.withColumns(
-        {"label": F.col("n_trips").cast("double"), "is_valid": F.col("split") == "valid"}
-    )
+def _prepared(series: DataFrame, split: Column) -> DataFrame:
+    return with_calendar(series).withColumns({"n_trips": F.col("n_trips").cast("bigint"), "split": split, "series": F.lit("all")})
 
 
-def fit_forecaster(train: DataFrame) -> GBTRegressionModel:
-    """Squared-error boosted trees with the shallow preset, stopping early on the validation rows.
+def fit_forecaster(prepared: DataFrame, preset: str = "shallow") -> DataFrame:
+    """Squared-error boosted trees, one row a round; training stops when the validation hours gain nothing for long."""
+    checkpoint_dir(prepared.sparkSession)
+    return fit_series(prepared, "series", FEATURES, "n_trips", "split", PRESETS[preset]).checkpoint()
 
-    The shared checkpoint folder is set first, so MLlib checkpoints the
-    running predictions every ten rounds and a lost executor does not replay
-    the whole boosting history.
-    """
-    return fit_boosted_trees(train, "shallow", "label", "is_valid", MAX_BINS, SEED)
 
+def demand_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The fitted forecaster and the hourly series with features and split.
 
-def _input_key(spark: SparkSession, data_dir: str) -> tuple:
-    """The session and the input's files with their sizes and times, as Spark lists them on any storage."""
-    files = spark.read.parquet(table_path(data_dir, "bike_trips")).select(
-        "_metadata.file_path", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time").alias("at")
-    )
-    return (spark.sparkContext.applicationId, *sorted(map(tuple, files.distinct().collect())))
-
-
-def demand_model(spark: SparkSession, data_dir: str) -> tuple[GBTRegressionModel, DataFrame]:
-    """The fitted forecaster and the prepared series, fitted once per session and input.
-
-    The prepared series is persisted; every forecast report reuses both.
+    Reports on the same series share one model: what the series holds names the model, so new
+    trips always lead to a new one. Both are small tables in the checkpoint folder.
     """
-    key = _input_key(spark, data_dir)
+    checkpoint_dir(spark)
+    prepared = _prepared(hourly_demand_series(spark, data_dir), split_label()).checkpoint()
+    key = (spark.sparkContext.applicationId, *prepared.agg(F.count("*"), F.bit_xor(F.xxhash64("ts", "n_trips"))).first())
     if key not in _MODELS:
-        prepared = _prepared(hourly_demand_series(spark, data_dir)).persist()
-        model = fit_forecaster(prepared.where(F.col("split") != "test"))
-        _MODELS[key] = (model, prepared)
-    return _MODELS[key]
+        _MODELS[key] = fit_forecaster(prepared)
+    return _MODELS[key], prepared
 
 
-def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, prepared = demand_model(spark, data_dir)
-    return model.transform(prepared.where(F.col("split") == "test")).select(
-        "ts", F.col("n_trips").cast("bigint"), "prediction"
-    )
+def forecast(model: DataFrame, prepared: DataFrame) -> DataFrame:
+    """``ts``, ``n_trips``, ``prediction`` for every test hour."""
+    return predict_series(prepared.where("split = 'test'"), model, "series", FEATURES).select("ts", "n_trips", "prediction")
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast of departures for every test hour (from 2024-01-01), beside the actual count."""
-    return predictions(spark, data_dir)
+    return forecast(*demand_model(spark, data_dir))
+
+
+def demand_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series from 2023 on beside a forecast of its hours from December, learnt from that year alone with deep trees."""
+    checkpoint_dir(spark)
+    split = time_split("ts", train_end=RETRAIN_TEST_START, train_start=RETRAIN_START, valid_start=RETRAIN_VALID_START)
+    prepared = _prepared(hourly_demand_series(spark, data_dir), split).where("split IS NOT NULL").checkpoint()
+    foreseen = forecast(fit_forecaster(prepared, "deep"), prepared).select("ts", "prediction")
+    return prepared.join(foreseen, "ts", "left").select("ts", "split", "n_trips", "prediction")
 
 
 def run_demand_forecast(
     spark: SparkSession, data_dir: str, model_path: str, output: str, mode: str = "errorifexists"
 ) -> None:
-    """Fit, save the model, and write the series with predictions joined by hour.
+    """Fit, save the model's trees, and write the series with predictions joined by hour.
 
     An existing model or table is replaced only with ``mode="overwrite"``.
     """
     model, prepared = demand_model(spark, data_dir)
-    writer = model.write()
-    (writer.overwrite() if mode == "overwrite" else writer).save(model_path)
-    series = prepared.select("ts", F.col("n_trips").cast("bigint"), "split")
-    joined = series.join(predictions(spark, data_dir).select("ts", "prediction"), "ts", "left")
+    write_table(model.where("kept"), model_path, mode=mode)
+    joined = prepared.select("ts", "n_trips", "split").join(forecast(model, prepared).select("ts", "prediction"), "ts", "left")
     write_table(joined.withColumn("date", F.to_date("ts")), output, ["date"], mode)
 
 
 def forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-hour RMSE of the forecast and of always predicting the training mean."""
-    _, prepared = demand_model(spark, data_dir)
-    mean = prepared.where(F.col("split") != "test").select(F.avg("label")).scalar()
-    preds = predictions(spark, data_dir).withColumn("_mean", mean)
+    model, prepared = demand_model(spark, data_dir)
+    mean = prepared.where("split <> 'test'").select(F.avg("n_trips")).scalar()
+    preds = forecast(model, prepared).withColumn("_mean", mean)
     return preds.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_test"),
         rmse(preds, "n_trips", "prediction").alias("rmse"),
@@ -168,7 +152,7 @@ def forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_worst_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten test days with the largest mean absolute hourly error."""
-    preds = predictions(spark, data_dir)
+    preds = demand_forecast(spark, data_dir)
     days = preds.groupBy(F.to_date("ts").alias("date")).agg(
         F.avg(F.abs(F.col("n_trips") - F.col("prediction"))).alias("mean_abs_error"),
         F.count(F.lit(1)).cast("bigint").alias("n_hours"),
@@ -178,31 +162,14 @@ def forecast_worst_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and validation RMSE after each boosting round, with the best validation round marked."""
-    model, prepared = demand_model(spark, data_dir)
-    train_mse = model.evaluateEachIteration(prepared.where(F.col("split") == "train"), "squared")
-    valid_mse = model.evaluateEachIteration(prepared.where(F.col("split") == "valid"), "squared")
-    rows = [(i + 1, float(t) ** 0.5, float(v) ** 0.5) for i, (t, v) in enumerate(zip(train_mse, valid_mse))]
-    schema = T.StructType(
-        [
-            T.StructField("round", T.IntegerType()),
-            T.StructField("train_rmse", T.DoubleType()),
-            T.StructField("valid_rmse", T.DoubleType()),
-        ]
-    )
-    curve = spark.createDataFrame(rows, schema)
-    best = curve.orderBy(F.col("valid_rmse").asc(), F.col("round").asc()).select("round").limit(1).scalar()
-    return curve.withColumn("is_best", F.col("round") == best)
+    """Training and validation RMSE after each boosting round (0: the mean alone), with the best round marked."""
+    model, _ = demand_model(spark, data_dir)
+    best = model.where("kept").select(F.max("round")).scalar()
+    return model.select("round", "train_rmse", "valid_rmse", (F.col("round") == best).alias("is_best"))
 
 
 def forecast_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised importance of each calendar feature in the fitted forecaster, largest first."""
     model, _ = demand_model(spark, data_dir)
-    weights = model.featureImportances.toArray().tolist()
-    schema = T.StructType(
-        [T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType())]
-    )
-    table = spark.createDataFrame(list(zip(FEATURES, [float(w) for w in weights])), schema)
-    return top_k(table, [F.col("importance").desc(), F.col("feature").asc()], len(FEATURES)).select(
-        "rank", "feature", "importance"
-    )
+    ranked = top_k(importances(model, FEATURES), [F.col("importance").desc(), F.col("feature").asc()], len(FEATURES))
+    return ranked.select("rank", "feature", "importance")

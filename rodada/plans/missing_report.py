@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rodada.operators import missing as M
 from rodada.plans.common import load
-from rodada.sources.tables import CYCLIST_ACCIDENTS, LEGACY_STATIONS
+from rodada.sources.tables import ACCIDENT_DOUBLE_FIELDS, CYCLIST_ACCIDENTS, LEGACY_STATIONS
 
 # Missing-value sentinels of the accident source: text codes and the numeric 0.
 STRING_SENTINELS = ["SD", "NA"]
@@ -93,6 +93,13 @@ def missing_scatter_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("ID_TRAMO", x.alias("x"), y.alias("y"), (x_na | y_na).alias("nullity"))
 
 
+def missing_table_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incomplete number column of the accident table with its gaps filled by jittered dummies."""
+    columns = [name for name in ACCIDENT_DOUBLE_FIELDS if name != "ID"]
+    filled = M.table_fill(accidents(spark, data_dir), columns, "ID", DUMMY_PROPORTION, DUMMY_JITTER, DUMMY_SEED)
+    return filled.withColumnRenamed("ID", "accident_id")
+
+
 # --- reference SQL (DuckDB, over the tables registered under their own names) -------------------
 
 

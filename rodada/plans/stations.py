@@ -18,7 +18,7 @@ from rodada.functions.text import digits_to_long
 from rodada.functions.timefn import parse_dmy_hms
 from rodada.operators.clustering import cluster_points
 from rodada.operators.geo import map_tiles, mercator_cells, neighbor_counts, radius_pairs
-from rodada.operators.stats import anova_oneway, auto_histogram
+from rodada.operators.stats import anova_oneway, auto_histogram, box_stats
 from rodada.plans import sql_fragments as sqlf
 from rodada.plans.common import load, write_table
 from rodada.plans.trips import STATION_COLUMNS, latest_trips, raw_trips, station_ids
@@ -286,15 +286,32 @@ def cluster_peer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def network_comparison_anova(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster each network separately, then ANOVA of station-to-centre distance by network."""
+def network_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``network``, ``distance_km``: each station of either network to its own cluster centre."""
     current = located_stations(spark, data_dir).select(F.col("short_name").alias("sid"), "lat", "lon")
     legacy = legacy_located(load(spark, data_dir, "legacy_stations")).select(
         F.col("id").cast("string").alias("sid"), "lat", "lon"
     )
     d_cur = centroid_distances(clustered(current, "sid")).select(F.lit("current").alias("network"), "distance_km")
     d_leg = centroid_distances(clustered(legacy, "sid")).select(F.lit("legacy").alias("network"), "distance_km")
-    both = d_cur.unionByName(d_leg)
+    return d_cur.unionByName(d_leg)
+
+
+def network_distance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Description and box statistics of the distances to cluster centres, for each network."""
+    both = network_distances(spark, data_dir).checkpoint()
+    summary = both.groupBy("network").agg(
+        F.avg("distance_km").alias("mean"), F.stddev("distance_km").alias("std"), F.min("distance_km").alias("min"), F.max("distance_km").alias("max")
+    )
+    k = F.greatest(F.round(F.col("n") * CLUSTER_SHARE), F.lit(1)).cast("int")
+    return box_stats(both, "distance_km", "network").join(summary, "network").select(
+        "network", "n", k.alias("k"), "mean", "std", "min", "q1", "median", "q3", "max", "whisker_low", "whisker_high", "n_outliers"
+    )
+
+
+def network_comparison_anova(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster each network separately, then ANOVA of station-to-centre distance by network."""
+    both = network_distances(spark, data_dir)
     test = anova_oneway(both, "distance_km", "network")
     extra = {}
     for net in ("current", "legacy"):

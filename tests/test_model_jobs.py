@@ -115,6 +115,36 @@ def test_forecast_beats_the_mean_and_reports_agree(spark, sf001):
     assert abs(sum(i.importance for i in imp) - 1.0) < 1e-9 and len(imp) == 6
 
 
+def test_retrained_forecast_covers_exactly_the_test_hours(spark, sf0001):
+    rows = demand.demand_retrain(spark, sf0001).collect()
+    assert {r.split for r in rows} == {"train", "valid", "test"} and len({r.ts for r in rows}) == len(rows)
+    assert all((r.prediction is not None) == (r.split == "test") for r in rows)
+    assert min(r.ts for r in rows).year == 2023 and min(r.ts for r in rows if r.split == "test").month == 12
+
+
+def test_network_distance_statistics_are_in_order(spark, sf0001):
+    rows = {r.network: r for r in stations.network_distance_stats(spark, sf0001).collect()}
+    assert set(rows) == {"current", "legacy"} and rows["current"].n == stations.station_current_merge(spark, sf0001).count()
+    for r in rows.values():
+        assert r.k == max(1, round(0.2 * r.n))
+        assert r["min"] <= r.whisker_low <= r.q1 <= r.median <= r.q3 <= r.whisker_high <= r["max"]
+
+
+def test_filled_table_has_every_incomplete_number_column(spark, odd_dir):
+    table = missing_report.accidents(spark, odd_dir).toPandas()
+    numbers = table.drop(columns="ID").select_dtypes("float")
+    gaps = numbers.isna()
+    incomplete = [c for c in numbers if 0 < gaps[c].sum() < len(table)]
+    found = missing_report.missing_table_fill(spark, odd_dir).toPandas()
+    assert len(found) == len(table) * len(incomplete) and set(found.variable) == set(incomplete) and found.value.notna().all()
+    for name, part in found.groupby("variable"):
+        mn, mx = numbers[name].min(), numbers[name].max()
+        drawn = part.value[part.was_missing]
+        assert len(drawn) == gaps[name].sum()
+        assert (drawn >= mn - 0.1 * mn - 1.5 * (mx - mn)).all() and (drawn <= mn - 0.1 * mn - 0.75 * (mx - mn)).all()
+        assert sorted(part.value[~part.was_missing]) == sorted(numbers[name].dropna())
+
+
 def test_time_split_labels_every_hour(spark, sf001):
     split = demand.demand_time_split(spark, sf001)
     assert split.count() == trips.hourly_demand_series(spark, sf001).count()

@@ -189,15 +189,14 @@ def test_forecaster_beats_the_mean_on_a_seasonal_series(spark):
         level = 20 + 15 * math.sin(2 * math.pi * ts.hour / 24) + (8 if ts.weekday() < 5 else 0)
         rows.append((ts, int(max(0, level + random.Random(h).gauss(0, 2)))))
     series = spark.createDataFrame(rows, "ts timestamp_ntz, n_trips long")
-    prepared = demand._prepared(series).persist()
-    model = demand.fit_forecaster(prepared.where(F.col("split") != "test"))
-    test = model.transform(prepared.where(F.col("split") == "test"))
-    mean = prepared.where(F.col("split") != "test").select(F.avg("label")).first()[0]
-    r = test.select(
-        F.sqrt(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).alias("rmse"),
-        F.sqrt(F.avg(F.pow(F.col("label") - F.lit(mean), 2))).alias("base"),
+    prepared = demand._prepared(series, demand.split_label())
+    model = demand.fit_forecaster(prepared)
+    mean = prepared.where("split <> 'test'").select(F.avg("n_trips")).first()[0]
+    r = demand.forecast(model, prepared).select(
+        F.sqrt(F.avg(F.pow(F.col("n_trips") - F.col("prediction"), 2))).alias("rmse"),
+        F.sqrt(F.avg(F.pow(F.col("n_trips") - F.lit(mean), 2))).alias("base"),
     ).first()
-    assert r.rmse < r.base
+    assert r.rmse < 0.5 * r.base
 
 
 def test_small_helpers(spark):
