@@ -2,10 +2,10 @@
 
 Every string of ``LENGTH`` bytes holds one anchor: of its ``GRAM``-byte pieces the one
 with the least hash. Neighbouring strings with one anchor form a segment. Equal strings
-have equal anchors at equal places, so a segment whose anchor occurs once needs no further
-look. Of equal segments all but the earliest are repeats as a whole. Each batch of texts
-settles that for its own segments first and sends only the earliest of each on, so a
-passage that very many documents hold is sent once a batch.
+have equal anchors at equal places, so segments are compared by anchor, as hashes of a few
+bytes. One whose anchor occurs once needs no further look. Of equal segments all but the
+earliest are repeats as a whole. Each batch of texts settles that for its own segments first,
+so a passage that very many documents hold meets its copies once a batch.
 
 What is left are different segments with one anchor, dealt out by it. Each task sorts the
 suffixes of its share in two stages: those smaller than their successor directly, the rest
@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rodada.llm.staging import maybe_member, membership_filter, staged
+from rodada.llm.staging import staged
 from rodada.llm.text import raw_texts
 
 LENGTH = 100
@@ -32,8 +32,6 @@ GRAM = 24
 BLOCK = 1_000_000
 # An anchor with more different segments has their strings dealt out one by one, by their own hash.
 OFTEN = 50_000
-# Bits of the table that tells which anchors may occur twice: eight megabytes, whatever the corpus.
-ANCHOR_BITS = 26
 # Texts are hashed together up to this many bytes, below 2**24.
 CHUNK = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -200,7 +198,8 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     def ranges(found: list[tuple]) -> pa.RecordBatch:
         columns = list(zip(*found, strict=True)) or [[], [], [], []]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "key", "start", "stop"])
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["id", "key", "start", "stop"])
 
     for batch in batches:
         later = []
@@ -225,7 +224,7 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         rows, places, hashes, parts = [], [], [], []
         for number, (text, marks) in enumerate(zip(raw_texts(batch), batch.column("marks").to_pylist(), strict=True)):
-            for mark in marks:
+            for mark in marks or []:
                 at, size = mark["at"], mark["size"]
                 for start in range(at, at + size - LENGTH + 1) if mark["split"] else (at,):
                     part = text[start : start + (LENGTH if mark["split"] else size)]
@@ -242,11 +241,6 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays([pa.array(anchors(raw_texts(batch))[3].view(np.int64))], ["anchor"])
-
-
 def _later_here(anchor: np.ndarray, content: np.ndarray, *place: np.ndarray) -> np.ndarray:
     """Which segments have an equal one at an earlier place among those given."""
     order = np.lexsort((*place[::-1], content, anchor))
@@ -258,62 +252,47 @@ def _later_here(anchor: np.ndarray, content: np.ndarray, *place: np.ndarray) ->
     return late
 
 
-def _later_places(texts: DataFrame, often: int) -> DataFrame:
-    """``id``, ``key``, ``start``, ``stop``: byte ranges whose strings also start earlier."""
-    repeated = texts.select("text").mapInArrow(_list_anchors, "anchor long").groupBy("anchor").count().where("count > 1")
-    table = texts.sparkSession.sparkContext.broadcast(membership_filter(repeated, F.col("anchor"), ANCHOR_BITS))
+def _list_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All segments of each text; ``copy`` marks those that an earlier text of the batch has too."""
+    for batch in batches:
+        whole = raw_texts(batch)
+        numbers, firsts, lasts, hashes = anchors(whole)
+        stops = lasts + LENGTH
+        contents = np.fromiter(
+            (xxhash.xxh3_64_intdigest(whole[i][a:b]) for i, a, b in zip(numbers.tolist(), firsts.tolist(), stops.tolist(), strict=True)),
+            np.uint64, len(numbers),
+        )
+        ids, keys = (batch.column(c).to_numpy()[numbers] for c in ("id", "key"))
+        late = _later_here(hashes, contents, ids, keys, firsts)
+        # Settled copies have no use for their anchor; a hash of their place spreads them over all tasks.
+        hashes[late] = (keys[late].view(np.uint64) + firsts[late].view(np.uint64)) * _MIX
+        contents[late] = 0
+        yield pa.RecordBatch.from_arrays(
+            [*map(pa.array, (ids, keys, firsts.astype(np.int32), (stops - firsts).astype(np.int32), hashes.view(np.int64), contents.view(np.int64), late))],
+            ["id", "key", "at", "size", "anchor", "content", "copy"],
+        )
 
-    def list_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            whole = raw_texts(batch)
-            numbers, firsts, lasts, hashes = anchors(whole)
-            kept = maybe_member(table.value, hashes)
-            numbers, firsts, stops, hashes = numbers[kept], firsts[kept], lasts[kept] + LENGTH, hashes[kept]
-            contents = np.fromiter(
-                (xxhash.xxh3_64_intdigest(whole[i][a:b]) for i, a, b in zip(numbers.tolist(), firsts.tolist(), stops.tolist(), strict=True)),
-                np.uint64, len(numbers),
-            )
-            ids, keys = (batch.column(c).to_numpy()[numbers] for c in ("id", "key"))
-            late = _later_here(hashes, contents, ids, keys, firsts)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *map(pa.array, (ids, keys, firsts, stops - firsts)),
-                    pa.array(hashes.view(np.int64), mask=late), pa.array(contents.view(np.int64), mask=late),
-                ],
-                ["id", "key", "at", "size", "anchor", "content"],
-            )
 
-    segments = staged(
-        texts.mapInArrow(list_segments, "id long, key long, at long, size long, anchor long, content long"), "segments"
-    )
+def _marked_segments(texts: DataFrame, often: int) -> DataFrame:
+    """``id``, ``key``, ``copies``, ``marks``: for each text its segments that earlier ones equal, and those to look into."""
+    segments = texts.mapInArrow(_list_segments, "id long, key long, at int, size int, anchor long, content long, copy boolean")
     same = Window.partitionBy("anchor", "content").orderBy("id", "key", "at")
-    ranked = staged(
-        segments.where("anchor IS NOT NULL").withColumn("nth", F.rank().over(same)).drop("content"), "ranked-segments"
-    )
-    copies = (
-        segments.where("anchor IS NULL").select("id", "key", "at", "size")
-        .unionByName(ranked.where("nth > 1").select("id", "key", "at", "size"))
-        .select("id", "key", F.col("at").alias("start"), (F.col("at") + F.col("size")).alias("stop"))
-    )
-    different = ranked.where("nth = 1").drop("nth")
-    shared = different.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    marks = (
-        different.join(shared, "anchor").groupBy("id", "key")
-        .agg(F.collect_list(F.struct("at", "size", "anchor", (F.col("kinds") > often).alias("split"))).alias("marks"))
-    )
-    overlaps = (
-        texts.join(marks, ["id", "key"]).select("id", "key", "text", "marks")
-        .mapInArrow(_cut_segments, "id long, key long, at long, anchor long, segment binary")
-        .repartition("anchor").sortWithinPartitions("anchor", "id", "key", "at")
-        .mapInArrow(_find_repeats, "id long, key long, start long, stop long")
+    ranked = segments.repartition("anchor").withColumn("copy", F.col("copy") | (F.rank().over(same) > 1))
+    kinds = F.count(F.when(~F.col("copy"), 1)).over(Window.partitionBy("anchor"))
+    mark = F.when(~F.col("copy"), F.struct("at", "size", "anchor", (F.col("kinds") > often).alias("split")))
+    return staged(
+        ranked.withColumn("kinds", kinds).where("copy OR kinds > 1").groupBy("id", "key").agg(
+            F.collect_list(F.when(F.col("copy"), F.struct(F.col("at").alias("start"), (F.col("at") + F.col("size")).alias("stop")))).alias("copies"),
+            F.collect_list(mark).alias("marks"),
+        ),
+        "segments",
     )
-    return copies.unionByName(overlaps)
 
 
 def remove_repeats(docs: DataFrame, also: str | None = None, often: int = OFTEN) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept`` (binary) for each row of ``docs``.
 
-    ``also`` names one more column of ``docs`` to return. ``docs`` is read several times.
+    ``also`` names one more column of ``docs`` to return. ``docs`` is read twice.
 
     A byte goes if any ``LENGTH`` bytes around it also start earlier: in a smaller
     ``doc_id``, or before in the same text. A null ``doc_id`` comes last. Rows with equal
@@ -326,16 +305,21 @@ def remove_repeats(docs: DataFrame, also: str | None = None, often: int = OFTEN)
     rows = docs.select("doc_id", text.alias("text"), *more).select(
         F.coalesce("doc_id", F.lit(_LAST)).alias("id"), F.xxhash64("text").alias("key"), "text", *more
     )
-    cuts = _later_places(rows.select("id", "key", "text"), often).groupBy("id", "key").agg(
-        F.collect_list(F.struct("start", "stop")).alias("cuts")
-    )
+    # Both uses below have all columns, so the texts are shuffled once for the two of them.
+    marked = rows.join(_marked_segments(rows.select("id", "key", "text"), often), ["id", "key"], "left")
+    overlaps = (
+        marked.mapInArrow(_cut_segments, "id long, key long, at long, anchor long, segment binary")
+        .repartition("anchor").sortWithinPartitions("anchor", "id", "key", "at")
+        .mapInArrow(_find_repeats, "id long, key long, start int, stop int")
+    ).groupBy("id", "key").agg(F.collect_list(F.struct("start", "stop")).alias("overlaps"))
 
     def keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for whole, cuts in zip(raw_texts(batch), batch.column("cuts").to_pylist(), strict=True):
+            lists = (batch.column(c).to_pylist() for c in ("copies", "overlaps"))
+            for whole, copies, overlaps in zip(raw_texts(batch), *lists, strict=True):
                 kept, at, spans = [], 0, 0
-                for cut in sorted(cuts or [], key=lambda c: c["start"]):
+                for cut in sorted([*(copies or []), *(overlaps or [])], key=lambda c: c["start"]):
                     if cut["start"] > at or not spans:
                         kept.append(whole[at : cut["start"]])
                         spans += 1
@@ -349,7 +333,7 @@ def remove_repeats(docs: DataFrame, also: str | None = None, often: int = OFTEN)
                 schema.names,
             )
 
-    judged = rows.join(cuts, ["id", "key"], "left").select("id", *more, "text", "cuts")
+    judged = marked.join(overlaps, ["id", "key"], "left")
     schema = judged.select("id", *more).schema
     for name, kind in (("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"), ("kept", "binary")):
         schema = schema.add(name, kind)
