@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rodada.llm.staging import maybe_member, membership_filter, staged
+from rodada.llm.staging import maybe_member, membership_filter, sliced, staged
 from rodada.llm.text import WorkerCache, raw_texts
 
 # Words in a template window; a shorter item is one window.
@@ -35,6 +36,9 @@ COVERAGE = 0.5
 # Length of a passage at most, in lengths of the item.
 STRETCH = 1.5
 
+# Texts read at once.
+TEXTS = 200
+
 NUMBER_WORDS = "zero one two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty hundred thousand million"
 UNITS = "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams pound pounds ounce ounces ml litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week weeks month months year years cent cents dollar dollars euro euros percent degrees"
 _NUMBER = re.compile(r"\d[\d.,:/]*")
@@ -97,13 +101,12 @@ def _plain_words(docs: DataFrame, benchmark: DataFrame) -> dict[str, bool]:
             return 4 * numbers.get(bare.casefold(), 0) + 2 * capital + (bare[:1].islower() and text[-1] not in _PUNCTUATION)
 
         cache = WorkerCache(describe)
-        for batch in batches:
-            for text in raw_texts(batch):
-                found = text.split()
-                codes = np.fromiter(map(cache.__getitem__, found), np.int64, len(found))
-                inside = np.append(0, codes[:-1] & 1)[: len(codes)]
-                listed = codes > 3
-                np.add.at(counts, (codes & ~1 | inside)[listed], 1)
+        for batch in (part for whole in batches for part in sliced(whole, TEXTS)):
+            # An empty word between texts, as each begins a sentence.
+            found = list(chain.from_iterable((b"", *text.split()) for text in raw_texts(batch)))
+            codes = np.fromiter(map(cache.__getitem__, found), np.int64, len(found))
+            inside = np.append(0, codes[:-1] & 1)[: len(codes)]
+            counts += np.bincount((codes & ~1 | inside)[codes > 3], minlength=len(counts))
         at = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({"slot": pa.array(at, pa.int64()), "n": pa.array(counts[at], pa.int64())})
 
@@ -117,32 +120,47 @@ def _plain_words(docs: DataFrame, benchmark: DataFrame) -> dict[str, bool]:
     return dict(zip(words, (~name).tolist(), strict=True))
 
 
+def exact_word(word: bytes) -> int:
+    """The hash of a word in the template of an item that is searched as it stands."""
+    lower = _bare(word.decode())
+    return xxhash.xxh3_64_intdigest(lower) | 16 if lower else 0
+
+
 class Template:
-    """A text's template words: ``codes``, and where each one's words begin and end in the text."""
+    """The template words of some texts, one text after the other.
+
+    ``codes`` are the template words, ``owner`` their text's number, ``begin`` and ``end`` the
+    places of each one's words in ``words``; text i begins at ``starts[i]`` there.
+    """
 
-    def __init__(self, text: bytes, cache: WorkerCache):
-        self.words = text.split()
+    def __init__(self, texts: list[bytes], cache: WorkerCache):
+        split = [text.split() for text in texts]
+        self.words = list(chain.from_iterable(split))
+        sizes = np.fromiter(map(len, split), np.int64, len(split))
+        self.starts = np.cumsum(sizes) - sizes
         codes = np.fromiter(map(cache.__getitem__, self.words), np.uint64, len(self.words))
         real = np.flatnonzero(codes)
-        codes = codes[real]
+        codes, owner = codes[real], np.repeat(np.arange(len(split)), sizes)[real]
         first = np.ones(len(codes), bool)
         # A placeholder goes on with the next word of its kind, but for units.
         first[1:] = (codes[1:] & ~np.uint64(4) != codes[:-1]) | (codes[:-1] == 2) | (codes[:-1] > 15) | (np.diff(real) > 1)
+        first[1:] |= owner[1:] != owner[:-1]
         codes = np.where(codes < 16, codes & 3, codes)
-        self.codes, self.begin = codes[first], real[first]
+        self.codes, self.owner, self.begin = codes[first], owner[first], real[first]
         self.end = real[np.append(first[1:], True)[: len(first)]] + 1
         self.slot = self.codes <= 3
         self.values: dict[int, int] = {}
 
     def windows(self, spans: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each span: the hash of each window and its number of placeholders."""
+        """For each span: the hash of each window and its number of placeholders, too many where it leaves its text."""
         before = np.concatenate([[0], np.cumsum(self.slot)])
         runs = np.zeros(len(self.codes), np.uint64)
         for i in range(min(max(spans), len(self.codes))):
             runs = (runs[: len(self.codes) - i] ^ self.codes[i:]) * _MIX
             runs ^= runs >> np.uint64(32)
             if i + 1 in spans:
-                yield i + 1, runs, before[i + 1 :] - before[: -i - 1]
+                within = self.owner[i:] == self.owner[: len(runs)]
+                yield i + 1, runs, np.where(within, before[i + 1 :] - before[: -i - 1], i + 2)
 
     def slots(self, at: int, span: int) -> list[int]:
         """Hashes of what the window's placeholders stand for."""
@@ -161,21 +179,27 @@ def item_spans(size: int) -> list[int]:
 
 
 def _item_windows(benchmark: DataFrame, plain) -> DataFrame:
-    """``item_id``, ``version`` (of its text), ``size`` and ``length`` (in template words and words), and its windows."""
+    """``item_id``, ``version`` (of its text), ``size`` and ``length`` (in template words and words), and its windows.
+
+    An item with too many placeholders in all its windows has ``exact`` ones, of its own words.
+    """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WorkerCache(lambda word: template_word(word, plain.value))
+        caches = [WorkerCache(lambda word: template_word(word, plain.value)), WorkerCache(exact_word)]
         for batch in batches:
             rows = []
             for item, text in zip(batch.column("item_id").to_pylist(), raw_texts(batch), strict=True):
-                template, found = Template(text, cache), []
-                size = len(template.codes)
-                held = np.zeros(size, bool)
-                for span, hashes, slots in template.windows(item_spans(size)) if size else ():
-                    most = span // 2 if span == min(WINDOW, size) else max(1, span - SHORTEST)
-                    for at in np.flatnonzero(slots <= most).tolist():
-                        held[at : at + span] = True
-                        found.append((span, at, int(hashes[at : at + 1].view(np.int64)[0]), template.slots(at, span)))
+                for exact, cache in enumerate(caches):
+                    template, found = Template([text], cache), []
+                    size = len(template.codes)
+                    held = np.zeros(size, bool)
+                    for span, hashes, slots in template.windows(item_spans(size)) if size else ():
+                        most = span // 2 if span == min(WINDOW, size) else max(1, span - SHORTEST)
+                        for at in np.flatnonzero(slots <= most).tolist():
+                            held[at : at + span] = True
+                            found.append((bool(exact), span, at, int(hashes[at : at + 1].view(np.int64)[0]), template.slots(at, span)))
+                    if found:
+                        break
                 version = xxhash.xxh3_64_intdigest(text) >> 1
                 rows += [(item, version, int(held.sum()), len(template.words), *window) for window in found]
             columns = list(zip(*rows, strict=True)) or [[]] * len(schema)
@@ -183,36 +207,38 @@ def _item_windows(benchmark: DataFrame, plain) -> DataFrame:
 
     long = pa.int64()
     schema = pa.schema([
-        ("item_id", long), ("version", long), ("size", long), ("length", long), ("span", long), ("at", long), ("hash", long),
+        ("item_id", long), ("version", long), ("size", long), ("length", long), ("exact", pa.bool_()), ("span", long), ("at", long), ("hash", long),
         ("slots", pa.list_(long)),
     ])
     return benchmark.select("item_id", "text").mapInArrow(
-        windows, "item_id long, version long, size long, length long, span long, at long, hash long, slots array<long>"
+        windows, "item_id long, version long, size long, length long, exact boolean, span long, at long, hash long, slots array<long>"
     )
 
 
-def _document_windows(docs: DataFrame, spans: list[int], wanted, plain) -> DataFrame:
-    """``doc_id``, ``begin``, ``end`` (in words), ``hash``, ``slots`` of each window that an item may have too."""
+def _document_windows(docs: DataFrame, spans: dict[bool, list[int]], wanted, plain) -> DataFrame:
+    """``doc_id``, ``begin``, ``end`` (in words), ``hash``, ``slots`` of each window that an item may have too.
+
+    ``spans`` has the window lengths of templates (False) and of exact words (True).
+    """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WorkerCache(lambda word: template_word(word, plain.value))
-        for batch in batches:
+        caches = {False: WorkerCache(lambda word: template_word(word, plain.value)), True: WorkerCache(exact_word)}
+        for batch in (part for whole in batches for part in sliced(whole, TEXTS)):
             rows, begins, ends, found, values = [], [], [], [], []
-            for row, text in enumerate(raw_texts(batch)):
-                template = Template(text, cache)
-                for span, hashes, slots in template.windows(spans):
+            texts = raw_texts(batch)
+            for exact, lengths in spans.items():
+                template = Template(texts, caches[exact])
+                for span, hashes, slots in template.windows(lengths):
                     at = np.flatnonzero((2 * slots <= span) & maybe_member(wanted.value, hashes))
-                    rows += [row] * len(at)
-                    begins.append(template.begin[at])
-                    ends.append(template.end[at + span - 1])
+                    owner = template.owner[at]
+                    rows.append(owner)
+                    begins.append(template.begin[at] - template.starts[owner])
+                    ends.append(template.end[at + span - 1] - template.starts[owner])
                     found.append(hashes[at].view(np.int64))
                     values += [template.slots(i, span) for i in at.tolist()]
             whole = lambda parts: pa.array(np.concatenate([np.zeros(0, np.int64), *parts]), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array(rows, pa.int64())), whole(begins), whole(ends), whole(found),
-                    pa.array(values, pa.list_(pa.int64())),
-                ],
+                [batch.column("doc_id").take(whole(rows)), whole(begins), whole(ends), whole(found), pa.array(values, pa.list_(pa.int64()))],
                 ["doc_id", "begin", "end", "hash", "slots"],
             )
 
@@ -275,14 +301,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
 
     ``coverage`` is the share of the item's windows in the best passage, ``changed``
     whether its values differ from the item's. Null and empty texts hold nothing and are
-    not held; items mostly of placeholders are not searched; rows that repeat a
-    ``doc_id`` count as one document. Other columns are not read.
+    not held. An item made mostly of numbers, names or units is searched by its exact
+    words. Rows that repeat a ``doc_id`` count as one document. Other columns are not read.
     """
     plain = docs.sparkSession.sparkContext.broadcast(_plain_words(docs, benchmark))
     items = staged(_item_windows(benchmark, plain).distinct(), "items")
-    spans = [row.span for row in items.select("span").distinct().collect()]  # at most WINDOW different ones
+    spans: dict[bool, list[int]] = {}
+    for row in items.select("exact", "span").distinct().collect():  # at most WINDOW different ones of each kind
+        spans.setdefault(row.exact, []).append(row.span)
     wanted = docs.sparkSession.sparkContext.broadcast(membership_filter(items, F.col("hash")))
-    found = _document_windows(docs, spans or [WINDOW], wanted, plain)
+    found = _document_windows(docs, spans, wanted, plain)
     # Parts of a document twice as long as a passage, each beginning in the middle of the one before.
     part = F.floor(F.col("begin") / F.ceil(F.col("length") * STRETCH + WINDOW))
     hit = F.struct("begin", "end", "at", "span", F.col("i.slots").alias("item"), F.col("d.slots").alias("doc"))

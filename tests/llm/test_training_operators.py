@@ -197,6 +197,12 @@ def test_benchmark_items_are_found_in_any_letter_case(spark):
     assert leaked(spark, item, [item, item.lower(), item.upper(), item.title()]) == [0, 1, 2, 3]
 
 
+def test_benchmark_items_of_mere_numbers_and_names_are_found_word_for_word(spark):
+    """The items are made up for this test."""
+    for item, other in (("Compute 3 + 4", "Compute 5 + 4"), ("Anna met Bob in Paris on 3 May 2010 with Carl", "Eva saw Tom in Rome on 4 June 2011 with Max")):
+        assert leaked(spark, item, [item, item.upper(), other, "nothing of it"]) == [0, 1]
+
+
 def test_disguised_words_count_as_toxic(spark):
     """The insults and their disguises are made up for this test."""
     plain = [words(20, i) + " the people walk and the river is wide" for i in range(240)]
