@@ -1,17 +1,23 @@
 """A small recurrent language model and the log-probability of whole documents.
 
 Frequent words are grouped into classes by the documents they share. A gated recurrent
-network reads the classes of a text and predicts the next one; within its class, a word
-has the probability of its corpus count. Words outside the frequent ones form one more
-class, whose counts are joined in by Spark. The network is trained in numpy with
-back-propagation cut at windows; its state goes on from window to window, so a document
-of any length is scored as one sequence.
+network reads a text word by word and predicts the class of the next word, then the word
+within its class, each with a softmax over its state. A class gives its most frequent words
+a slot each; rarer ones share slots by rank and divide a slot by their corpus counts. Words
+outside the frequent ones form one more class, whose counts are joined in by Spark.
+
+All training documents train the network: it gets its start from a few of them, then every
+partition goes on from there with its own documents, and the weights are averaged. Training
+runs in numpy with back-propagation cut at windows; the state goes on from window to window,
+so a document of any length is scored as one sequence.
 """
 
 from __future__ import annotations
 
+import copy
+import itertools
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +30,15 @@ from rodada.llm.text import raw_texts
 # Words with a class of their own; all others share the last class.
 FREQUENT = 65_536
 CLASSES = 32
+# Places in a class, and how many of them hold one word only.
+SLOTS = 64
+SINGLE = 48
 HIDDEN = 24
 WINDOW = 64
-# Documents the network is fitted on, at most, chosen by hash. Counts cover all documents.
-FITTED = 1_500
+# Documents, chosen by hash, that give the network its start before all documents train it.
+START = 1_500
+# Numbers of a vector that are added up together.
+BLOCK = 16_384
 # Words a task counts before it passes the counts on.
 COUNTED = 500_000
 # Texts that are read in step.
@@ -35,57 +46,85 @@ IN_STEP = 2_048
 
 
 class Gru:
-    """Class-level gated recurrent network; symbol 0 ends a text and also starts it."""
+    """Gated recurrent network over units (class times slots, plus slot); unit 0 ends a text and also starts it.
+
+    ``counts`` holds how often each unit occurs, by class and slot; units that never occur have no probability.
+    """
 
-    def __init__(self, symbols: int, hidden: int = HIDDEN, seed: int = 5):
+    def __init__(self, counts: np.ndarray, hidden: int = HIDDEN, seed: int = 5):
         rng = np.random.default_rng(seed)
         small = lambda *shape: rng.normal(0, 1 / np.sqrt(hidden), shape).astype(np.float32)
+        start = lambda n: np.where(n > 0, np.log(np.maximum(n, 1)) - np.log(n.sum(-1, keepdims=True) + 1), -1e4).astype(np.float32)
+        classes, self.slots = counts.shape
         self.w = {
-            "x": small(symbols, 3 * hidden), "u": small(hidden, 3 * hidden),
-            "o": small(hidden, symbols) / 4, "b": np.zeros(symbols, np.float32),
+            "x": small(counts.size, 3 * hidden), "u": small(hidden, 3 * hidden),
+            "o": small(hidden, classes) / 4, "b": start(counts.sum(1)),
+            "s": small(classes, hidden, self.slots) / 4, "c": start(counts),
         }
 
-    def step(self, symbols: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple]:
+    def step(self, units: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple]:
         n = h.shape[1]
-        x, u = self.w["x"][symbols], h @ self.w["u"]
+        x, u = self.w["x"][units], h @ self.w["u"]
         gates = 1 / (1 + np.exp(-(x[:, : 2 * n] + u[:, : 2 * n])))
         z, r = gates[:, :n], gates[:, n:]
         new = np.tanh(x[:, 2 * n :] + r * u[:, 2 * n :])
-        return new + z * (h - new), (symbols, h, z, r, new, u[:, 2 * n :])
+        return new + z * (h - new), (h, z, r, new, u[:, 2 * n :])
 
-    def log_probabilities(self, states: np.ndarray) -> np.ndarray:
-        logits = states @ self.w["o"] + self.w["b"]
-        logits -= logits.max(-1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(-1, keepdims=True))
+    def predict(self, states: np.ndarray, due: np.ndarray, learn: bool = False) -> tuple[np.ndarray, np.ndarray, dict]:
+        """Log-probability of the unit due after each state; to learn, also the loss's gradients by state and weight."""
+        classes, slots = np.divmod(due, self.slots)
+        order = np.argsort(classes.astype(np.int16), kind="stable")
+        states, classes, slots = states[order], classes[order], slots[order]
+        ends = np.cumsum(np.bincount(classes, minlength=len(self.w["b"])))
+        chosen, d = _softmax(states @ self.w["o"] + self.w["b"], classes)
+        back, grads = None, {}
+        if learn:
+            back = d @ self.w["o"].T
+            grads = {"o": states.T @ d, "b": d.sum(0), "s": np.zeros_like(self.w["s"]), "c": np.zeros_like(self.w["c"])}
+        for c in np.unique(classes):
+            part = slice(ends[c - 1] if c else 0, ends[c])
+            within, d = _softmax(states[part] @ self.w["s"][c] + self.w["c"][c], slots[part])
+            chosen[part] += within
+            if learn:
+                back[part] += d @ self.w["s"][c].T
+                grads["s"][c], grads["c"][c] = states[part].T @ d, d.sum(0)
+        logs, ds = np.empty_like(chosen), np.empty_like(states)
+        logs[order] = chosen
+        if learn:
+            ds[order] = back
+        return logs, ds, grads
 
     def gradients(self, before: np.ndarray, after: np.ndarray, live: np.ndarray, h: np.ndarray) -> tuple[float, dict, np.ndarray]:
         """Loss and its gradients over one window (time by text), and the state to go on from."""
-        steps, states = [], []
+        steps, states = [], np.empty((*before.shape, h.shape[1]), h.dtype)
         for t in range(len(before)):
             h, kept = self.step(before[t], h)
             steps.append(kept)
-            states.append(h)
-        states = np.stack(states)
-        logs = self.log_probabilities(states)
-        t, i = np.indices(after.shape)
-        loss = -(logs[t, i, after] * live).sum()
-        d = np.exp(logs)
-        d[t, i, after] -= 1
-        d *= live[..., None]
-        g = {"o": np.einsum("tih,tis->hs", states, d, optimize=True), "b": d.sum((0, 1)), "x": np.zeros_like(self.w["x"]), "u": np.zeros_like(self.w["u"])}
-        ds, dh = d @ self.w["o"].T, np.zeros_like(h)
+            states[t] = h
+        real = live > 0
+        logs, back, g = self.predict(states[real], after[real], learn=True)
+        ds = np.zeros_like(states)
+        ds[real] = back
+        dh, n = np.zeros_like(h), h.shape[1]
+        dx = np.empty((*before.shape, 3 * n), h.dtype)
+        g["u"] = np.zeros_like(self.w["u"])
         for t in range(len(before) - 1, -1, -1):
-            symbols, last, z, r, new, un = steps[t]
+            last, z, r, new, un = steps[t]
             dh = dh + ds[t]
             dn = dh * (1 - z) * (1 - new**2)
-            da = np.concatenate([dh * (last - new) * z * (1 - z), dn * un * r * (1 - r), dn], 1)
-            np.add.at(g["x"], symbols, da)
-            da[:, 2 * h.shape[1] :] *= r
-            g["u"] += last.T @ da
-            dh = dh * z + da @ self.w["u"].T
-        return float(loss), g, h
-
-    def fit(self, texts: list[np.ndarray], passes: int = 4, rate: float = 0.01, together: int = 64) -> None:
+            dx[t, :, :n], dx[t, :, n : 2 * n], dx[t, :, 2 * n :] = dh * (last - new) * z * (1 - z), dn * un * r * (1 - r), dn
+            du = dx[t].copy()
+            du[:, 2 * n :] *= r
+            g["u"] += last.T @ du
+            dh = dh * z + du @ self.w["u"].T
+        read = before.ravel()
+        order = np.argsort(read, kind="stable")
+        units, first = np.unique(read[order], return_index=True)
+        g["x"] = np.zeros_like(self.w["x"])
+        g["x"][units] = np.add.reduceat(dx.reshape(-1, 3 * n)[order], first)
+        return -float(logs.sum()), g, h
+
+    def fit(self, texts: list[np.ndarray], passes: int = 1, rate: float = 0.003, together: int = 64) -> None:
         """Adam over windows of texts of like length; the state is carried, the gradient isn't."""
         order = sorted((t for t in texts if len(t)), key=len)
         groups = [order[i : i + together] for i in range(0, len(order), together)]
@@ -98,15 +137,15 @@ class Gru:
                 for before, after, live, active in windows(groups[group]):
                     _, g, h = self.gradients(before, after, live, h[:active])
                     n += 1
-                    step = rate * (1 - epoch / passes) * np.sqrt(1 - 0.99**n) / (1 - 0.9**n)
-                    for k in self.w:
-                        grad = g[k] / max(1, live.sum())
-                        m[k] = 0.9 * m[k] + 0.1 * grad
-                        v[k] = 0.99 * v[k] + 0.01 * grad**2
-                        self.w[k] -= (step * m[k] / (np.sqrt(v[k]) + 1e-8)).astype(np.float32)
+                    step = np.float32(rate * (1 - epoch / passes) * np.sqrt(1 - 0.99**n) / (1 - 0.9**n))
+                    for k, w in self.w.items():
+                        grad = g[k] / np.float32(max(1, live.sum()))
+                        m[k] += np.float32(0.1) * (grad - m[k])
+                        v[k] += np.float32(0.01) * (grad * grad - v[k])
+                        w -= step * m[k] / (np.sqrt(v[k]) + np.float32(1e-8))
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Natural log-probability of each text's symbols."""
+        """Natural log-probability of each text's units."""
         order = np.argsort([-len(t) for t in texts], kind="stable")
         total = np.zeros(len(texts))
         for start in range(0, len(order), IN_STEP):
@@ -117,11 +156,24 @@ class Gru:
                 for t in range(len(before)):
                     h, _ = self.step(before[t], h)
                     states[t] = h
-                logs = np.take_along_axis(self.log_probabilities(states), after[..., None], 2)[..., 0]
-                total[part[:active]] += (logs * live).sum(0)
+                real = live > 0
+                logs, _, _ = self.predict(states[real], after[real])
+                total[part[:active]] += np.bincount(np.nonzero(real)[1], logs, active)
         return total
 
 
+def _softmax(logits: np.ndarray, due: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the column due in each row, and the gradient of its negative."""
+    logits -= logits.max(1, keepdims=True)
+    rows = np.arange(len(due))
+    chosen = logits[rows, due]
+    np.exp(logits, out=logits)
+    total = logits.sum(1, keepdims=True)
+    logits /= total
+    logits[rows, due] -= 1
+    return chosen - np.log(total[:, 0]), logits
+
+
 def windows(texts: list[np.ndarray]) -> Iterator[tuple]:
     """Windows over texts in step: symbols read, symbols due, which are real, how many texts go on (longest first)."""
     texts = sorted(texts, key=len, reverse=True)
@@ -155,20 +207,28 @@ class _Numbers(dict):
         return len(self) + 1
 
 
-def word_classes(texts: list[np.ndarray], words: int, classes: int = CLASSES, seed: int = 3) -> np.ndarray:
-    """A class from 1 to ``classes`` for each word number: words of like documents go together."""
-    rng = np.random.default_rng(seed)
-    signs = rng.normal(0, 1, (words + 2, 32)).astype(np.float32)
-    total, seen = np.zeros((words + 2, 32), np.float32), np.zeros(words + 2, np.float32)
+def _signs(words: int) -> np.ndarray:
+    return np.random.default_rng(3).normal(0, 1, (words + 2, 32)).astype(np.float32)
+
+
+def topic_sums(texts: Iterator[np.ndarray], words: int) -> np.ndarray:
+    """For each word number, the summed directions of the texts that hold it, and in the last column its count."""
+    signs = _signs(words)
+    sums = np.zeros((words + 2, signs.shape[1] + 1), np.float32)
     for text in texts:
         if len(text):
             about = signs[text].mean(0)
             number, n = np.unique(text, return_counts=True)
-            total[number] += n[:, None] * about / (np.linalg.norm(about) + 1e-9)
-            seen[number] += n
-    found = total / (np.linalg.norm(total, axis=1, keepdims=True) + 1e-9)
-    often = np.argsort(-seen)[: 50 * classes]
-    centres = found[rng.choice(often, classes, replace=len(often) < classes)]
+            sums[number] += n[:, None] * np.append(about / (np.linalg.norm(about) + 1e-9), 1).astype(np.float32)
+    return sums
+
+
+def word_classes(sums: np.ndarray, classes: int = CLASSES) -> np.ndarray:
+    """A class from 1 to ``classes`` for each word number: words of like documents go together."""
+    seen = sums[:, -1]
+    found = sums[:, :-1] / (np.linalg.norm(sums[:, :-1], axis=1, keepdims=True) + 1e-9)
+    often = np.argsort(-seen, kind="stable")[: 50 * classes]
+    centres = found[np.random.default_rng(3).choice(often, classes, replace=len(often) < classes)]
     for _ in range(15):
         nearest = np.argmax(found[often] @ centres.T, 1)
         for c in range(classes):
@@ -178,7 +238,67 @@ def word_classes(texts: list[np.ndarray], words: int, classes: int = CLASSES, se
     return 1 + np.argmax(found @ centres.T, 1)
 
 
-def score_documents(docs: DataFrame, training: Column, fitted: int = FITTED) -> DataFrame:
+def word_units(classes: np.ndarray) -> np.ndarray:
+    """The unit of each word number, frequent words first: a slot of its own in its class, or one shared by rank."""
+    order = np.argsort(classes, kind="stable")
+    rank = np.empty(len(classes), np.int64)
+    rank[order] = np.arange(len(classes)) - np.searchsorted(classes[order], classes[order])
+    shared = SINGLE + (2 * np.log2(np.maximum(rank, SINGLE) / SINGLE)).astype(np.int64)
+    return classes * SLOTS + np.where(rank < SINGLE, rank, np.minimum(shared, SLOTS - 1))
+
+
+def _blocks(vector: np.ndarray) -> pa.RecordBatch:
+    parts = range(0, len(vector), BLOCK)
+    values = [vector[i : i + BLOCK].astype(np.float32).tobytes() for i in parts]
+    return pa.RecordBatch.from_pydict({"at": pa.array(parts, pa.int64()), "numbers": pa.array(values, pa.binary())})
+
+
+def summed(rows: DataFrame, task: Callable[[Iterator[np.ndarray]], np.ndarray]) -> np.ndarray:
+    """The sum over all partitions of the vector that ``task`` makes of a partition's ``numbers``.
+
+    The vectors have a fixed length; they are added up block by block in Spark.
+    """
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _blocks(task(np.frombuffer(row, np.int32) for batch in batches for row in batch.column("numbers").to_pylist()))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, numbers in zip(batch.column("at").to_pylist(), batch.column("numbers").to_pylist()):
+                sums[at] = sums.get(at, 0.0) + np.frombuffer(numbers, np.float32).astype(np.float64)
+        yield pa.RecordBatch.from_pydict({
+            "at": pa.array(list(sums), pa.int64()), "numbers": pa.array([v.tobytes() for v in sums.values()], pa.binary()),
+        })
+
+    blocks = rows.select("numbers").mapInArrow(make, "at long, numbers binary").repartition("at")
+    found = sorted(blocks.mapInArrow(add, "at long, numbers binary").collect())
+    return np.concatenate([np.frombuffer(row.numbers) for row in found]) if found else np.zeros(0)
+
+
+def trained(network: Gru, units: np.ndarray, texts: DataFrame, passes: int, rate: float) -> Gru:
+    """The network after every partition has trained it on its own texts, averaged by their tokens."""
+    shared = texts.sparkSession.sparkContext.broadcast((network, units))
+
+    def fit(numbers: Iterator[np.ndarray]) -> np.ndarray:
+        start, units = shared.value
+        network, tokens = copy.deepcopy(start), 0
+        while texts := list(itertools.islice(numbers, IN_STEP)):
+            network.fit([np.append(units[text], 0) for text in texts], passes, rate)
+            tokens += sum(map(len, texts)) + len(texts)
+        return np.append(np.concatenate([w.ravel() for w in network.w.values()]).astype(np.float64) * tokens, tokens)
+
+    total = summed(texts, fit)
+    if not len(total) or not total[-1]:
+        return network
+    result, at = copy.deepcopy(network), 0
+    for name, w in network.w.items():
+        result.w[name] = (total[at : at + w.size] / total[-1]).reshape(w.shape).astype(np.float32)
+        at += w.size
+    return result
+
+
+def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score`` for each row of ``docs``.
 
     Tokens are the words between ASCII white space with A-Z lower-cased, then one end.
@@ -199,40 +319,44 @@ def score_documents(docs: DataFrame, training: Column, fitted: int = FITTED) ->
     n = np.array([ends, *(row.n for row in top), 0], np.float64)
     rare_total = total - n[1:].sum() + words - len(top) + 1  # add-one counts of the other words, and of one unseen
 
-    sample = learnt.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fitted)
     shared = spark.sparkContext.broadcast(numbers)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         get = _Numbers(shared.value).__getitem__
         for batch in batches:
             rows = [np.fromiter(map(get, w := t.lower().split()), np.int32, len(w)).tobytes() for t in raw_texts(batch)]
-            yield pa.RecordBatch.from_pydict({"numbers": pa.array(rows, pa.binary())})
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.binary())], ["doc_id", "numbers"])
 
-    texts = [np.frombuffer(row.numbers, np.int32) for row in sample.select("text").mapInArrow(number, "numbers binary").collect()]
-    classes = word_classes(texts, len(top))
+    texts = staged(learnt.mapInArrow(number, "doc_id long, numbers binary"), "numbers")
+    sums = summed(texts, lambda numbers: topic_sums(numbers, len(top)).ravel())
+    classes = word_classes(sums.reshape(len(top) + 2, -1) if len(sums) else topic_sums(iter(()), len(top)))
     classes[0], classes[-1] = 0, CLASSES + 1
-    within = n + (n == 0)
-    within = np.log10(within / np.bincount(classes, within, CLASSES + 2)[classes])
-    within[-1] = 0
-    network = Gru(CLASSES + 2)
-    network.fit([np.append(classes[text], 0) for text in texts])
-    model = spark.sparkContext.broadcast((network, classes.astype(np.int32), within, np.log10(n + 1)))
+    units = word_units(classes)
+    amounts = np.maximum(n, 1)
+    amounts[-1] = rare_total
+    by_unit = np.bincount(units, amounts, (CLASSES + 2) * SLOTS)
+    within = np.log10(amounts / by_unit[units])
+    network = Gru(by_unit.reshape(-1, SLOTS))
+    start = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(START)
+    network = trained(network, units, start, passes=4, rate=0.01)
+    network = trained(network, units, texts, passes=1, rate=0.002)
+    model = spark.sparkContext.broadcast((network, units, within, np.log10(n + 1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         get = _Numbers(shared.value).__getitem__
-        network, classes, within, base = model.value
-        rare = len(classes) - 1
+        network, units, within, base = model.value
+        rare = len(units) - 1
         for batch in batches:
-            symbols, inner, plain, sizes, others = [], [], [], [], []
+            read, inner, plain, sizes, others = [], [], [], [], []
             for text in raw_texts(batch):
                 words = text.lower().split()
                 found = np.fromiter(map(get, words), np.int32, len(words))
-                symbols.append(np.append(classes[found], 0))
+                read.append(np.append(units[found], 0))
                 inner.append(within[found].sum() + within[0])
                 plain.append(base[found[found != rare]].sum() + base[0])
                 sizes.append(len(words) + 1)
                 others.append([words[i] for i in np.flatnonzero(found == rare)])
-            outer = network.score(symbols) / np.log(10)
+            outer = network.score(read) / np.log(10)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(outer + np.array(inner), pa.float64()),

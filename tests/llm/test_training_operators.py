@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -220,14 +223,14 @@ def test_disguised_words_count_as_toxic(spark):
 
 
 def test_recurrent_gradients_equal_finite_differences():
-    net = language_model.Gru(5, 4)
+    net = language_model.Gru(np.array([[2, 1, 0], [1, 3, 1]]), 4)
     net.w = {k: w.astype(float) for k, w in net.w.items()}
-    texts = [np.array([1, 2, 3, 0]), np.array([4, 0])]
+    texts = [np.array([1, 5, 3, 0]), np.array([4, 0])]
     before, after, live, _ = next(language_model.windows(texts))
     loss, grads, _ = net.gradients(before, after, live, np.zeros((2, 4)))
     assert loss == pytest.approx(-net.score(texts).sum(), rel=1e-5)
     for name, w in net.w.items():
-        spot = tuple(np.unravel_index(3, w.shape))
+        spot = tuple(np.unravel_index(min(3, w.size - 1), w.shape))
         w[spot] += 1e-5
         up = net.gradients(before, after, live, np.zeros((2, 4)))[0]
         w[spot] -= 2e-5
@@ -236,6 +239,39 @@ def test_recurrent_gradients_equal_finite_differences():
         assert grads[name][spot] == pytest.approx((up - down) / 2e-5, rel=1e-3, abs=1e-6)
 
 
+def test_probabilities_of_all_next_words_add_up_to_one():
+    classes = np.array([0, *np.random.default_rng(1).integers(1, 4, 400), 4])
+    units = language_model.word_units(classes)
+    counts = np.arange(len(units), 0, -1.0)
+    mass = np.bincount(units, counts, 5 * language_model.SLOTS)
+    net = language_model.Gru(mass.reshape(5, -1))
+    net.fit([np.append(units[np.arange(i, i + 90)], 0) for i in range(1, 300)], rate=0.01)
+    state = np.tile(np.random.default_rng(2).normal(0, 0.5, (1, language_model.HIDDEN)), (len(units), 1)).astype(np.float32)
+    chances = np.exp(net.predict(state, units)[0]) * counts / mass[units]
+    assert chances.sum() == pytest.approx(1, abs=1e-4)
+    assert len(np.unique(units)) > 3 * language_model.SINGLE
+
+
+def test_word_frequencies_equal_a_plain_count(spark):
+    docs = [(i, " ".join(random.Random(i).choices(["A", "a", "b\u00a0c", "d", f"w{i}"], k=i % 7))) for i in range(40)] + [(40, None), (41, " \n")]
+    got = language_model.score_documents(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") % 3 != 0).collect()
+    tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").replace("A", "a")), None] for i, t in docs}
+    count = Counter(w for i, ws in tokens.items() if i % 3 for w in ws)
+    total = sum(count.values())
+    for row in got:
+        own = tokens[row.doc_id]
+        base = sum(math.log10((count[w] + 1) / (total + len(count) + 1)) for w in own)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(count[w] > 0 for w in own), total)
+        assert row.base_score == pytest.approx(base)
+    assert len(got) == 42
+
+
+def test_language_model_of_an_empty_table_or_nothing_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    assert language_model.score_documents(docs.limit(0), F.lit(True)).count() == 0
+    assert [r.n_known for r in language_model.score_documents(docs, F.lit(False)).collect()] == [0, 0]
+
+
 def test_language_model_beats_word_frequencies_on_unseen_texts(spark):
     themes = [[f"{t}{i}" for i in range(40)] for t in "xyz"]
     rng = random.Random(3)
