@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rodada.llm.staging import staged
@@ -35,7 +35,7 @@ SLOTS = 64
 SINGLE = 48
 HIDDEN = 24
 WINDOW = 64
-# Documents, chosen by hash, that give the network its start before all documents train it.
+# Documents, about, chosen by hash, that give the network its start before all documents train it.
 START = 1_500
 # Numbers of a vector that are added up together.
 BLOCK = 16_384
@@ -62,13 +62,27 @@ class Gru:
             "s": small(classes, hidden, self.slots) / 4, "c": start(counts),
         }
 
-    def step(self, units: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple]:
+    def read(self, units: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """States before and after each row of units (time by text); for the gradients, gates with new content, and recurrent input."""
         n = h.shape[1]
-        x, u = self.w["x"][units], h @ self.w["u"]
-        gates = 1 / (1 + np.exp(-(x[:, : 2 * n] + u[:, : 2 * n])))
-        z, r = gates[:, :n], gates[:, n:]
-        new = np.tanh(x[:, 2 * n :] + r * u[:, 2 * n :])
-        return new + z * (h - new), (h, z, r, new, u[:, 2 * n :])
+        kept = self.w["x"][units]
+        states, inner = np.empty((len(units) + 1, *h.shape), h.dtype), np.empty((len(units), *h.shape), h.dtype)
+        states[0] = h
+        for t, now in enumerate(kept):
+            u = states[t] @ self.w["u"]
+            gates, new = now[:, : 2 * n], now[:, 2 * n :]
+            gates += u[:, : 2 * n]
+            np.negative(gates, out=gates)
+            np.exp(gates, out=gates)
+            gates += 1
+            np.reciprocal(gates, out=gates)
+            inner[t] = u[:, 2 * n :]
+            new += gates[:, n:] * inner[t]
+            np.tanh(new, out=new)
+            np.subtract(states[t], new, out=states[t + 1])
+            states[t + 1] *= gates[:, :n]
+            states[t + 1] += new
+        return states, kept, inner
 
     def predict(self, states: np.ndarray, due: np.ndarray, learn: bool = False) -> tuple[np.ndarray, np.ndarray, dict]:
         """Log-probability of the unit due after each state; to learn, also the loss's gradients by state and weight."""
@@ -96,33 +110,30 @@ class Gru:
 
     def gradients(self, before: np.ndarray, after: np.ndarray, live: np.ndarray, h: np.ndarray) -> tuple[float, dict, np.ndarray]:
         """Loss and its gradients over one window (time by text), and the state to go on from."""
-        steps, states = [], np.empty((*before.shape, h.shape[1]), h.dtype)
-        for t in range(len(before)):
-            h, kept = self.step(before[t], h)
-            steps.append(kept)
-            states[t] = h
-        real = live > 0
-        logs, back, g = self.predict(states[real], after[real], learn=True)
-        ds = np.zeros_like(states)
+        n, real = h.shape[1], live > 0
+        states, kept, inner = self.read(before, h)
+        logs, back, g = self.predict(states[1:][real], after[real], learn=True)
+        ds = np.zeros_like(inner)
         ds[real] = back
-        dh, n = np.zeros_like(h), h.shape[1]
-        dx = np.empty((*before.shape, 3 * n), h.dtype)
-        g["u"] = np.zeros_like(self.w["u"])
+        z, r, new = np.split(kept, 3, axis=2)
+        by_new, by_z, by_r = (1 - z) * (1 - new * new), (states[:-1] - new) * z * (1 - z), inner * r * (1 - r)
+        dx, du, dh = np.empty_like(kept), np.empty_like(kept), np.zeros_like(h)
         for t in range(len(before) - 1, -1, -1):
-            last, z, r, new, un = steps[t]
-            dh = dh + ds[t]
-            dn = dh * (1 - z) * (1 - new**2)
-            dx[t, :, :n], dx[t, :, n : 2 * n], dx[t, :, 2 * n :] = dh * (last - new) * z * (1 - z), dn * un * r * (1 - r), dn
-            du = dx[t].copy()
-            du[:, 2 * n :] *= r
-            g["u"] += last.T @ du
-            dh = dh * z + du @ self.w["u"].T
+            dh += ds[t]
+            dn = dx[t, :, 2 * n :] = dh * by_new[t]
+            np.multiply(dh, by_z[t], out=du[t, :, :n])
+            np.multiply(dn, by_r[t], out=du[t, :, n : 2 * n])
+            np.multiply(dn, r[t], out=du[t, :, 2 * n :])
+            dh *= z[t]
+            dh += du[t] @ self.w["u"].T
+        dx[..., : 2 * n] = du[..., : 2 * n]
+        g["u"] = states[:-1].reshape(-1, n).T @ du.reshape(-1, 3 * n)
         read = before.ravel()
         order = np.argsort(read, kind="stable")
         units, first = np.unique(read[order], return_index=True)
         g["x"] = np.zeros_like(self.w["x"])
         g["x"][units] = np.add.reduceat(dx.reshape(-1, 3 * n)[order], first)
-        return -float(logs.sum()), g, h
+        return -float(logs.sum()), g, states[-1]
 
     def fit(self, texts: list[np.ndarray], passes: int = 1, rate: float = 0.003, together: int = 64) -> None:
         """Adam over windows of texts of like length; the state is carried, the gradient isn't."""
@@ -152,12 +163,9 @@ class Gru:
             part = order[start : start + IN_STEP]
             h = np.zeros((len(part), self.w["u"].shape[0]), np.float32)
             for before, after, live, active in windows([texts[i] for i in part]):
-                h, states = h[:active], np.empty((*before.shape, h.shape[1]), np.float32)
-                for t in range(len(before)):
-                    h, _ = self.step(before[t], h)
-                    states[t] = h
-                real = live > 0
-                logs, _, _ = self.predict(states[real], after[real])
+                states, _, _ = self.read(before, h[:active])
+                h, real = states[-1], live > 0
+                logs, _, _ = self.predict(states[1:][real], after[real])
                 total[part[:active]] += np.bincount(np.nonzero(real)[1], logs, active)
         return total
 
@@ -207,6 +215,20 @@ class _Numbers(dict):
         return len(self) + 1
 
 
+def frequent_words(counts: DataFrame) -> list[Row]:
+    """The ``FREQUENT`` words with the highest counts, highest first.
+
+    Sizes of count ranges tell from which count on words are needed, so tasks pass on few others.
+    """
+    step = F.floor(8 * F.log2("n"))
+    least, held = 0, 0
+    for row in counts.groupBy(step.alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect():
+        least, held = row.step, held + row.words
+        if held >= FREQUENT:
+            break
+    return counts.where(step >= least).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+
+
 def _signs(words: int) -> np.ndarray:
     return np.random.default_rng(3).normal(0, 1, (words + 2, 32)).astype(np.float32)
 
@@ -314,7 +336,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     ends = learnt.count()
     words, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     tokens, distinct = total + ends, words + (ends > 0)
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    top = frequent_words(counts)
     numbers = _Numbers((bytes(row.word), i + 1) for i, row in enumerate(top))
     n = np.array([ends, *(row.n for row in top), 0], np.float64)
     rare_total = total - n[1:].sum() + words - len(top) + 1  # add-one counts of the other words, and of one unseen
@@ -337,7 +359,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     by_unit = np.bincount(units, amounts, (CLASSES + 2) * SLOTS)
     within = np.log10(amounts / by_unit[units])
     network = Gru(by_unit.reshape(-1, SLOTS))
-    start = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(START)
+    start = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(ends, 1))) < START).repartition(1)
     network = trained(network, units, start, passes=4, rate=0.01)
     network = trained(network, units, texts, passes=1, rate=0.002)
     model = spark.sparkContext.broadcast((network, units, within, np.log10(n + 1)))
