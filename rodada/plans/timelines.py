@@ -18,6 +18,8 @@ DAILY_VALID_START, DAILY_TEST_START = "2023-10-01", "2024-01-01"
 DAILY_FEATURES = ["day", "dayofweek", "month"]
 DAILY_MODEL = Boosting(rounds=200, depth=2, rate=0.2, patience=5)
 
+DAY_SECONDS = 86_400
+
 STATE = ["name", "lat", "lon", "capacity"]
 
 
@@ -67,6 +69,64 @@ def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return moves_between_trips(typed_trips(latest_trips(raw_trips(spark, data_dir))))
 
 
+def parked_bikes(trips: DataFrame) -> DataFrame:
+    """``sid``, ``since``, ``until`` (seconds since 1970) of every stay of a bike at a station between two trips.
+
+    The stay after a bike's last trip lasts until the last departure of all trips.
+    """
+    seconds = lambda name: F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(name))
+    rides = trips.where("bike_id IS NOT NULL AND departed_at IS NOT NULL").select(
+        "trip_id", "bike_id", F.col("destination_id").alias("sid"), seconds("departed_at").alias("left"), seconds("arrived_at").alias("came")
+    )
+    following = F.lead("left").over(Window.partitionBy("bike_id").orderBy("left", "trip_id"))
+    return rides.select("sid", "left", F.when(F.col("came").isNotNull(), F.greatest("left", "came")).alias("since"), following.alias("until"))
+
+
+def fill_levels(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """How many bikes stand at each of ``stations``, and how long it is empty or full, by month.
+
+    Arrivals and departures are summed by station and second, then by day. The days' sums give
+    the bikes at the start of each day, from which the day's own changes go on; so a busy
+    station is followed in as many tasks as it has days. The months run from the first to the
+    last departure of all trips.
+    """
+    stays = parked_bikes(trips).checkpoint()
+    span = stays.select(F.struct(F.min("left").alias("first"), F.max("left").alias("last"))).scalar()
+    first, last = span["first"], span["last"]
+    day = F.floor(F.col("at") / DAY_SECONDS)
+    places = stations.select("short_name", "capacity", digits_to_long("short_name").alias("sid"))
+    changes = (
+        stays.withColumn("until", F.coalesce("until", last)).where("since < until AND sid IS NOT NULL")
+        .select("sid", F.explode(F.array(F.struct(F.col("since").alias("at"), F.lit(1).alias("n")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("n")))).alias("c"))
+        .groupBy("sid", "c.at").agg(F.sum("c.n").alias("n")).join(places.select("short_name", "sid"), "sid")
+        .select("short_name", day.alias("day"), "at", "n").checkpoint()
+    )
+    days = places.select("short_name", F.explode(F.sequence(F.floor(first / DAY_SECONDS), F.floor((last - 1) / DAY_SECONDS))).alias("day")).where(first < last)
+    so_far = Window.partitionBy("short_name").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    starts = days.join(changes.groupBy("short_name", "day").agg(F.sum("n").alias("net")), ["short_name", "day"], "left").select(
+        "short_name", "day", F.greatest(F.col("day") * DAY_SECONDS, first).alias("at"), F.coalesce(F.sum("net").over(so_far), F.lit(0)).alias("n")
+    )
+    moments = changes.where(F.col("at") < last).unionByName(starts).groupBy("short_name", "day", "at").agg(F.sum("n").alias("n"))
+    in_day = Window.partitionBy("short_name", "day").orderBy("at")
+    levels = moments.select(
+        "short_name", F.trunc(F.date_from_unix_date(F.col("day").cast("int")), "month").alias("month"), F.sum("n").over(in_day).alias("bikes"),
+        (F.coalesce(F.lead("at").over(in_day), F.least((F.col("day") + 1) * DAY_SECONDS, last)) - F.col("at")).alias("s"),
+    )
+    time_at = levels.groupBy("short_name", "month", "bikes").agg(F.sum("s").alias("s")).join(places.select("short_name", "capacity"), "short_name")
+    return time_at.groupBy("short_name", "month").agg(
+        (F.sum(F.col("bikes") * F.col("s")) / F.sum("s")).alias("mean_bikes"),
+        F.max("bikes").alias("max_bikes"),
+        F.sum(F.when(F.col("bikes") == 0, F.col("s")).otherwise(0)).alias("empty_s"),
+        F.sum(F.when(F.col("bikes") >= F.col("capacity"), F.col("s")).when(F.col("capacity").isNotNull(), 0)).alias("full_s"),
+    )
+
+
+def station_fill_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes standing at each station, month by month, as the trips tell: a bike stays where its last trip ended."""
+    checkpoint_dir(spark)
+    return fill_levels(typed_trips(latest_trips(raw_trips(spark, data_dir))), located_stations(spark, data_dir))
+
+
 def daily_departures(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """``short_name``, ``date``, ``n_trips`` for every station and day from the first to the last trip, days without trips included."""
     dated = trips.select(digits_to_long("origin_station").alias("sid"), F.try_to_date("departure_date", "dd/MM/yyyy").alias("date"))

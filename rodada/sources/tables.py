@@ -30,6 +30,8 @@ BIKE_TRIPS = _struct(
     ("source_file", _S), ("loaded_at", _TS),
 )
 
+TRIP_RIDERS = _struct(("trip_id", _L), ("rider_id", _L))
+
 FEED_STATION = _struct(
     ("station_id", _S), ("short_name", _S), ("name", _S), ("lat", _D), ("lon", _D),
     ("capacity", _I), ("rental_methods", T.ArrayType(_S, True)), ("region_id", _S),
@@ -97,6 +99,7 @@ ROAD_ACCIDENT_TOTALS = _struct(("alcaldia", _S), ("numero_de_accidentes", _S))
 
 SCHEMAS: dict[str, T.StructType] = {
     "bike_trips": BIKE_TRIPS,
+    "trip_riders": TRIP_RIDERS,
     "station_feed": STATION_FEED,
     "legacy_stations": LEGACY_STATIONS,
     "cyclist_accidents": CYCLIST_ACCIDENTS,

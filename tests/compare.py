@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = [
-    "bike_trips", "station_feed", "legacy_stations", "cyclist_accidents", "cyclist_survey",
+    "bike_trips", "trip_riders", "station_feed", "legacy_stations", "cyclist_accidents", "cyclist_survey",
     "survey_codebook", "bike_lanes", "boroughs", "road_accident_totals",
 ]
 

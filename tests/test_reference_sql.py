@@ -6,10 +6,11 @@ import importlib
 
 import duckdb
 import pytest
+from pyspark.errors import PySparkException
 
 from compare import assert_same_rows, duck
 
-MODULES = ["accidents", "trips", "stations", "survey", "lanes", "missing_report", "demand"]
+MODULES = ["accidents", "trips", "stations", "survey", "lanes", "missing_report", "demand", "riders"]
 
 
 def _cases():
@@ -31,8 +32,9 @@ def _run_both(spark, data_dir, mod, query, sql):
         res = con.execute(sql)
         want = res.fetchall()
         names = [d[0] for d in res.description]
-    except duckdb.Error:
-        with pytest.raises(Exception):
+    except (duckdb.ConversionException, duckdb.InvalidInputException, duckdb.OutOfRangeException):
+        # Values that the SQL refuses must be refused by the job as well.
+        with pytest.raises((PySparkException, ValueError)):
             df.collect()
         return
     got = df.collect()

@@ -88,3 +88,36 @@ def test_history_ends_with_the_current_stations(spark, sf0001):
 def test_written_history_is_read_back(spark, sf0001, scratch_dir):
     timelines.run_station_history(spark, sf0001, f"{scratch_dir}/history")
     assert spark.read.parquet(f"{scratch_dir}/history").where(F.col("version") == 1).count() > 0
+
+
+def test_fill_levels_equal_a_count_at_every_minute(spark):
+    rng = random.Random(5)
+    start, trips = dt.datetime(2023, 1, 30, 20), []
+    for i in range(160):
+        left = start + dt.timedelta(minutes=rng.randrange(5 * 1440))
+        came = left + dt.timedelta(minutes=rng.randrange(-30, 600)) if rng.random() < 0.9 else None
+        trips.append((i, f"b{rng.randrange(12)}", left, came, rng.choice([1, 1, 2, 9, None])))
+    first, last = min(t[2] for t in trips), max(t[2] for t in trips)
+    stays = []
+    for bike in {t[1] for t in trips}:
+        own = sorted((t for t in trips if t[1] == bike), key=lambda t: (t[2], t[0]))
+        for t, after in zip(own, [*(n[2] for n in own[1:]), last]):
+            if t[3]:
+                stays.append((t[4], max(t[2], t[3]), after))
+    want = {}
+    for code, sid, capacity in [("001", 1, 3), ("2", 2, None), ("3", 3, 5)]:
+        now = first
+        while now < last:
+            bikes = sum(s == sid and a <= now < b for s, a, b in stays)
+            want.setdefault((code, now.date().replace(day=1)), []).append((bikes, capacity))
+            now += dt.timedelta(minutes=1)
+    rows = spark.createDataFrame(trips, "trip_id long, bike_id string, departed_at timestamp_ntz, arrived_at timestamp_ntz, destination_id long")
+    stations = spark.createDataFrame([("001", 3), ("2", None), ("3", 5)], "short_name string, capacity int")
+    found = {(r.short_name, r.month): r for r in timelines.fill_levels(rows, stations).collect()}
+    assert found.keys() == want.keys() and len(found) == 6
+    for key, minutes in want.items():
+        row, bikes = found[key], [n for n, _ in minutes]
+        assert abs(row.mean_bikes - sum(bikes) / len(bikes)) < 1e-9
+        assert (row.max_bikes, row.empty_s) == (max(bikes), 60 * bikes.count(0))
+        assert row.full_s == (None if minutes[0][1] is None else 60 * sum(n >= c for n, c in minutes))
+    assert timelines.fill_levels(rows.limit(0), stations).count() == 0
