@@ -6,6 +6,8 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -314,3 +316,15 @@ def test_latest_trips_keeps_the_latest_loaded_row_and_breaks_ties_by_the_other_f
     narrow = latest_trips(raw, ["bike_id", "loaded_at"]).collect()
     assert narrow[0].__fields__ == ["trip_id", "bike_id", "loaded_at"]
     assert {r["trip_id"]: r["bike_id"] for r in narrow} == {k: v[1] for k, v in expected.items()}
+
+
+def test_quartiles_by_rank_equal_sorted_values(spark):
+    """Groups of one to 60,000 values, with and without ties."""
+    rng = np.random.default_rng(4)
+    groups = {f"n{n}": rng.normal(0, 9, n) for n in [*range(1, 14), 60_000]}
+    groups |= {f"t{n}": rng.integers(0, 4, n).astype(float) for n in (2, 5, 8, 20_001)}
+    table = pd.DataFrame([(g, v) for g, values in groups.items() for v in values.tolist()], columns=["g", "v"])
+    found = {r.g: (r.n, r.q1, r.median, r.q3) for r in box_stats(spark.createDataFrame(table), "v", "g").collect()}
+    assert found.keys() == groups.keys()
+    for g, values in groups.items():
+        assert found[g] == pytest.approx((len(values), *np.quantile(values, [0.25, 0.5, 0.75])), abs=1e-9)
