@@ -23,9 +23,7 @@ from rodada.llm.text import WorkerCache, raw_texts
 
 # Labelled documents the classifier learns from, at most, chosen by hash of their id.
 LABELLED = 20_000
-# Word features counted for the classifier, at most: the most frequent in toxic documents.
-FEATURES = 100_000
-# Character triples in the language model, at most.
+# Character triples in the language model, at most: the most frequent of the whole corpus.
 TRIPLES = 100_000
 
 LOOK_ALIKES = {
@@ -117,8 +115,7 @@ def _character_triples(docs: DataFrame) -> dict[str, int]:
                 if len(words) > 300_000:
                     flush()
         flush()
-        top = triples.most_common(TRIPLES)
-        yield pa.RecordBatch.from_pydict({"triple": [t for t, _ in top], "n": pa.array([n for _, n in top], pa.int64())})
+        yield pa.RecordBatch.from_pydict({"triple": pa.array(list(triples), pa.string()), "n": pa.array(list(triples.values()), pa.int64())})
 
     counted = docs.select("text").mapInArrow(count, "triple string, n long").groupBy("triple").agg(F.sum("n").alias("n"))
     return {row.triple: row.n for row in counted.orderBy(F.desc("n"), "triple").limit(TRIPLES).collect()}
@@ -149,7 +146,7 @@ def _feature_weights(labelled: DataFrame) -> dict[str, float]:
     if not toxic or not clean:
         return {}
     found = _feature_counts(labelled.where("toxic = 1"), None).where("n > 1")
-    hits = {row.feature: row.n for row in found.orderBy(F.desc("n"), "feature").limit(FEATURES).collect()}
+    hits = {row.feature: row.n for row in found.collect()}
     misses = {row.feature: row.n for row in _feature_counts(labelled.where("toxic = 0"), frozenset(hits)).collect()}
     weights, share = {}, toxic / (toxic + clean)
     for feature, a in hits.items():
