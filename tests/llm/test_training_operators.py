@@ -156,6 +156,12 @@ def test_nearest_vectors_equal_all_products(spark):
     assert sorted(map(tuple, found)) == sorted(want)
 
 
+def test_nearest_vectors_sends_no_block_of_queries_through_the_driver(spark):
+    vectors = spark.range(300).select(F.col("id").alias("vec_id"), F.array(F.rand(1), F.rand(2)).alias("embedding"))
+    plan = topk.nearest(vectors, F.col("vec_id") % 50 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_reworded_benchmark_items_are_found_if_their_values_agree(spark):
     item = "Tom buys 5 apples for 3 dollars and later sells 5 apples to his old friend Anna near the market"
     changed = item.replace("Tom", "Bob").replace("5", "9").replace("Anna", "Lucy")
