@@ -44,10 +44,11 @@ def latest_trips(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     aggregation. Two different rows of one trip in the same file are told
     apart by all their other fields in schema order (a present value wins
     over a null), so every job picks the same row for a trip; ``columns``
-    only narrows what is returned.
+    only narrows what is returned. Rows are dealt out by trip before they are
+    sorted, so a task sorts its share of the trips, not a whole block of the file.
     """
     others = [c for c in TRIP_FIELDS if c not in ("trip_id", "loaded_at")]
-    latest = raw.groupBy("trip_id").agg(F.max(F.struct("loaded_at", *others)).alias("r"))
+    latest = raw.repartition("trip_id").groupBy("trip_id").agg(F.max(F.struct("loaded_at", *others)).alias("r"))
     keep = [c for c in TRIP_FIELDS if c != "trip_id" and (columns is None or c in columns)]
     return latest.select("trip_id", *[F.col(f"r.{c}").alias(c) for c in keep])
 

@@ -53,3 +53,9 @@ def test_region_report_aggregates_before_joining(spark, sf001):
     plan = plan_of(accidents.accident_region_report(spark, sf001))
     assert "partial_count" in plan
     assert read_table(spark, sf001, "boroughs").count() == 16
+
+
+def test_trips_are_dealt_out_before_they_are_sorted(spark, sf001):
+    plan = trips.latest_trips(trips.raw_trips(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    # The plan lists the scan last, so the sort must stand above the shuffle.
+    assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange hashpartitioning(trip_id"):]
