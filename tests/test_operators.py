@@ -328,3 +328,19 @@ def test_quartiles_by_rank_equal_sorted_values(spark):
     assert found.keys() == groups.keys()
     for g, values in groups.items():
         assert found[g] == pytest.approx((len(values), *np.quantile(values, [0.25, 0.5, 0.75])), abs=1e-9)
+
+
+def test_few_points_in_many_partitions_are_clustered_by_few_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from rodada.operators.clustering import cluster_points
+
+    points = spark.range(60).select("id", F.rand(1).alias("lat"), F.rand(2).alias("lon")).repartition(40)
+    context = spark.sparkContext
+    context.setJobGroup("clustering", "clustering")
+    assert cluster_points(points, "id").count() == 60
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("clustering") for s in tracker.getJobInfo(j).stageIds]
+    # Counting the points and writing them out may run a task for each partition, the rounds may not.
+    assert sum(s.numCompletedTasks == 40 for s in stages if s) <= 4
