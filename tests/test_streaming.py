@@ -50,6 +50,17 @@ def test_trip_upserts_follow_the_latest_delivery_across_restarts(spark, scratch_
     assert_same_rows(trip_stream.hourly_counts_result(spark, out).collect(), hourly_series(latest_trips(batch)).collect())
 
 
+def test_trip_state_is_kept_on_disk(spark, scratch_dir):
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "on-disk")
+    settings = {key: spark.conf.get(key, None) for key in trip_stream.STATE_ON_DISK}
+    rows = [_trip(1, "7:05:00", "002", "7:20:00", "trips_2024-01.csv", dt.datetime(2024, 2, 3))]
+    _land(spark, rows, BIKE_TRIPS, landing, time.time() - 100)
+    trip_stream.upsert_trip_files(spark, landing, out)
+    kept = [name for _, _, names in os.walk(os.path.join(out, "_checkpoint", "state")) for name in names]
+    assert any(name.endswith((".changelog", ".zip")) for name in kept)
+    assert settings == {key: spark.conf.get(key, None) for key in trip_stream.STATE_ON_DISK}
+
+
 def test_station_stream_keeps_the_latest_usable_entry(spark, scratch_dir):
     landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "stations")
 
