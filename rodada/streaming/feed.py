@@ -9,7 +9,8 @@ snapshot count). A snapshot that arrives late therefore never overwrites a
 later one, reapplying a snapshot changes nothing, and a retried batch rewrites
 its own version folder, so a restart from the checkpoint gives the same table.
 The station table is bounded by the size of the network, so each version is
-small even when the snapshot history is long.
+small even when the snapshot history is long. Each version has its own whole
+ledger, so a batch reads the version before it and no other, however many there are.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from rodada.plans.stations import current_from_summary, feed_entries, station_summary
 from rodada.sources.tables import STATION_FEED
@@ -35,15 +35,6 @@ def feed_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def merge_summaries(previous: DataFrame | None, summary: DataFrame) -> DataFrame:
     """Merge two per-station summaries; every part is a mergeable aggregate."""
     both = summary if previous is None else previous.unionByName(summary)
@@ -56,32 +47,25 @@ def merge_summaries(previous: DataFrame | None, summary: DataFrame) -> DataFrame
 
 
 def _merge_batch(output: str):
-    state_root = os.path.join(output, "state")
-    ledger_root = os.path.join(output, "applied")
+    def version(table: str, batch_id: int) -> str:
+        return os.path.join(output, table, f"v={batch_id}")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ledger = _read_or_none(spark, ledger_root)
-        snapshots = batch.dropDuplicates(["snapshot_id"])
-        if ledger is not None:
-            earlier = ledger.where(F.col("batch") < batch_id).select("snapshot_id")
+        snapshots, applied, previous = batch.dropDuplicates(["snapshot_id"]), batch.select("snapshot_id"), None
+        # Batches are numbered from 0 without gaps.
+        if batch_id > 0:
+            previous = spark.read.parquet(version("state", batch_id - 1))
+            earlier = spark.read.parquet(version("applied", batch_id - 1))
             snapshots = snapshots.join(earlier, "snapshot_id", "left_anti")
-        state = _read_or_none(spark, state_root)
-        previous = None
-        if state is not None:
-            older = state.where(F.col("v") < batch_id)
-            last = older.select(F.max("v")).first()[0]
-            if last is not None:
-                previous = older.where(F.col("v") == last).drop("v")
+            applied = earlier.union(applied)
         summary = station_summary(feed_entries(snapshots)).select(
             "short_name", "u", "first_seen", "last_seen", F.col("n_snapshots").cast("bigint").alias("n_snapshots")
         )
         merged = merge_summaries(previous, summary)
         # A retried batch id replaces only the folders this stream wrote for that batch id.
-        merged.write.mode("overwrite").parquet(os.path.join(state_root, f"v={batch_id}"))
-        snapshots.select("snapshot_id").write.mode("overwrite").parquet(
-            os.path.join(ledger_root, f"batch={batch_id}")
-        )
+        merged.write.mode("overwrite").parquet(version("state", batch_id))
+        applied.distinct().repartition(1).write.mode("overwrite").parquet(version("applied", batch_id))
 
     return merge
 

@@ -61,6 +61,23 @@ def test_trip_state_is_kept_on_disk(spark, scratch_dir):
     assert settings == {key: spark.conf.get(key, None) for key in trip_stream.STATE_ON_DISK}
 
 
+def test_station_batches_read_only_the_version_before(spark, scratch_dir):
+    """Older versions may be lost without harm, and no snapshot is counted again."""
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "versions")
+    now = time.time()
+    snaps = [(i, dt.datetime(2024, 1, i), 60, "2.3", ([("1", "001", "Uno", 19.4, -99.1, 10, ["KEY"], "1")],)) for i in (1, 2, 3)]
+    for i, snap in enumerate(snaps):
+        _land(spark, [snap], STATION_FEED, landing, now - 100 + 20 * i)
+        if i == 2:
+            for table in ("state", "applied"):
+                for name in os.listdir(os.path.join(out, table, "v=0")):
+                    with open(os.path.join(out, table, "v=0", name), "wb"):
+                        pass  # emptied for the test: a batch that reads this file fails
+            _land(spark, [snaps[0]], STATION_FEED, landing, now - 50)
+        feed_stream.start_station_state_stream(spark, landing, out, os.path.join(out, "_checkpoint"), 8).awaitTermination()
+    assert spark.read.parquet(os.path.join(out, "state", "v=2")).first().n_snapshots == 3
+
+
 def test_station_stream_keeps_the_latest_usable_entry(spark, scratch_dir):
     landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "stations")
 
