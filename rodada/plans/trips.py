@@ -76,7 +76,13 @@ def station_codes(feed: DataFrame) -> DataFrame:
 
 
 def _known(trips: DataFrame, codes: DataFrame, id_col: str, flag: str) -> DataFrame:
-    known = codes.select(F.col("station_id").alias(id_col), F.lit(True).alias(flag))
+    """Flag trips whose ``id_col`` is among ``codes``.
+
+    The codes are as few as the network has stations, however long the feed's history is.
+    They are broadcast by a hint, as their size is estimated from the whole feed: trips
+    would be shuffled and sorted by station, all trips of a busy one in one task.
+    """
+    known = F.broadcast(codes.select(F.col("station_id").alias(id_col), F.lit(True).alias(flag)))
     return trips.join(known, id_col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
@@ -293,8 +299,8 @@ def with_distances(trips: DataFrame, feed: DataFrame) -> DataFrame:
     """Add ``distance_km`` between each trip's origin and destination station (null when unknown).
 
     The current station table is bounded by the network, so it is broadcast
-    (after its size check) to both station lookups: the trip rows are never
-    shuffled by station, however busy one station is.
+    to both station lookups: the trip rows are never shuffled by station,
+    however busy one station is.
     """
     from rodada.plans.stations import current_stations
 

@@ -59,3 +59,15 @@ def test_trips_are_dealt_out_before_they_are_sorted(spark, sf001):
     plan = trips.latest_trips(trips.raw_trips(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     # The plan lists the scan last, so the sort must stand above the shuffle.
     assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange hashpartitioning(trip_id"):]
+
+
+def test_trips_meet_stations_without_a_shuffle_by_station(spark, sf001):
+    """Also when the feed's history is too large for Spark to broadcast the stations by itself."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        valid = plan_of(trips.trip_log_ingest(spark, sf001))
+    finally:
+        spark.conf.set(key, before)
+    assert "SortMergeJoin" not in valid
