@@ -311,7 +311,7 @@ def with_distances(trips: DataFrame, feed: DataFrame) -> DataFrame:
     d = located.select(
         F.col("sid").alias("destination_id"), F.col("lat").alias("d_lat"), F.col("lon").alias("d_lon")
     )
-    joined = trips.join(o, "origin_id", "left").join(d, "destination_id", "left")
+    joined = trips.join(F.broadcast(o), "origin_id", "left").join(F.broadcast(d), "destination_id", "left")
     return joined.withColumn(
         "distance_km", great_circle_km("o_lat", "o_lon", "d_lat", "d_lon")
     ).drop("o_lat", "o_lon", "d_lat", "d_lon")

@@ -68,6 +68,7 @@ def test_trips_meet_stations_without_a_shuffle_by_station(spark, sf001):
     spark.conf.set(key, "-1")
     try:
         valid = plan_of(trips.trip_log_ingest(spark, sf001))
+        measured = plan_of(trips.trip_distances(spark, sf001))
     finally:
         spark.conf.set(key, before)
-    assert "SortMergeJoin" not in valid
+    assert "SortMergeJoin" not in valid + measured
