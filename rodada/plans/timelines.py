@@ -98,7 +98,7 @@ def fill_levels(trips: DataFrame, stations: DataFrame) -> DataFrame:
     changes = (
         stays.withColumn("until", F.coalesce("until", last)).where("since < until AND sid IS NOT NULL")
         .select("sid", F.explode(F.array(F.struct(F.col("since").alias("at"), F.lit(1).alias("n")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("n")))).alias("c"))
-        .groupBy("sid", "c.at").agg(F.sum("c.n").alias("n")).join(places.select("short_name", "sid"), "sid")
+        .groupBy("sid", "c.at").agg(F.sum("c.n").alias("n")).join(F.broadcast(places.select("short_name", "sid")), "sid")
         .select("short_name", day.alias("day"), "at", "n").checkpoint()
     )
     days = places.select("short_name", F.explode(F.sequence(F.floor(first / DAY_SECONDS), F.floor((last - 1) / DAY_SECONDS))).alias("day")).where(first < last)
@@ -112,7 +112,7 @@ def fill_levels(trips: DataFrame, stations: DataFrame) -> DataFrame:
         "short_name", F.trunc(F.date_from_unix_date(F.col("day").cast("int")), "month").alias("month"), F.sum("n").over(in_day).alias("bikes"),
         (F.coalesce(F.lead("at").over(in_day), F.least((F.col("day") + 1) * DAY_SECONDS, last)) - F.col("at")).alias("s"),
     )
-    time_at = levels.groupBy("short_name", "month", "bikes").agg(F.sum("s").alias("s")).join(places.select("short_name", "capacity"), "short_name")
+    time_at = levels.groupBy("short_name", "month", "bikes").agg(F.sum("s").alias("s")).join(F.broadcast(places.select("short_name", "capacity")), "short_name")
     return time_at.groupBy("short_name", "month").agg(
         (F.sum(F.col("bikes") * F.col("s")) / F.sum("s")).alias("mean_bikes"),
         F.max("bikes").alias("max_bikes"),
