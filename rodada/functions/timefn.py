@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rodada.functions.columns import as_col, ColumnOrName
 
 _DMY = r"^\s*([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s*$"
+_DMY_HMS = r"^\s*([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s*\|\s*([0-9]{1,2}):[0-5][0-9](?::(?:[0-5][0-9]|60))?\s*$"
 _YMD = r"^\s*([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\s*$"
 _HMS = r"^\s*([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?\s*$"
 
@@ -52,12 +53,14 @@ def parse_dmy_hms(date_col: ColumnOrName, time_col: ColumnOrName) -> Column:
 
 
 def parse_dmy_hour(date_col: ColumnOrName, time_col: ColumnOrName) -> Column:
-    """Like :func:`parse_dmy_hms`, truncated to the hour (still zone-less)."""
-    d, d_ok = _fields(as_col(date_col), "/", _DMY)
-    t, t_ok = _fields(as_col(time_col), ":", _HMS)
-    full = make_ts(_int(d, 2), _int(d, 1), _int(d, 0), _int(t, 0), _int(t, 1), F.coalesce(_int(t, 2), F.lit(0)))
-    hour = make_ts(_int(d, 2), _int(d, 1), _int(d, 0), _int(t, 0), F.lit(0), F.lit(0))
-    return F.when(d_ok & t_ok & full.isNotNull(), hour)
+    """Like :func:`parse_dmy_hms`, truncated to the hour (still zone-less).
+
+    One search checks the text and puts it in an order that a cast reads. Spark compiles the
+    expressions of a stage to one method, and Java runs it slowly once it grows too long.
+    """
+    text = F.concat(as_col(date_col), F.lit("|"), as_col(time_col))
+    hour = F.regexp_replace(text, _DMY_HMS, "$3-$2-$1 $4:00")
+    return F.when(text.rlike(_DMY_HMS), hour.try_cast("timestamp_ntz"))
 
 
 def parse_ymd_hm(date_col: ColumnOrName, time_col: ColumnOrName) -> Column:

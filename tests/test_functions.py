@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from rodada.functions.geo import great_circle_km, mercator_x, mercator_y
 from rodada.functions.numbers import parse_integer, parse_number, round_half_even
@@ -17,7 +18,7 @@ from rodada.functions.text import (
     recode_strict,
     repair_mojibake,
 )
-from rodada.functions.timefn import calendar_columns, hour_of_clock, parse_dmy_hms, truncate_to_hour
+from rodada.functions.timefn import calendar_columns, hour_of_clock, parse_dmy_hms, parse_dmy_hour, truncate_to_hour
 from rodada.plans.accidents import INJURY_REWRITES, INJURY_RULES
 
 
@@ -93,3 +94,15 @@ def test_great_circle_and_mercator(spark):
     p = spark.createDataFrame([(0.0, 180.0)], "lat double, lon double").select(mercator_x("lon"), mercator_y("lat"))
     x, y = p.first()
     assert round(x, 2) == 20037508.34 and abs(y) < 1e-9
+
+
+def test_hour_of_a_moment_is_that_of_its_whole_time(spark):
+    """Made-up dates and times, well-formed or not; second 60 belongs to the next minute but not to the next hour."""
+    days = ["01/02/2024", " 1/2/2024\t", "30/02/2024", "29/02/2024", "2024-02-01", "1/13/2024", "", None]
+    times = ["07:05:09", "7:05", " 23:59:60\n", "24:00:00", "7:60:00", "7:05:61", "7:05:9", "", None]
+    df = spark.createDataFrame([(d, t) for d in days for t in times], "d string, t string")
+    whole = F.when(~F.trim("t").contains("59:60"), truncate_to_hour(parse_dmy_hms("d", "t"))).otherwise(parse_dmy_hms("d", "t") - F.expr("INTERVAL 1 HOUR"))
+    rows = df.select(parse_dmy_hour("d", "t").alias("hour"), whole.alias("whole")).collect()
+    assert all(r.hour == r.whole for r in rows) and sum(r.hour is not None for r in rows) == 9
+    # A long expression makes Java interpret the code that Spark compiles.
+    assert len(str(parse_dmy_hour("d", "t"))) < 500
