@@ -10,6 +10,8 @@ station.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ TRIP_FIELDS = [f.name for f in BIKE_TRIPS.fields]
 DISTINCT_LG_ENTRIES = 14
 # Accuracy of the quantile sketch: rank error at most 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
+# Trip records that one task sorts where there are many, about 100 MB of them.
+TRIPS_PER_TASK = 500_000
 
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +50,12 @@ def latest_trips(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     over a null), so every job picks the same row for a trip; ``columns``
     only narrows what is returned. Rows are dealt out by trip before they are
     sorted, so a task sorts its share of the trips, not a whole block of the file.
+    A long history is dealt to more tasks, so that the share doesn't grow with it.
     """
+    tasks = math.ceil(raw.count() / TRIPS_PER_TASK)
+    more = [tasks] if tasks > int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
     others = [c for c in TRIP_FIELDS if c not in ("trip_id", "loaded_at")]
-    latest = raw.repartition("trip_id").groupBy("trip_id").agg(F.max(F.struct("loaded_at", *others)).alias("r"))
+    latest = raw.repartition(*more, "trip_id").groupBy("trip_id").agg(F.max(F.struct("loaded_at", *others)).alias("r"))
     keep = [c for c in TRIP_FIELDS if c != "trip_id" and (columns is None or c in columns)]
     return latest.select("trip_id", *[F.col(f"r.{c}").alias(c) for c in keep])
 

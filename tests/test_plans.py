@@ -61,6 +61,15 @@ def test_trips_are_dealt_out_before_they_are_sorted(spark, sf001):
     assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange hashpartitioning(trip_id"):]
 
 
+def test_a_long_history_is_dealt_to_more_tasks(spark, sf001, monkeypatch):
+    raw = trips.raw_trips(spark, sf001)
+    expected = {tuple(row) for row in trips.latest_trips(raw).collect()}
+    monkeypatch.setattr(trips, "TRIPS_PER_TASK", raw.count() // 40)
+    latest = trips.latest_trips(raw)
+    assert latest.rdd.getNumPartitions() >= 40
+    assert {tuple(row) for row in latest.collect()} == expected
+
+
 def test_trips_meet_stations_without_a_shuffle_by_station(spark, sf001):
     """Also when the feed's history is too large for Spark to broadcast the stations by itself."""
     key = "spark.sql.autoBroadcastJoinThreshold"
