@@ -365,9 +365,14 @@ def trip_speed_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_duration_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box-plot statistics of valid trip duration in minutes by rider gender."""
+    """Box-plot statistics of valid trip duration in minutes by rider gender.
+
+    The statistics read the durations several times, so these are checkpointed: sorting and
+    reading the trip log takes far longer than anything after it.
+    """
+    checkpoint_dir(spark)
     trips = valid_trips(spark, data_dir).select("user_gender", (F.col("duration_s") / 60.0).alias("minutes"))
-    return box_stats(trips, "minutes", "user_gender")
+    return box_stats(trips.checkpoint(), "minutes", "user_gender")
 
 
 def approx_station_distinct_bikes(spark: SparkSession, data_dir: str) -> DataFrame:

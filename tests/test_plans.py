@@ -70,6 +70,10 @@ def test_a_long_history_is_dealt_to_more_tasks(spark, sf001, monkeypatch):
     assert {tuple(row) for row in latest.collect()} == expected
 
 
+def test_box_stats_of_durations_read_the_trip_log_once(spark, sf001):
+    assert "trip_id" not in trips.trip_duration_box_stats(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_trips_meet_stations_without_a_shuffle_by_station(spark, sf001):
     """Also when the feed's history is too large for Spark to broadcast the stations by itself."""
     key = "spark.sql.autoBroadcastJoinThreshold"
