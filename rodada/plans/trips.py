@@ -50,10 +50,11 @@ def latest_trips(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     over a null), so every job picks the same row for a trip; ``columns``
     only narrows what is returned. Rows are dealt out by trip before they are
     sorted, so a task sorts its share of the trips, not a whole block of the file.
-    A long history is dealt to more tasks, so that the share doesn't grow with it.
+    A long history is dealt to a set number of tasks, which Spark doesn't merge, so that
+    the share doesn't grow with it.
     """
     tasks = math.ceil(raw.count() / TRIPS_PER_TASK)
-    more = [tasks] if tasks > int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    more = [max(tasks, raw.sparkSession.sparkContext.defaultParallelism)] if tasks > 1 else []
     others = [c for c in TRIP_FIELDS if c not in ("trip_id", "loaded_at")]
     latest = raw.repartition(*more, "trip_id").groupBy("trip_id").agg(F.max(F.struct("loaded_at", *others)).alias("r"))
     keep = [c for c in TRIP_FIELDS if c != "trip_id" and (columns is None or c in columns)]

@@ -70,6 +70,18 @@ def test_a_long_history_is_dealt_to_more_tasks(spark, sf001, monkeypatch):
     assert {tuple(row) for row in latest.collect()} == expected
 
 
+def test_shares_of_a_long_history_are_not_merged(spark, sf001, monkeypatch):
+    raw = trips.raw_trips(spark, sf001)
+    monkeypatch.setattr(trips, "TRIPS_PER_TASK", raw.count() // 40)
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "200")
+    try:
+        assert trips.latest_trips(raw).rdd.getNumPartitions() >= 40
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_box_stats_of_durations_read_the_trip_log_once(spark, sf001):
     assert "trip_id" not in trips.trip_duration_box_stats(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
 
