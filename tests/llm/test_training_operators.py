@@ -181,6 +181,22 @@ def leaked(spark, item, docs):
     return sorted(r.doc_id for r in found.collect())
 
 
+def test_words_read_together_become_the_template_words_of_each():
+    plain = {"the": True, "élan": True, "don't": True, "anna": False}
+    # Made up for the test.
+    texts = ["The (élan) ÉLAN, -- Anna! don't “the” 3.5 km three", "", "Straße ß\tunknown. " + "long" * 9 + " the\0 ÷ × Ÿ the"]
+    each = [word for text in texts for word in text.encode().split()]
+    words = benchmarks.Words([text.encode() for text in texts])
+    assert [words[i] for i in range(len(words))] == each
+    reader, exact = benchmarks._readers(plain)
+    assert reader[words].tolist() == [benchmarks.template_word(word, plain) for word in each]
+    known = {benchmarks.exact_word(word.encode()) for word in plain}
+    assert [code in known for code in exact[words].tolist()] == [benchmarks.exact_word(word) in known for word in each]
+    for i in set(range(len(each))) - set(words.special.tolist()):
+        first = benchmarks._bare(each[i].decode()) and each[i].decode().strip(benchmarks._PUNCTUATION)[0]
+        assert (words.capital[i], words.small[i]) == (first.isupper(), first.islower()) or not words.bare[i]
+
+
 def test_benchmark_items_are_found_with_words_added_dropped_or_split(spark):
     """The item and its edits are made up for this test."""
     item = "a farmer named Tom sold many apples at the market and then he went home by the river"
